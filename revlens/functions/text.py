@@ -94,4 +94,4 @@ def strip_punctuation(c: Column | str) -> Column:
 
 def normalise_key(c: Column | str) -> Column:
     """Trim, drop all white space and lower-case Latin letters, for matching names."""
-    return F.lower(F.regexp_replace(F.trim(_col(c)), r"[\s　]+", ""))
+    return F.lower(F.regexp_replace(F.trim(_col(c)), r"[\s\p{Z}]+", ""))

@@ -12,6 +12,10 @@ with no open element of its name is ignored; void elements hold no content;
 elements still open at the end of the page close there.  Text is all descendant
 character data with entities decoded, script and style content excluded.
 
+Blocks do not nest: a block element that starts while another is open closes
+the open one first, as a new list item closes the previous one, so a block
+whose end tag was lost does not swallow the blocks after it.
+
 Selectors match one attribute's whole value, so ``class="a b"`` does not match
 a selector for class ``a``.
 """
@@ -33,13 +37,20 @@ RAW_TEXT_TAGS = frozenset(("script", "style"))
 
 @dataclass(frozen=True)
 class Selector:
-    """Elements whose attribute ``attr`` equals ``value`` (and tag, when given)."""
+    """Elements whose attribute ``attr`` equals ``value`` (and tag, when given).
+
+    With ``value=None`` any element carrying the attribute matches.
+    """
     attr: str
-    value: str
+    value: str | None
     tag: str | None = None
 
     def matches(self, tag: str, attrs: dict[str, str]) -> bool:
-        return (self.tag is None or self.tag == tag) and attrs.get(self.attr) == self.value
+        if self.tag is not None and self.tag != tag:
+            return False
+        if self.value is None:
+            return self.attr in attrs
+        return attrs.get(self.attr) == self.value
 
 
 @dataclass(frozen=True)
@@ -122,7 +133,9 @@ class _Scanner(HTMLParser):
     def handle_starttag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         opens_block = False
-        if self.block is not None and self.scope is None and self.block.matches(tag, attrs):
+        if self.block is not None and self.block.matches(tag, attrs):
+            if self.scope is not None:
+                self._close_open_block()
             self.scope = _Scope(self.fields)
             opens_block = True
         captures = self._match(tag, attrs)
@@ -160,6 +173,13 @@ class _Scanner(HTMLParser):
             self.blocks.append(self.scope.result())
             self.scope = None
 
+    def _close_open_block(self):
+        while self.stack:
+            opened_block = self.stack[-1][2]
+            self._pop()
+            if opened_block:
+                return
+
     def _discard(self, buf):
         for k in range(len(self.open_captures) - 1, -1, -1):
             if self.open_captures[k] is buf:

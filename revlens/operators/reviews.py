@@ -175,3 +175,30 @@ def page_corpus(pages: DataFrame, every: int = 10) -> DataFrame:
     cleaned = clean_page_reviews(latest_reviews(pages))
     return balance_corpus(cleaned, ["place_id"], every=every,
                           columns=("place_id", "review_seq", "text", "label"))
+
+
+def new_reviews_between_snapshots(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Review occurrences a snapshot adds over the place's previous snapshot.
+
+    A review is its (stars, time_text, raw_text); snapshots are compared as
+    multisets, so a review occurring k more times in the newer snapshot yields
+    its first k extra occurrences there, by ``review_seq``.
+    """
+    from pyspark.sql import Window
+
+    content = ["stars", "time_text", "raw_text"]
+    previous = Window.partitionBy("place_id").orderBy("fetched_at")
+    pairs = (snapshots.select("place_id", "fetched_at").distinct()
+             .withColumn("prev_at", F.lag("fetched_at").over(previous))
+             .filter(F.col("prev_at").isNotNull()))
+    same_review = Window.partitionBy("place_id", "fetched_at", *content).orderBy("review_seq")
+    newer = (blocks.join(pairs, ["place_id", "fetched_at"])
+             .withColumn("occurrence", F.row_number().over(same_review)))
+    older = (blocks.groupBy("place_id", "fetched_at", *content).agg(F.count(F.lit(1)).alias("n_before"))
+             .withColumnRenamed("fetched_at", "prev_at"))
+    cond = [newer["place_id"] == older["place_id"], newer["prev_at"] == older["prev_at"]]
+    cond += [newer[c].eqNullSafe(older[c]) for c in content]
+    joined = newer.join(older, cond, "left")
+    return (joined.filter(F.col("occurrence") > F.coalesce(older["n_before"], F.lit(0)))
+            .select(newer["place_id"], newer["fetched_at"], newer["review_seq"], newer["stars"],
+                    newer["raw_text"]))
