@@ -167,7 +167,9 @@ def panel_fields(h: str) -> dict:
     if count is not None and " 則" in count:
         head = count.strip().split(" 則", 1)[0].replace(",", "").strip()
         count_v = int(head) if head.isdigit() else None
-    strip = lambda s: s.strip() if s is not None else None
+    def strip(s):
+        return s.strip() if s is not None else None
+
     return {"name": strip(name), "rating": rating_v, "review_count": count_v, "price_level": price,
             "category": category, "feature": strip(feature), "address": strip(address),
             "has_reviews": 'class="review-button"' in h}

@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from revlens.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from revlens.session import build_session
+
     session = build_session("local[4]", app_name="revlens-tests", shuffle_partitions=8)
     yield session
 
