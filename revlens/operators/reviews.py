@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import (clean_text, is_placeholder, label_stars, parse_star_text,
                                     stars_from_label)
-from revlens.operators.html import Field, Selector, extract_blocks
+from revlens.operators.html import Field, Selector, extract_blocks, extract_page_fields
 from revlens.operators.ranking import keep_every_nth
 
 # Review-page selectors: the block, then fields inside it.
@@ -28,6 +28,9 @@ REVIEW_FIELDS = (
     Field("short_text", (Selector("jscontroller", "P7L8k"),)),
 )
 
+# Every review block on a page, by its exact class value.
+BLOCK_COUNT_FIELDS = (Field("blocks", (REVIEW_BLOCK,), "all_attr", "class"),)
+
 CLEANED_EXPORT_COLUMNS = ("batch_id", "place_no", "review_seq", "stars", "label", "time_text", "text")
 CORPUS_EXPORT_COLUMNS = ("batch_id", "place_no", "review_seq", "text", "label")
 EXPORT_PLACE = ("batch_id", "place_no")
@@ -152,6 +155,12 @@ def extract_reviews(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["place_id", "fetched_at", "review_seq"]))
 
 
+def count_blocks(pages: DataFrame) -> DataFrame:
+    """(place_id, fetched_at, n_blocks): review blocks on each page row."""
+    blocks = extract_page_fields(pages, ["place_id", "fetched_at"], BLOCK_COUNT_FIELDS)
+    return blocks.select("place_id", "fetched_at", F.size("blocks").cast("long").alias("n_blocks"))
+
+
 def latest_snapshots(pages: DataFrame) -> DataFrame:
     """(place_id, fetched_at) of each place's newest snapshot; reads two small columns only."""
     return pages.groupBy("place_id").agg(F.max("fetched_at").alias("fetched_at"))
