@@ -75,3 +75,59 @@ def test_misra_gries_undercounts_within_bound():
     assert len(summary) <= 3
     assert 50 - len(stream) / 4 <= summary["a"] <= 50
     assert 30 - len(stream) / 4 <= summary["b"] <= 30
+
+
+def _content_sets(texts):
+    import regex
+
+    token = regex.compile(r"\p{Han}|[\p{Latin}0-9]+|(?s:.)")
+    latin = regex.compile(r"[\p{Latin}0-9]+")
+    content = regex.compile(r"[\p{L}\p{N}]")
+    out = []
+    for key, text in texts:
+        toks = {t.lower() if latin.fullmatch(t) else t for t in token.findall(text) if content.search(t)}
+        if toks:
+            out.append((key, frozenset(toks)))
+    return out
+
+
+def test_near_duplicates_match_brute_force(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    sql = f"WITH {CLEANED_REVIEWS_CTE} SELECT batch_id, place_no, review_seq, text FROM cleaned"
+    rows = duck(data_dir).execute(sql).fetchall()
+    groups = {}
+    for key, toks in _content_sets([((b, p, s), t) for b, p, s, t in rows]):
+        rep, n = groups.get(toks, (key, 0))
+        groups[toks] = (min(rep, key), n + 1)
+    # Every pair is compared except those whose sizes alone rule out 0.8
+    # (Jaccard is at most the smaller size over the larger).
+    items = sorted(groups.items(), key=lambda kv: len(kv[0]))
+    want = set()
+    for i in range(len(items)):
+        sa, (ra, na) = items[i]
+        for j in range(i + 1, len(items)):
+            sb, (rb, nb) = items[j]
+            if len(sa) < 0.8 * len(sb):
+                break
+            jac = len(sa & sb) / len(sa | sb)
+            if jac >= 0.8:
+                want.add((frozenset([(ra, na), (rb, nb)]), round(jac, 9)))
+    assert want
+    got = set()
+    for r in RP.near_duplicate_reviews(spark, data_dir).collect():
+        a = ((r["batch_id_a"], r["place_no_a"], r["review_seq_a"]), r["copies_a"])
+        b = ((r["batch_id_b"], r["place_no_b"], r["review_seq_b"]), r["copies_b"])
+        got.add((frozenset([a, b]), round(r["jaccard"], 9)))
+    assert got == want
+
+
+def test_near_duplicates_pair_groups_not_copies(spark):
+    from revlens.operators.similarity import similar_pairs, token_set_groups
+
+    rows = [(1, list("abcdefghij")), (2, list("abcdefghij")), (3, list("abcdefghix")), (4, list("klmno"))]
+    df = spark.createDataFrame(rows, "k long, tokens array<string>")
+    groups = token_set_groups(df, ["k"])
+    pairs = similar_pairs(groups, 0.8).collect()
+    assert len(pairs) == 1 and abs(pairs[0]["jaccard"] - 9 / 11) < 1e-12
+    copies = {r["rep"]["k"]: r["copies"] for r in groups.collect()}
+    assert copies == {1: 2, 3: 1, 4: 1}
