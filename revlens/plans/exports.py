@@ -88,13 +88,15 @@ def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
     """The preprocessing job for CSV batches.
 
     Writes the cleaned reviews of every place (three-star included), then
-    overwrites the balanced corpus built from them.  Returns the two paths.
+    overwrites the balanced corpus built from them, and writes its rows per
+    label.  Returns the paths.
     """
-    cleaned_path, corpus_path = f"{out_dir}/cleaned_reviews", f"{out_dir}/corpus"
-    write_cleaned_reviews(R.clean_exported_reviews(raw), cleaned_path)
-    cleaned = spark.read.parquet(cleaned_path)
-    R.balance_corpus(cleaned).write.mode("overwrite").parquet(corpus_path)
-    return {"cleaned_reviews": cleaned_path, "corpus": corpus_path}
+    paths = {k: f"{out_dir}/{k}" for k in ("cleaned_reviews", "corpus", "label_counts")}
+    write_cleaned_reviews(R.clean_exported_reviews(raw), paths["cleaned_reviews"])
+    cleaned = spark.read.parquet(paths["cleaned_reviews"])
+    R.balance_corpus(cleaned).write.mode("overwrite").parquet(paths["corpus"])
+    R.label_counts(spark.read.parquet(paths["corpus"])).write.mode("overwrite").parquet(paths["label_counts"])
+    return paths
 
 
 def clean_label_balance_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +107,11 @@ def clean_label_balance_exports(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbalanced cleaned review table of the CSV batches."""
-    return cleaned_export_reviews(spark, data_dir).select(*R.CLEANED_EXPORT_COLUMNS)
+    """Write the unbalanced cleaned reviews of the CSV batches, one file set per place ordered by
+    ``review_seq``, and return them."""
+    path = f"{fresh_dir(spark, 'cleaned-reviews')}/cleaned_reviews"
+    write_cleaned_reviews(cleaned_export_reviews(spark, data_dir), path)
+    return spark.read.parquet(path).select(*R.CLEANED_EXPORT_COLUMNS)
 
 
 def balanced_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +142,7 @@ def validate_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, quarantined = R.split_valid_rows(raw, places)
     clean.write.parquet(f"{out_dir}/clean")
     quarantined.write.parquet(f"{out_dir}/quarantine")
-    return R.validate_raw_reviews(raw, places)
+    R.validate_raw_reviews(raw, places).write.parquet(f"{out_dir}/reasons")
+    reasons = spark.read.parquet(f"{out_dir}/reasons")
+    reasons.groupBy("reason").agg(F.sum("n").alias("n")).write.parquet(f"{out_dir}/reason_counts")
+    return reasons
