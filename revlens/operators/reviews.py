@@ -18,6 +18,7 @@ from revlens.functions.text import (clean_text, is_placeholder, label_stars, par
                                     stars_from_label)
 from revlens.operators.html import Field, Selector, extract_blocks, extract_page_fields
 from revlens.operators.ranking import keep_every_nth
+from revlens.session import work_root
 
 # Review-page selectors: the block, then fields inside it.
 REVIEW_BLOCK = Selector("class", "WMbnJf gws-localreviews__google-review")
@@ -180,8 +181,13 @@ def clean_page_reviews(blocks: DataFrame) -> DataFrame:
 
 
 def page_corpus(pages: DataFrame, every: int = 10) -> DataFrame:
-    """The balanced corpus of stored pages: (place_id, review_seq, text, label)."""
-    cleaned = clean_page_reviews(latest_reviews(pages))
+    """The balanced corpus of stored pages: (place_id, review_seq, text, label).
+
+    The cleaned rows are checkpointed so that balancing, which reads them three
+    times, parses each page once.
+    """
+    work_root(pages.sparkSession)
+    cleaned = clean_page_reviews(latest_reviews(pages)).checkpoint()
     return balance_corpus(cleaned, ["place_id"], every=every,
                           columns=("place_id", "review_seq", "text", "label"))
 
@@ -191,7 +197,8 @@ def new_reviews_between_snapshots(blocks: DataFrame, snapshots: DataFrame) -> Da
 
     A review is its (stars, time_text, raw_text); snapshots are compared as
     multisets, so a review occurring k more times in the newer snapshot yields
-    its first k extra occurrences there, by ``review_seq``.
+    its first k extra occurrences there, by ``review_seq``.  ``blocks`` is
+    read twice, so pass a materialised table.
     """
     from pyspark.sql import Window
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import TRANSLATION_MARKER
 from revlens.operators import reviews as R
 from revlens.plans.sql_fragments import CLEANED_REVIEWS_CTE, CORPUS_CTE, PLACEHOLDER_SQL
-from revlens.session import fresh_dir
+from revlens.session import fresh_dir, work_root
 from revlens.sources.tables import read_table
 
 CLEANED_REVIEWS_SQL = f"WITH {CLEANED_REVIEWS_CTE} SELECT * FROM cleaned"
@@ -73,8 +73,14 @@ def cleaned_export_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balanced labelled corpus of the CSV batches, computed in one plan."""
-    return R.balance_corpus(cleaned_export_reviews(spark, data_dir))
+    """The balanced labelled corpus of the CSV batches.
+
+    Balancing reads the cleaned rows three times (kept minority rows, majority
+    rows, and their per-range counts), so the cleaned rows are checkpointed
+    once instead of deduplicating the raw table three times.
+    """
+    work_root(spark)
+    return R.balance_corpus(cleaned_export_reviews(spark, data_dir).checkpoint())
 
 
 def write_cleaned_reviews(cleaned: DataFrame, path: str) -> None:
