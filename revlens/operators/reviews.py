@@ -142,14 +142,15 @@ def split_valid_rows(raw: DataFrame, place_info: DataFrame) -> tuple[DataFrame,
 
 # ---------------------------------------------------------------- stored pages
 
-def extract_reviews(pages: DataFrame) -> DataFrame:
+def extract_reviews(pages: DataFrame, spread: bool = True) -> DataFrame:
     """Every review block of every distinct snapshot: position, stars, time and scraped text.
 
     ``raw_text`` is the full-text element when present (even empty), else the
     short text, else NULL.  Copies of a snapshot are parsed, then merged, so the
     large page column is never shuffled.
     """
-    blocks = extract_blocks(pages, ["place_id", "fetched_at"], REVIEW_BLOCK, REVIEW_FIELDS, "review_seq")
+    blocks = extract_blocks(pages, ["place_id", "fetched_at"], REVIEW_BLOCK, REVIEW_FIELDS, "review_seq",
+                            spread=spread and not pages.isStreaming)
     return (blocks.select("place_id", "fetched_at", "review_seq",
                           stars_from_label("star_label").alias("stars"), "time_text",
                           F.coalesce("full_text", "short_text").alias("raw_text"))
