@@ -38,7 +38,7 @@ def _summarise(k: int, column: str):
         summary = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
-            batch = pdf[column].dropna()
+            batch = pdf[column].dropna().explode().dropna()
             total += len(batch)
             merged = pd.concat([summary, batch.value_counts()])
             summary = misra_gries(merged.groupby(level=0).sum(), k)
@@ -50,17 +50,18 @@ def _summarise(k: int, column: str):
     return run
 
 
-def frequent_tokens(tokens: DataFrame, token_col: str = "token", support: float = 0.001,
+def frequent_tokens(tokens: DataFrame, tokens_col: str = "tokens", support: float = 0.001,
                     error: float = 0.0001) -> DataFrame:
     """(token, n_est): every token occurring in more than ``support`` of all occurrences, with an
     estimate at most ``error * M`` below its count; no token under ``support - error`` appears.
 
-    One pass over the tokens: per-task summaries of ``ceil(1/error)`` counters,
-    added up per token.
+    One pass over rows holding token arrays: per-task summaries of
+    ``ceil(1/error)`` counters, added up per token.  Whole arrays cross into
+    Python, so each Arrow batch carries many tokens.
     """
     k = math.ceil(1.0 / error)
-    summaries = tokens.select(F.col(token_col).alias("token")).mapInPandas(_summarise(k, "token"),
-                                                                            SUMMARY_SCHEMA)
+    summaries = tokens.select(F.col(tokens_col).alias("tokens")).mapInPandas(_summarise(k, "tokens"),
+                                                                              SUMMARY_SCHEMA)
     work_root(tokens.sparkSession)
     summaries = summaries.checkpoint()
     total = summaries.agg(F.sum("total")).first()[0] or 0

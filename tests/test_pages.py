@@ -69,3 +69,84 @@ def test_extract_places_match_brute_force(spark, data_root):
         have = got[row["place_id"]]
         have = {k: (str(v) if k == "rating" and v is not None else v) for k, v in have.items() if k != "place_id"}
         assert have == want, row["html"]
+
+
+def _snapshots(data_dir):
+    snaps = {}
+    for row in brute.table(data_dir, "review_pages"):
+        snaps[(row["place_id"], row["fetched_at"])] = row["html"]
+    return snaps
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_new_reviews_match_brute_force(spark, data_root, scale):
+    data_dir = str(data_root / scale)
+    by_place = {}
+    for (pid, at), h in _snapshots(data_dir).items():
+        by_place.setdefault(pid, []).append((at, brute.review_blocks(h)))
+    want = Counter()
+    for pid, snaps in by_place.items():
+        snaps.sort(key=lambda s: s[0])
+        for (_, before), (at, after) in zip(snaps, snaps[1:]):
+            old = Counter((b["stars"], b["time_text"], b["raw_text"]) for b in before)
+            seen = Counter()
+            for seq, b in enumerate(after, start=1):
+                key = (b["stars"], b["time_text"], b["raw_text"])
+                seen[key] += 1
+                if seen[key] > old[key]:
+                    want[(pid, at.isoformat(), seq, b["stars"], b["raw_text"])] += 1
+    assert Counter(rows_of_spark(PG.snapshot_new_reviews(spark, data_dir))) == want
+    assert want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_panel_reports_match_brute_force(spark, data_root, scale):
+    data_dir = str(data_root / scale)
+    panels = brute.table(data_dir, "place_panels")
+    fields = {p["place_id"]: brute.panel_fields(p["html"]) for p in panels}
+    snapped = {pid for pid, _ in _snapshots(data_dir)}
+    want = Counter((p["place_id"], p["batch_id"], p["place_id"] in snapped)
+                   for p in panels if not fields[p["place_id"]]["has_reviews"])
+    assert Counter(rows_of_spark(PG.places_without_reviews(spark, data_dir))) == want
+    latest = brute.latest_blocks(data_dir)
+    want = Counter()
+    for pid, f in fields.items():
+        stars = [b["stars"] for b in latest.get(pid, (None, []))[1] if b["stars"] is not None]
+        if f["rating"] is not None and stars:
+            mean = sum(stars) / len(stars)
+            want[(pid, float(f["rating"]), len(stars), round(mean, 9), round(mean - float(f["rating"]), 9))] += 1
+    got = Counter((r[0], float(r[1]), r[2], r[3], r[4]) for r in rows_of_spark(PG.rating_vs_stars(spark, data_dir)))
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_summary_and_places_match_brute_force(spark, data_root, scale):
+    data_dir = str(data_root / scale)
+    listings = brute.listings(data_dir)
+    panels = brute.table(data_dir, "place_panels")
+    fields = {p["place_id"]: brute.panel_fields(p["html"]) for p in panels}
+    snaps = _snapshots(data_dir)
+    latest = brute.latest_blocks(data_dir)
+    batch_of = {p["place_id"]: p["batch_id"] for p in panels}
+    want = {}
+    for b in {r["batch_id"] for r in brute.table(data_dir, "listing_pages")}:
+        places = [p for p in panels if p["batch_id"] == b]
+        want[b] = (len({pg for (bb, pg, _) in listings if bb == b} | {r["page_no"] for r in brute.table(
+                       data_dir, "listing_pages") if r["batch_id"] == b}),
+                   sum(1 for k in listings if k[0] == b), len(places),
+                   sum(1 for p in places if fields[p["place_id"]]["has_reviews"]),
+                   sum(1 for (pid, _) in snaps if batch_of.get(pid) == b),
+                   sum(len(latest[p["place_id"]][1]) for p in places if p["place_id"] in latest))
+    got = {r[0]: tuple(r[1:]) for r in rows_of_spark(PG.batch_crawl_summary(spark, data_dir))}
+    assert got == want
+    numbered = {(b, p, pos): n for (b, p, pos, n, _) in brute.listing_places(data_dir)}
+    want = Counter()
+    for p in panels:
+        n = numbered.get((p["batch_id"], p["page_no"], p["pos"]))
+        if n is not None:
+            f = fields[p["place_id"]]
+            want[(p["batch_id"], n, p["place_id"], f["name"], f["rating"], f["review_count"], f["price_level"],
+                  f["category"], f["feature"], f["address"], f["has_reviews"])] += 1
+    got = Counter((r[0], r[1], r[2], r[3], None if r[4] is None else f"{float(r[4]):.1f}", *r[5:])
+                  for r in rows_of_spark(PG.batch_places_from_pages(spark, data_dir)))
+    assert got == want
