@@ -13,6 +13,8 @@ QUERIES = [
     (RP.place_leaderboard, RP.PLACE_LEADERBOARD_SQL),
     (RP.place_report, RP.PLACE_REPORT_SQL),
     (RP.review_age_dates, RP.REVIEW_AGE_DATES_SQL),
+    (RP.place_trends, RP.PLACE_TRENDS_SQL),
+    (RP.export_batch_summary, RP.EXPORT_BATCH_SUMMARY_SQL),
 ]
 
 CLEANED_TOKENS_SQL = f"WITH {CLEANED_REVIEWS_CTE} SELECT unnest({sql_tokens('text')}) AS token FROM cleaned"
