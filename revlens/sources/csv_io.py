@@ -26,6 +26,8 @@ PLACE_SOURCE_COLUMNS = ("place_no", "name", "rating", "review_count", "price_lev
 REVIEW_HEADERS = ("_id", "sid_comment", "star", "time", "comment")
 CORPUS_HEADERS = ("evaluation", "label")
 
+ROWS_PER_FILE = 65536
+
 WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
@@ -48,7 +50,10 @@ def write_reviews_csv(reviews: DataFrame, path: str, place_col: str = "place_no"
                          F.coalesce(F.col("label"), F.lit("")).alias("star"),
                          F.coalesce(F.col("time_text"), F.lit("")).alias("time"),
                          F.col("text").alias("comment"))
-    (out.repartition(place_col).sortWithinPartitions(place_col, "sid_comment")
+    # A place with most of the reviews is written by several tasks, split by
+    # ranges of position; each file stays sorted.
+    (out.repartition(place_col, F.floor(F.col("sid_comment") / ROWS_PER_FILE))
+     .sortWithinPartitions(place_col, "sid_comment")
      .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(place_col).csv(path))
 
 

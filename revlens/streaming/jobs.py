@@ -37,14 +37,19 @@ def _row_key(columns: list[str]) -> list[F.Column]:
     return [F.xxhash64(F.lit(1), *cols).alias("_k1"), F.xxhash64(F.lit(2), *cols).alias("_k2")]
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """Files of table ``name`` in ``data_dir`` as a stream, one file per micro-batch.
+FILES_PER_TRIGGER = 1
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
+                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Files of table ``name`` in ``data_dir`` as a stream, ``files_per_trigger`` files per
+    micro-batch in file order (raise it when many small files arrive).
 
     The folder holds several tables side by side, so it is watched for files
     named ``<name>*.parquet`` only: ``<name>.parquet`` itself, or parts such as
     ``<name>-00001.parquet`` that arrive over time.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
