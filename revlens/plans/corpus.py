@@ -1,8 +1,8 @@
 """Jobs over the balanced corpus: tokens, length profiles, dictionaries, sequences, splits.
 
 The corpus is the balanced labelled corpus of the CSV batches.  Each job
-states its result; the SQL constants beside them are DuckDB reference queries
-that compute the same rows, used by the tests.
+states its result; the SQL constants beside them are DuckDB statements that
+compute the same rows, used by the tests.
 """
 
 from __future__ import annotations

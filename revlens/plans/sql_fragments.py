@@ -1,4 +1,4 @@
-"""DuckDB SQL pieces shared by the reference queries that tests compare jobs against."""
+"""DuckDB SQL pieces shared by the SQL statements of job results that tests compare jobs against."""
 
 from revlens.functions.text import ORIGINAL_MARKER, TRANSLATION_MARKER
 

@@ -23,7 +23,7 @@ CLEANED_LENGTHS_SQL = f"WITH {CLEANED_REVIEWS_CTE} SELECT len({sql_tokens('text'
 
 @pytest.mark.parametrize("job,sql", QUERIES, ids=[q[0].__name__ for q in QUERIES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_jobs_match_reference_sql(spark, data_root, job, sql, scale):
+def test_report_jobs_match_sql(spark, data_root, job, sql, scale):
     data_dir = str(data_root / scale)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
