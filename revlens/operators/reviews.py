@@ -65,7 +65,7 @@ def balance_corpus(cleaned: DataFrame, place_cols: Sequence[str] = EXPORT_PLACE,
     order = [F.col("review_seq"), F.col("text")]
     if "time_text" in cleaned.columns:
         order.append(F.col("time_text").asc_nulls_first())
-    kept_minority = cleaned.filter(F.col("label").isin(*minority))
+    kept_minority = keep_polar(cleaned, minority)
     kept_majority = keep_every_nth(cleaned.filter(F.col("label") == majority), place_cols, order,
                                    "review_seq", every)
     return kept_minority.select(*columns).unionByName(kept_majority.select(*columns))
@@ -173,10 +173,19 @@ def latest_reviews(pages: DataFrame) -> DataFrame:
     return extract_reviews(pages).join(latest_snapshots(pages), ["place_id", "fetched_at"], "left_semi")
 
 
+def drop_empty(df: DataFrame, text_col: str = "raw_text") -> DataFrame:
+    """Drop rows whose scraped text is missing or ''; text of spaces only stays."""
+    return df.filter(F.coalesce(F.col(text_col), F.lit("")) != "")
+
+
+def keep_polar(df: DataFrame, labels: Sequence[str] = ("pos", "neg")) -> DataFrame:
+    """Only rows whose label is one of ``labels`` (three-star and unlabelled rows leave)."""
+    return df.filter(F.col("label").isin(*labels))
+
+
 def clean_page_reviews(blocks: DataFrame) -> DataFrame:
     """Cleaned reviews from extracted blocks: non-empty scraped text, all star values."""
-    return (blocks.withColumn("raw_text", F.coalesce("raw_text", F.lit("")))
-            .filter(F.col("raw_text") != "")
+    return (drop_empty(blocks)
             .select("place_id", "review_seq", "stars", label_stars("stars").alias("label"), "time_text",
                     clean_text("raw_text").alias("text"), "fetched_at"))
 

@@ -91,6 +91,19 @@ def label_dictionary(corpus: DataFrame, order_cols: Sequence[str], label_col: st
     return numbered.select(F.col(label_col).alias("label"), "label_id")
 
 
+def encode_labels(df: DataFrame, label_dict: DataFrame, label_col: str = "label") -> DataFrame:
+    """Add ``label_id`` from the label dictionary.  It has one row per class, so it is broadcast."""
+    ids = label_dict.select(F.col("label").alias(label_col), "label_id")
+    return df.join(F.broadcast(ids), label_col)
+
+
+def decode_labels(df: DataFrame, label_dict: DataFrame, id_col: str = "label_id",
+                  out_col: str = "label") -> DataFrame:
+    """Add ``out_col``, the label of ``id_col``; unknown ids give NULL."""
+    names = label_dict.select(F.col("label_id").alias(id_col), F.col("label").alias(out_col))
+    return df.join(F.broadcast(names), id_col, "left")
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
                 small_rows: int | None = None) -> DataFrame:
     """Join a large table to a lookup table, broadcasting the lookup only when its

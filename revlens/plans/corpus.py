@@ -228,8 +228,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = TK.label_dictionary(toks, [*CORPUS_KEY, "text"]).checkpoint()
     k = labels.count()
     encoded = TK.encode_tokens(toks.select(*CORPUS_KEY, "text", "label", "tokens"), vocab, vocab_rows=v)
-    # The label dictionary has one row per label, so it is always broadcast.
-    return (encoded.join(F.broadcast(labels), "label")
+    return (TK.encode_labels(encoded, labels)
             .select(*CORPUS_KEY, TK.pad_sequence("token_ids", SEQUENCE_LENGTH).alias("token_ids"),
                     "label_id", TK.one_hot("label_id", k).alias("one_hot")))
 

@@ -14,3 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One crawl table (``raw_reviews``, ``review_pages``, ...) from ``data_dir``."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def save_dictionary(dictionary: DataFrame, path: str) -> None:
+    """Persist a dictionary table (vocabulary or labels) for later scoring, replacing it."""
+    dictionary.write.mode("overwrite").parquet(path)
+
+
+def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dictionary table written by :func:`save_dictionary`."""
+    return spark.read.parquet(path)
