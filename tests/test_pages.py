@@ -150,3 +150,33 @@ def test_batch_summary_and_places_match_brute_force(spark, data_root, scale):
     got = Counter((r[0], r[1], r[2], r[3], None if r[4] is None else f"{float(r[4]):.1f}", *r[5:])
                   for r in rows_of_spark(PG.batch_places_from_pages(spark, data_dir)))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_listing_jobs_match_brute_force(spark, data_root, scale):
+    import re
+
+    data_dir = str(data_root / scale)
+    entries = brute.listings(data_dir)
+    got = Counter(rows_of_spark(PG.extract_listings(spark, data_dir)))
+    assert got == Counter((b, p, pos, name) for (b, p, pos), name in entries.items())
+    sizes = Counter((b, p) for (b, p, _) in entries)
+    final = {}
+    for b, p in sizes:
+        final[b] = max(final.get(b, 0), p)
+    planned = {(b, p): n - 2 if p == 1 else (n - 1 if p != final[b] else n) for (b, p), n in sizes.items()}
+    totals = Counter()
+    for (b, _), n in planned.items():
+        totals[b] += n
+    want = Counter((b, p, n, planned[(b, p)], totals[b]) for (b, p), n in sizes.items())
+    assert Counter(rows_of_spark(PG.listing_counts(spark, data_dir))) == want
+    first_pages = {r["batch_id"]: r["html"] for r in brute.table(data_dir, "listing_pages") if r["page_no"] == 1}
+    want = Counter()
+    for b, h in first_pages.items():
+        linked = {int(k) for k in re.findall(r'aria-label="Page ([0-9]+)"', h)}
+        k = 2
+        while k in linked:
+            k += 1
+        for page in range(1, k):
+            want[(b, page, k - 1)] += 1
+    assert Counter(rows_of_spark(PG.extract_page_links(spark, data_dir))) == want
