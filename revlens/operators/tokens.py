@@ -6,11 +6,10 @@ the tokens come the length profile used to choose a padding length, the
 vocabulary (dense ids from 1 in binary token order, 0 kept for padding), the
 label dictionary, and the padded id sequences a sequence model trains on.
 
-Encoding never sends a text's tokens anywhere but to the token lookup: rows
-are reduced to distinct rows with a multiplicity first, tokens are exploded
-with their positions, looked up by an equi-join on the token, and gathered
-back per row.  The gather is per row, so a group is one review, never a place
-or the table.
+Encoding looks each distinct token array up once: its tokens are exploded
+with their positions and the array's compact id, looked up by an equi-join on
+the token, and gathered back per array.  A gather group is one review's
+tokens, never a place or the table.
 """
 
 from __future__ import annotations
@@ -120,17 +119,12 @@ def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _restore_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
-    return df.select(*columns, copies.alias("_c")).drop("_c")
-
-
-def _row_id(columns: Sequence[str]) -> Column:
-    """A 128-bit identity of a distinct row: two independently seeded 64-bit hashes
-    of all its columns.  Only this id travels with exploded elements, so a long
-    text is never copied once per token."""
-    cols = [F.col(c) for c in columns]
-    return F.struct(F.xxhash64(F.lit(1), *cols).alias("h1"), F.xxhash64(F.lit(2), *cols).alias("h2"))
+def _array_id(array_col: str) -> Column:
+    """A 128-bit identity of an array value: two independently seeded 64-bit hashes.
+    Only this id travels with exploded elements, so a long array is never copied
+    once per element."""
+    c = F.col(array_col)
+    return F.struct(F.xxhash64(F.lit(1), c).alias("h1"), F.xxhash64(F.lit(2), c).alias("h2"))
 
 
 def _lookup_in_order(df: DataFrame, array_col: str, key: str, value: str, lookup: DataFrame,
@@ -138,25 +132,23 @@ def _lookup_in_order(df: DataFrame, array_col: str, key: str, value: str, lookup
     """Replace each element of ``array_col`` by ``lookup[value]`` where ``lookup[key]``
     equals it, keeping order and repeats; elements without a match are dropped.
 
-    Identical rows are looked up once.  Elements are exploded with only a
-    compact row id and their position, looked up, gathered per row id and
-    joined back to their distinct row.  Rows with an empty array skip the
-    lookup, so they cannot pile up on one NULL key.
+    Each distinct array is looked up once: its elements are exploded with only
+    the array's id and their position, looked up, and gathered per id.  Every
+    input row then joins its array's result by id, so a value repeated in very
+    many rows is a skewed join key that adaptive execution splits, not one task
+    re-creating all its copies.  Empty and NULL arrays give [].
     """
-    columns = list(df.columns)
     element_type = lookup.schema[value].dataType.simpleString()
-    rows = _distinct_rows(df).withColumn("_id", _row_id(columns))
-    empty = (rows.filter(F.coalesce(F.size(array_col), F.lit(0)) <= 0)
-             .withColumn(out_col, F.array().cast(f"array<{element_type}>")))
-    filled = rows.filter(F.size(array_col) > 0)
-    exploded = filled.select("_id", F.posexplode(array_col).alias("_pos", key))
+    empty = F.array().cast(f"array<{element_type}>")
+    rows = df.withColumn("_id", _array_id(array_col))
+    arrays = rows.filter(F.size(array_col) > 0).groupBy("_id").agg(F.first(array_col).alias("_arr"))
+    exploded = arrays.select("_id", F.posexplode("_arr").alias("_pos", key))
     found = lookup_join(exploded, lookup.select(key, value), key, small_rows=lookup_rows)
     gathered = (found.groupBy("_id")
                 .agg(F.sort_array(F.collect_list(F.struct(F.col("_pos"), F.col(value).alias("v")))).alias("_hits"))
                 .select("_id", F.transform("_hits", lambda s: s["v"]).alias(out_col)))
-    joined = (filled.join(gathered, "_id", "left")
-              .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast(f"array<{element_type}>"))))
-    return _restore_copies(joined.unionByName(empty), [*columns, out_col])
+    return (rows.join(gathered, "_id", "left")
+            .withColumn(out_col, F.coalesce(F.col(out_col), empty)).drop("_id"))
 
 
 def encode_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", out_col: str = "token_ids",
