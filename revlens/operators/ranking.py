@@ -77,6 +77,34 @@ def global_row_number(df: DataFrame, order_cols: Sequence[Column | str], out_col
             .drop("_pid", "_mid", "_offset"))
 
 
+def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                       out_col: str = "rank") -> DataFrame:
+    """Add ``out_col``: 1-based position of each row within its group by ``order_cols``.
+
+    The rows are sorted by (group, order) with range partitioning, so a group
+    holding most rows spans many partitions.  Each row's index inside its
+    sorted partition, the group's first index there, and the rows the group
+    has in earlier partitions (a table of one row per group and partition)
+    give its position.  Group columns must not be NULL; ties in ``order_cols``
+    are broken arbitrarily, so include a key for a total order.
+    """
+    work_root(df.sparkSession)
+    group_cols = list(group_cols)
+    sorted_df = (df.orderBy(*group_cols, *order_cols)
+                 .withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_idx", F.monotonically_increasing_id()
+                             - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+                 .checkpoint(eager=True))
+    stats = sorted_df.groupBy(*group_cols, "_pid").agg(F.min("_idx").alias("_first"),
+                                                       F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(*group_cols, "_pid", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (sorted_df.join(offsets, [*group_cols, "_pid"])
+            .withColumn(out_col, F.col("_before") + F.col("_idx") - F.col("_first") + 1)
+            .drop("_pid", "_idx", "_first", "_before"))
+
+
 HASH_BUCKET_BITS = 16
 
 

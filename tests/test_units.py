@@ -115,3 +115,18 @@ def test_page_links_stop_at_first_gap(spark):
     pages = spark.createDataFrame([(7, 1, None, html)], schema)
     got = sorted((r["page_no"], r["n_pages"]) for r in L.page_links(pages).collect())
     assert got == [(1, 3), (2, 3), (3, 3)]
+
+
+def test_rank_within_a_dominant_group_matches_sorting(spark):
+    from revlens.operators.ranking import rank_within_groups
+
+    # One group holds most rows, with many ties on the leading order column.
+    rows = [("big", i % 7, i) for i in range(3000)] + [("small", i % 3, i) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, score int, k int").repartition(5)
+    ranked = rank_within_groups(df, ["g"], [F.col("score").desc(), F.col("k")], "rank")
+    got = {(r["g"], r["k"]): r["rank"] for r in ranked.collect()}
+    want = {}
+    for g in ("big", "small"):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want.update({(g, r[2]): i for i, r in enumerate(members, start=1)})
+    assert got == want
