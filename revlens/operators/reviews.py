@@ -101,20 +101,28 @@ def translated_share(raw: DataFrame, marker: str) -> DataFrame:
             .withColumn("share", F.col("n_translated") / F.col("n_reviews")))
 
 
-def validate_raw_reviews(raw: DataFrame, place_info: DataFrame) -> DataFrame:
+def row_occurrences(raw: DataFrame, place_info: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with ``_n`` (its occurrences) and ``_known`` (its place exists)."""
+    places = place_info.select(*EXPORT_PLACE).distinct().withColumn("_known", F.lit(True))
+    occurrences = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return occurrences.join(places, list(EXPORT_PLACE), "left")
+
+
+def _star_ok() -> F.Column:
+    return F.col("star").isNotNull() & F.col("star").rlike("^[1-5]$")
+
+
+def validate_raw_reviews(occurrences: DataFrame) -> DataFrame:
     """Every reason a raw row cannot enter the corpus as it stands, with occurrence counts.
 
-    ``repeat`` counts the copies after the first; the other reasons count every
-    occurrence of the row.  Identical rows give one output row per reason.
+    Takes :func:`row_occurrences`.  ``repeat`` counts the copies after the
+    first; the other reasons count every occurrence of the row.  Identical rows
+    give one output row per reason.
     """
-    occurrences = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    places = place_info.select(*EXPORT_PLACE).distinct().withColumn("_known", F.lit(True))
-    flagged = occurrences.join(places, list(EXPORT_PLACE), "left")
-    star_ok = F.col("star").isNotNull() & F.col("star").rlike("^[1-5]$")
     c = F.col("comment")
     reasons = [
         ("repeat", F.col("_n") > 1, F.col("_n") - 1),
-        ("bad_star", ~star_ok, F.col("_n")),
+        ("bad_star", ~_star_ok(), F.col("_n")),
         ("null_comment", c.isNull(), F.col("_n")),
         ("empty_comment", c.isNotNull() & (c == ""), F.col("_n")),
         ("placeholder", c.isNotNull() & is_placeholder(c), F.col("_n")),
@@ -122,21 +130,20 @@ def validate_raw_reviews(raw: DataFrame, place_info: DataFrame) -> DataFrame:
     ]
     entries = F.array(*[F.when(cond, F.struct(F.lit(name).alias("reason"), n.cast("long").alias("n")))
                         for name, cond, n in reasons])
-    return (flagged.select("batch_id", "place_no", "review_seq",
-                           F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    return (occurrences.select("batch_id", "place_no", "review_seq",
+                               F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
             .select("batch_id", "place_no", "review_seq", "e.reason", "e.n"))
 
 
-def split_valid_rows(raw: DataFrame, place_info: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined): first copies of rows with no reason against them, and the rest."""
-    places = place_info.select(*EXPORT_PLACE).distinct().withColumn("_known", F.lit(True))
-    star_ok = F.col("star").isNotNull() & F.col("star").rlike("^[1-5]$")
+def split_valid_rows(occurrences: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) from :func:`row_occurrences`: first copies of rows with no reason
+    against them, and every flagged or repeated row with its occurrence count."""
     c = F.col("comment")
-    good = star_ok & c.isNotNull() & (c != "") & ~is_placeholder(c) & F.col("_known").isNotNull()
-    occurrences = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("occurrences"))
-    tagged = occurrences.join(places, list(EXPORT_PLACE), "left").withColumn("_good", good)
-    clean = tagged.filter("_good").select(*raw.columns)
-    quarantined = tagged.filter(~F.col("_good") | (F.col("occurrences") > 1)).drop("_known", "_good")
+    good = _star_ok() & c.isNotNull() & (c != "") & ~is_placeholder(c) & F.col("_known").isNotNull()
+    tagged = occurrences.withColumn("_good", good)
+    clean = tagged.filter("_good").select(*columns)
+    quarantined = (tagged.filter(~F.col("_good") | (F.col("_n") > 1))
+                   .select(*columns, F.col("_n").alias("occurrences")))
     return clean, quarantined
 
 

@@ -145,10 +145,13 @@ def validate_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_reviews")
     places = read_table(spark, data_dir, "place_info")
     out_dir = fresh_dir(spark, "validate-raw-reviews")
-    clean, quarantined = R.split_valid_rows(raw, places)
+    work_root(spark)
+    # One aggregation of the raw rows feeds the quarantine and the reasons.
+    occurrences = R.row_occurrences(raw, places).checkpoint()
+    clean, quarantined = R.split_valid_rows(occurrences, raw.columns)
     clean.write.parquet(f"{out_dir}/clean")
     quarantined.write.parquet(f"{out_dir}/quarantine")
-    R.validate_raw_reviews(raw, places).write.parquet(f"{out_dir}/reasons")
+    R.validate_raw_reviews(occurrences).write.parquet(f"{out_dir}/reasons")
     reasons = spark.read.parquet(f"{out_dir}/reasons")
     reasons.groupBy("reason").agg(F.sum("n").alias("n")).write.parquet(f"{out_dir}/reason_counts")
     return reasons
