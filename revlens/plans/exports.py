@@ -87,7 +87,7 @@ def write_cleaned_reviews(cleaned: DataFrame, path: str) -> None:
     """One file set per place, each file sorted by ``review_seq``."""
     (cleaned.repartition("batch_id", "place_no", F.floor(F.col("review_seq") / 65536))
      .sortWithinPartitions("batch_id", "place_no", "review_seq")
-     .write.mode("overwrite").partitionBy("batch_id", "place_no").parquet(path))
+     .write.partitionBy("batch_id", "place_no").parquet(path))
 
 
 def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
@@ -100,8 +100,8 @@ def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
     paths = {k: f"{out_dir}/{k}" for k in ("cleaned_reviews", "corpus", "label_counts")}
     write_cleaned_reviews(R.clean_exported_reviews(raw), paths["cleaned_reviews"])
     cleaned = spark.read.parquet(paths["cleaned_reviews"])
-    R.balance_corpus(cleaned).write.mode("overwrite").parquet(paths["corpus"])
-    R.label_counts(spark.read.parquet(paths["corpus"])).write.mode("overwrite").parquet(paths["label_counts"])
+    R.balance_corpus(cleaned).write.parquet(paths["corpus"])
+    R.label_counts(spark.read.parquet(paths["corpus"])).write.parquet(paths["label_counts"])
     return paths
 
 

@@ -48,12 +48,19 @@ def build_session(master: str | None = None, app_name: str = "revlens",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this application's intermediate output."""
+    """The shared folder for this application's intermediate output.
+
+    It is the session's checkpoint folder.  Only a local-mode session without
+    one gets a new local folder; on a cluster ``spark.checkpoint.dir`` must
+    name a folder every executor can reach.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
             root = tempfile.mkdtemp(prefix="revlens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -3,7 +3,8 @@
 Stages exchange Parquet; CSV is only for the files people and older tools
 read.  Quotes are doubled inside quoted fields, white space is kept, and
 multi-line fields are allowed, so reads use ``multiLine`` (such files cannot be
-split, which is why the pipeline itself uses Parquet).
+split, which is why the pipeline itself uses Parquet).  Writers never replace
+an existing folder: write to a new one.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def write_places_csv(places: DataFrame, path: str, folder_col: str = "batch_name
                         *[F.col(src).cast("string").alias(dst)
                           for src, dst in zip(PLACE_SOURCE_COLUMNS, PLACE_HEADERS[1:])])
     (out.repartition(folder_col).sortWithinPartitions(folder_col, PLACE_HEADERS[1])
-     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(folder_col).csv(path))
+     .write.options(**WRITE_OPTIONS).partitionBy(folder_col).csv(path))
 
 
 def write_reviews_csv(reviews: DataFrame, path: str, place_col: str = "place_no") -> None:
@@ -54,14 +55,14 @@ def write_reviews_csv(reviews: DataFrame, path: str, place_col: str = "place_no"
     # ranges of position; each file stays sorted.
     (out.repartition(place_col, F.floor(F.col("sid_comment") / ROWS_PER_FILE))
      .sortWithinPartitions(place_col, "sid_comment")
-     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(place_col).csv(path))
+     .write.options(**WRITE_OPTIONS).partitionBy(place_col).csv(path))
 
 
 def write_corpus_csv(corpus: DataFrame, path: str, with_key: bool = True) -> None:
     """The corpus as ``evaluation,label`` (plus its key columns first when ``with_key``)."""
     key = [c for c in ("batch_id", "place_no", "place_id", "review_seq") if with_key and c in corpus.columns]
     out = corpus.select(*key, F.col("text").alias("evaluation"), "label")
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_corpus_csv(spark: SparkSession, path: str, with_key: bool = True) -> DataFrame:

@@ -27,7 +27,7 @@ def read_pages(spark: SparkSession, folder: str, glob: str = PAGE_FILE_GLOB) ->
 
 
 def write_pages(pages: DataFrame, path: str, partition_cols: Sequence[str] = ("batch_id",)) -> None:
-    """Archive a page table as Parquet, one folder per value of ``partition_cols``, replacing it."""
+    """Archive a page table as Parquet in a new folder, one subfolder per value of ``partition_cols``."""
     cols = [c for c in partition_cols if c in pages.columns]
-    writer = pages.repartition(*cols).write.mode("overwrite") if cols else pages.write.mode("overwrite")
+    writer = pages.repartition(*cols).write if cols else pages.write
     (writer.partitionBy(*cols) if cols else writer).parquet(path)

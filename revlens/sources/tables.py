@@ -17,8 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def save_dictionary(dictionary: DataFrame, path: str) -> None:
-    """Persist a dictionary table (vocabulary or labels) for later scoring, replacing it."""
-    dictionary.write.mode("overwrite").parquet(path)
+    """Persist a dictionary table (vocabulary or labels) in a new folder for later scoring."""
+    dictionary.write.parquet(path)
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,8 @@ deduplication state can grow past executor memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,17 +84,27 @@ def stream_review_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def _run_complete(spark: SparkSession, result: DataFrame, out_dir: str) -> DataFrame:
-    """Run a streaming aggregate in complete mode, rewriting its result table per micro-batch."""
+    """Run a streaming aggregate in complete mode and return its newest complete result.
+
+    Each micro-batch appends its whole result under ``result/batch=<id>/attempt=<uuid>``;
+    nothing is rewritten, and a replayed micro-batch adds an equal attempt.  Readers take
+    the newest micro-batch and one of its attempts.
+    """
     path = f"{out_dir}/result"
 
-    def write(batch: DataFrame, _id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     query = (result.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(path)
+    stored = spark.read.schema(result.schema.add("batch", "string").add("attempt", "string")).parquet(path)
+    newest = stored.select("batch", "attempt").distinct().orderBy(F.col("batch").desc(), "attempt").first()
+    if newest is None:
+        return spark.createDataFrame([], result.schema)
+    return stored.filter((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])) \
+        .drop("batch", "attempt")
 
 
 def stream_snapshot_counts_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
