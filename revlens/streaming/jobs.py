@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.text import is_placeholder, label_stars, parse_star_text
 from revlens.operators import reviews as R
@@ -99,7 +100,9 @@ def _run_complete(spark: SparkSession, result: DataFrame, out_dir: str) -> DataF
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = spark.read.schema(result.schema.add("batch", "string").add("attempt", "string")).parquet(path)
+    layout = T.StructType([*result.schema.fields, T.StructField("batch", T.StringType()),
+                           T.StructField("attempt", T.StringType())])
+    stored = spark.read.schema(layout).parquet(path)
     newest = stored.select("batch", "attempt").distinct().orderBy(F.col("batch").desc(), "attempt").first()
     if newest is None:
         return spark.createDataFrame([], result.schema)
