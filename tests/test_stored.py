@@ -108,3 +108,27 @@ def test_stream_daily_counts_count_late_rows_once(spark, data_dir, tmp_path_fact
         s, b = days.get(d, (0, 0))
         days[d] = (s + 1, b + n)
     assert {r["day"]: (r["n_snapshots"], r["n_blocks"]) for r in got.collect()} == days
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path_factory):
+    import datetime as dt
+
+    from revlens.sources.review_store import ROW_SCHEMA, VERSION_SCHEMA
+
+    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("buckets") / "reviews"), buckets=16)
+    at = dt.datetime(2020, 1, 1)
+    # Made-up cleaned reviews of 40 places, merged as one batch.
+    rows = [(p, 1, 5, "pos", "1 天前", f"text {p}", at) for p in range(40)]
+    table.merge(spark.createDataFrame(rows, ROW_SCHEMA), spark.createDataFrame([(p, at) for p in range(40)],
+                                                                               VERSION_SCHEMA))
+    first = table._log()
+    later = at + dt.timedelta(days=1)
+    table.merge(spark.createDataFrame([(3, 1, 1, "neg", "1 天前", "newer", later)], ROW_SCHEMA),
+                spark.createDataFrame([(3, later)], VERSION_SCHEMA))
+    second = table._log()
+    changed = {b for b in second if second[b] != first.get(b)}
+    assert len(changed) == 1
+    got = {r["place_id"]: r["text"] for r in table.read().collect()}
+    assert got[3] == "newer" and len(got) == 40
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
