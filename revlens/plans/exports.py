@@ -93,9 +93,10 @@ def write_cleaned_reviews(cleaned: DataFrame, path: str) -> None:
 def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """The preprocessing job for CSV batches.
 
-    Writes the cleaned reviews of every place (three-star included), then
-    overwrites the balanced corpus built from them, and writes its rows per
-    label.  Returns the paths.
+    Writes the cleaned reviews of every place (three-star included), the
+    balanced corpus built from them, and its rows per label into ``out_dir``, a
+    folder that must not exist yet: each run writes a whole new corpus, never
+    appending to an earlier one.  Returns the paths.
     """
     paths = {k: f"{out_dir}/{k}" for k in ("cleaned_reviews", "corpus", "label_counts")}
     write_cleaned_reviews(R.clean_exported_reviews(raw), paths["cleaned_reviews"])
