@@ -55,14 +55,15 @@ def test_page_corpus_matches_brute_force(spark, data_root, scale):
     assert Counter(rows_of_spark(PG.page_corpus(spark, data_dir))) == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_listing_places_match_brute_force(spark, data_root, scale):
     data_dir = str(data_root / scale)
     assert Counter(rows_of_spark(PG.listing_places(spark, data_dir))) == brute.listing_places(data_dir)
 
 
-def test_extract_places_match_brute_force(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_places_match_brute_force(spark, data_root, scale):
+    data_dir = str(data_root / scale)
     got = {r["place_id"]: r.asDict() for r in PG.extract_places(spark, data_dir).collect()}
     for row in brute.table(data_dir, "place_panels"):
         want = brute.panel_fields(row["html"])
