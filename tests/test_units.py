@@ -130,3 +130,18 @@ def test_rank_within_a_dominant_group_matches_sorting(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want.update({(g, r[2]): i for i, r in enumerate(members, start=1)})
     assert got == want
+
+
+def test_place_takes_category_from_its_smallest_name_row(spark):
+    from revlens.operators.places import place_names
+    from revlens.schemas import PLACE_INFO
+
+    # Made-up place rows: the smallest name's row has no category (a sentinel).
+    rows = [(1, 7, "甲店", "4.0", "1 則評論", "$", "沒有標示餐廳類型", "x", None),
+            (1, 7, "乙店", "4.0", "1 則評論", "$", "麵店", "x", None),
+            (1, 8, "沒有標示餐廳名稱", "4.0", "1 則評論", "$", "咖啡廳", "x", None)]
+    got = {r["place_no"]: (r["name"], r["category"])
+           for r in place_names(spark.createDataFrame(rows, PLACE_INFO)).collect()}
+    smallest = min("甲店", "乙店")
+    assert got[7] == (smallest, None if smallest == "甲店" else "麵店")
+    assert got[8] == (None, "咖啡廳")
