@@ -12,9 +12,10 @@ with no open element of its name is ignored; void elements hold no content;
 elements still open at the end of the page close there.  Text is all descendant
 character data with entities decoded, script and style content excluded.
 
-Blocks do not nest: a block element that starts while another is open closes
-the open one first, as a new list item closes the previous one, so a block
-whose end tag was lost does not swallow the blocks after it.
+Blocks do not nest: a block element, or a variant of it with an extra class,
+that starts while a block is open closes the open one first, as a new list
+item closes the previous one, so a block whose end tag was lost does not
+swallow the elements after it.  A variant closes the block but is not one.
 
 Selectors match one attribute's whole value, so ``class="a b"`` does not match
 a selector for class ``a``.
@@ -54,6 +55,15 @@ class Selector:
             return self.attr in attrs
         return attrs.get(self.attr) == self.value
 
+    def matches_family(self, tag: str, attrs: dict[str, str]) -> bool:
+        """The element matches, or is a variant of it: for a class selector, an element
+        carrying all of its classes and more (``class="a b extra"`` for ``a b``)."""
+        if self.matches(tag, attrs):
+            return True
+        if self.attr != "class" or self.value is None or (self.tag is not None and self.tag != tag):
+            return False
+        return set(self.value.split()) <= set(attrs.get("class", "").split())
+
 
 @dataclass(frozen=True)
 class Field:
@@ -135,11 +145,12 @@ class _Scanner(HTMLParser):
     def handle_starttag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         opens_block = False
-        if self.block is not None and self.block.matches(tag, attrs):
+        if self.block is not None and self.block.matches_family(tag, attrs):
             if self.scope is not None:
                 self._close_open_block()
-            self.scope = _Scope(self.fields)
-            opens_block = True
+            if self.block.matches(tag, attrs):
+                self.scope = _Scope(self.fields)
+                opens_block = True
         captures = self._match(tag, attrs)
         if tag in VOID_TAGS and not opens_block:
             for cap in captures:

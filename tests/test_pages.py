@@ -181,3 +181,14 @@ def test_listing_jobs_match_brute_force(spark, data_root, scale):
         for page in range(1, k):
             want[(b, page, k - 1)] += 1
     assert Counter(rows_of_spark(PG.extract_page_links(spark, data_dir))) == want
+
+
+def test_block_missing_its_end_tag_stops_at_the_next_block_variant():
+    # Made-up page: the first review lost its closing tag before a non-review variant block.
+    page = ('<div class="WMbnJf gws-localreviews__google-review"><span jscontroller="P7L8k">短</span>'
+            '<div class="x"><p>note</div>'
+            '<div class="WMbnJf gws-localreviews__google-review extra"><span jscontroller="P7L8k">x'
+            '<span class="review-full-text">不是這則</span></span></div>'
+            '<div class="WMbnJf gws-localreviews__google-review"><span class="review-full-text">全文</span></div>')
+    blocks = scan_blocks(page, REVIEW_BLOCK, REVIEW_FIELDS)
+    assert [(b["full_text"], b["short_text"]) for b in blocks] == [(None, "短"), ("全文", None)]
