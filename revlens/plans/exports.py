@@ -99,8 +99,11 @@ def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
     appending to an earlier one.  Returns the paths.
     """
     paths = {k: f"{out_dir}/{k}" for k in ("cleaned_reviews", "corpus", "label_counts")}
-    write_cleaned_reviews(R.clean_exported_reviews(raw), paths["cleaned_reviews"])
-    cleaned = spark.read.parquet(paths["cleaned_reviews"])
+    # The cleaned rows feed the per-place files and the balancing; one checkpoint
+    # serves both, so the per-place folders are never listed back.
+    work_root(spark)
+    cleaned = R.clean_exported_reviews(raw).checkpoint()
+    write_cleaned_reviews(cleaned, paths["cleaned_reviews"])
     R.balance_corpus(cleaned).write.parquet(paths["corpus"])
     R.label_counts(spark.read.parquet(paths["corpus"])).write.parquet(paths["label_counts"])
     return paths
@@ -117,8 +120,9 @@ def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unbalanced cleaned reviews of the CSV batches, one file set per place ordered by
     ``review_seq``, and return them."""
     path = f"{fresh_dir(spark, 'cleaned-reviews')}/cleaned_reviews"
-    write_cleaned_reviews(cleaned_export_reviews(spark, data_dir), path)
-    return spark.read.parquet(path).select(*R.CLEANED_EXPORT_COLUMNS)
+    cleaned = cleaned_export_reviews(spark, data_dir).checkpoint()
+    write_cleaned_reviews(cleaned, path)
+    return cleaned.select(*R.CLEANED_EXPORT_COLUMNS)
 
 
 def balanced_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
