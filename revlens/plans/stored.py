@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.operators import reviews as R
 from revlens.session import fresh_dir, work_root
 from revlens.sources.review_store import VERSION_SCHEMA, SnapshotTable
 from revlens.sources.tables import read_table
@@ -29,12 +30,18 @@ def upsert_place_reviews(spark: SparkSession, data_dir: str, batches: int = MERG
     """Merge the stored snapshots into a reviews table batch by batch, newest snapshot per place winning.
 
     Snapshots are grouped into ``batches`` arrival batches in no particular
-    time order, and each batch is merged into the stored table in turn.
+    time order, and each batch is merged into the stored table in turn.  The
+    pages are parsed and cleaned once; each merge reads only its batch's rows.
     """
     table = SnapshotTable(spark, f"{out_dir or fresh_dir(spark, 'upsert-place-reviews')}/reviews")
-    pages = read_table(spark, data_dir, "review_pages").withColumn("_batch", _arrival_batch(batches))
+    pages = read_table(spark, data_dir, "review_pages")
+    work_root(spark)
+    snapshots = pages.select("place_id", "fetched_at").distinct() \
+        .withColumn("_batch", _arrival_batch(batches)).checkpoint()
+    rows = R.clean_page_reviews(R.extract_reviews(pages)).withColumn("_batch", _arrival_batch(batches)).checkpoint()
     for b in range(batches):
-        merge_page_batch(table, pages.filter(F.col("_batch") == b).drop("_batch"))
+        table.merge(rows.filter(F.col("_batch") == b).drop("_batch"),
+                    snapshots.filter(F.col("_batch") == b).drop("_batch"))
     return table.read()
 
 
