@@ -42,31 +42,39 @@ class Winnower:
 
         A text shorter than one gram counts as a single gram; an empty text has none.
         """
-        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        n = len(chars)
+        hashes, positions, _ = self.choose_from(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+        return (hashes >> np.uint64(32)).astype(np.uint32), positions.astype(np.uint32)
+
+    def choose_from(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(64-bit hashes, positions, first windows) of the chosen grams of any unsigned integers.
+
+        The i-th gram is the choice of the windows from its first window up to the next gram's.
+        """
+        n = len(symbols)
         if not n:
-            return np.empty(0, np.uint32), np.empty(0, np.uint32)
+            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         self._grow(n + 1)
         gram = min(self.gram, n)
-        chars += np.uint64(1)
-        chars *= self.powers[:n]
+        terms = symbols.astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= self.powers[:n]
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(chars, out=sums[1:])
+        np.cumsum(terms, out=sums[1:])
         hashes = sums[gram:] - sums[:-gram]
         hashes *= self.inverses[:len(hashes)]  # the same gram hashes alike wherever it stands
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
-        hashes &= np.uint64(0xFFFFFFFF00000000)
-        hashes |= np.uint64(0xFFFFFFFF) - np.arange(len(hashes), dtype=np.uint64)  # ties go to the rightmost
-        window, span, least = min(self.window, len(hashes)), 1, hashes
+        least = hashes & np.uint64(0xFFFFFFFF00000000)
+        least |= np.uint64(0xFFFFFFFF) - np.arange(len(hashes), dtype=np.uint64)  # ties go to the rightmost
+        window, span = min(self.window, len(hashes)), 1
         while span * 2 <= window:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         if span < window:
             least = np.minimum(least[:len(least) - (window - span)], least[window - span:])
-        least = least[np.r_[True, least[1:] != least[:-1]]]
-        return ((least >> np.uint64(32)).astype(np.uint32),
-                (np.uint64(0xFFFFFFFF) - (least & np.uint64(0xFFFFFFFF))).astype(np.uint32))
+        first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        positions = (np.uint64(0xFFFFFFFF) - (least[first] & np.uint64(0xFFFFFFFF))).astype(np.int64)
+        return hashes[positions], positions, first
 
 
 def encode_fingerprint(hashes: np.ndarray) -> str:
