@@ -279,6 +279,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                         F.coalesce(F.col("doc") == F.col("component"), F.lit(True)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         settings: Matching = Matching()) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, without those that :func:`near_duplicate_components` does not keep."""
+    found = near_duplicate_components(docs, id_col, text_col, settings)
+    dropped = found.filter(~F.col("kept")).select(F.col(id_col).alias("dropped")).distinct()
+    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document of the corpus."""
     return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
