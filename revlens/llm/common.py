@@ -33,9 +33,16 @@ def blocks(texts: list[bytes], max_bytes: int) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that turns nested columns into Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back, cutting its lineage."""
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import materialise, read_corpus_table, text_bytes
+from revlens.llm.common import in_slices, materialise, read_corpus_table, text_bytes
 from revlens.llm.fingerprints import Winnower
 
 MIN_BYTES = 100
@@ -221,7 +221,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.lit(0).alias("start"), F.lit(2 ** 31 - 1).alias("end"))).alias("spans")))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text, spans in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 kept, at, n_spans, end = [], 0, 0, -1

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import materialise, read_corpus_table, text_bytes
+from revlens.llm.common import in_slices, materialise, read_corpus_table, text_bytes
 from revlens.llm.fingerprints import Winnower
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -207,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     by_doc = matches.groupBy("doc").agg(F.collect_list(F.struct("earlier_doc", "at", "to")).alias("matches"))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, matches in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_earlier: dict = {}
@@ -227,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, words = None, []
-        for batch in batches:
+        for batch in in_slices(batches):
             earlier, shifts = [], []
             for text, to in zip(text_bytes(batch.column(3)), batch.column(2).to_pylist()):
                 if text != last:
@@ -243,7 +243,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     position, names = docs.columns.index(text_col), [*docs.columns, "words_removed"]
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, counts = [], []
             for text, matches in zip(batch.column(position).cast(pa.binary()).to_pylist(), batch.column(
                     batch.num_columns - 1).to_pylist()):
