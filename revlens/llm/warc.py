@@ -83,7 +83,9 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, bytes, int]:
         raise ValueError("header has no end")
     fields = {}
     for line in data[start:head].split(b"\r\n")[1:]:
-        name, _, value = line.partition(b":")
+        name, colon, value = line.partition(b":")
+        if not colon:
+            raise ValueError("header line without a colon")
         fields[name.strip().lower().decode("latin-1")] = value.strip().decode("utf-8", "replace")
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no content length")
