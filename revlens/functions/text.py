@@ -15,7 +15,7 @@ TRANSLATION_MARKER = "(由 Google 提供翻譯) "
 ORIGINAL_MARKER = "(原始評論)"
 
 # Placeholder the old export layout writes instead of a missing comment.
-PLACEHOLDER_PATTERN = r"^第[0-9]+則評論缺漏$"
+PLACEHOLDER_PATTERN = r"^第[0-9]+則評論缺漏\z"
 
 # One token per Han character, one per maximal run of Latin letters and ASCII
 # digits, one per any other code point.  Lossless: the tokens rejoin to the text.
@@ -54,7 +54,7 @@ def is_placeholder(c: Column | str) -> Column:
 def parse_star_text(c: Column | str) -> Column:
     """A star export field as int when it is exactly one digit 1-5, else NULL."""
     c = _col(c)
-    return F.when(c.rlike("^[1-5]$"), c.cast("int"))
+    return F.when(c.rlike(r"^[1-5]\z"), c.cast("int"))
 
 
 def stars_from_label(c: Column | str) -> Column:

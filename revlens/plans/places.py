@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import places as P
+from revlens.plans.sql_fragments import SENTINELS_CTE
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
 
-IMPORT_PLACE_INFO_SQL = """
-WITH rows AS (SELECT DISTINCT * FROM place_info),
+IMPORT_PLACE_INFO_SQL = f"""
+WITH {SENTINELS_CTE},
+rows AS (SELECT DISTINCT * FROM place_info),
 nulled AS (
   SELECT batch_id, place_no,
-    CASE WHEN NOT starts_with(name, '沒有標示') THEN name END AS name,
-    CASE WHEN NOT starts_with(rating, '沒有標示') THEN rating END AS rating,
-    CASE WHEN NOT starts_with(review_count, '沒有標示') THEN review_count END AS review_count,
-    CASE WHEN NOT starts_with(price_level, '沒有標示') THEN price_level END AS price_level,
-    CASE WHEN NOT starts_with(category, '沒有標示') THEN category END AS category,
-    CASE WHEN NOT starts_with(feature, '沒有標示') THEN feature END AS feature,
-    CASE WHEN NOT starts_with(address, '沒有標示') THEN address END AS address
+    CASE WHEN name NOT IN (FROM sentinels) THEN name END AS name,
+    CASE WHEN rating NOT IN (FROM sentinels) THEN rating END AS rating,
+    CASE WHEN review_count NOT IN (FROM sentinels) THEN review_count END AS review_count,
+    CASE WHEN price_level NOT IN (FROM sentinels) THEN price_level END AS price_level,
+    CASE WHEN category NOT IN (FROM sentinels) THEN category END AS category,
+    CASE WHEN feature NOT IN (FROM sentinels) THEN feature END AS feature,
+    CASE WHEN address NOT IN (FROM sentinels) THEN address END AS address
   FROM rows
 ),
 parsed AS (
   SELECT *,
     CASE WHEN regexp_matches(trim(rating), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
-         AND TRY_CAST(trim(rating) AS DECIMAL(2,1)) BETWEEN 0 AND 5
+         AND TRY_CAST(trim(rating) AS DOUBLE) BETWEEN 0 AND 5
          THEN TRY_CAST(trim(rating) AS DECIMAL(2,1)) END AS rating_v,
     replace(replace(replace(review_count, ' 則 Google 評論', ''), ' 則評論', ''), ',', '') AS count_t
   FROM nulled

@@ -1,7 +1,11 @@
 """DuckDB SQL pieces shared by the SQL statements of job results that tests compare jobs against."""
 
+from revlens.functions.parse import CATEGORY_NO_SLOT_SENTINEL, SENTINELS
 from revlens.functions.text import ORIGINAL_MARKER, TRANSLATION_MARKER
 
+SENTINELS_CTE = "sentinels(value) AS (VALUES " + ", ".join(
+    f"('{value}')" for value in (*SENTINELS.values(), CATEGORY_NO_SLOT_SENTINEL)) + ")"
+
 _T = TRANSLATION_MARKER
 _O = ORIGINAL_MARKER
 

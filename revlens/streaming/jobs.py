@@ -40,24 +40,22 @@ def _row_key(columns: list[str]) -> list[F.Column]:
     return [F.xxhash64(F.lit(1), *cols).alias("_k1"), F.xxhash64(F.lit(2), *cols).alias("_k2")]
 
 
-FILES_PER_TRIGGER = 1
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
-                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Files of table ``name`` in ``data_dir`` as a stream, ``files_per_trigger`` files per
-    micro-batch in file order (raise it when many small files arrive).
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` in ``data_dir`` as a stream, whether it is one file or a folder of files
+    that arrive over time; a micro-batch takes all new files unless ``files_per_trigger`` is set.
 
-    The folder holds several tables side by side, so it is watched for files
-    named ``<name>*.parquet`` only: ``<name>.parquet`` itself, or parts such as
-    ``<name>-00001.parquet`` that arrive over time.
+    The path is a pattern that only ``<name>.parquet`` matches, because a plain
+    path of a single file cannot be streamed.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def page_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, "review_pages", REVIEW_PAGES)
+def page_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    return table_stream(spark, data_dir, "review_pages", REVIEW_PAGES, files_per_trigger)
 
 
 def merge_page_batch(table: SnapshotTable, pages: DataFrame) -> None:
@@ -67,7 +65,8 @@ def merge_page_batch(table: SnapshotTable, pages: DataFrame) -> None:
     table.merge(rows, snapshots)
 
 
-def stream_review_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_review_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Keep a cleaned reviews table current from review pages read as a stream.
 
     Every micro-batch merges its snapshots into the stored table; a snapshot
@@ -76,7 +75,7 @@ def stream_review_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = out_dir or fresh_dir(spark, "stream-review-snapshots")
     table = SnapshotTable(spark, f"{out_dir}/reviews")
-    query = (page_stream(spark, data_dir).writeStream
+    query = (page_stream(spark, data_dir, files_per_trigger).writeStream
              .foreachBatch(lambda batch, _id: merge_page_batch(table, batch))
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
@@ -110,18 +109,20 @@ def _run_complete(spark: SparkSession, result: DataFrame, out_dir: str) -> DataF
         .drop("batch", "attempt")
 
 
-def stream_snapshot_counts_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_snapshot_counts_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 files_per_trigger: int | None = None) -> DataFrame:
     """Snapshots and review blocks fetched per day, every late row counted, copies once."""
     _use_disk_state(spark)
     out_dir = out_dir or fresh_dir(spark, "stream-snapshot-counts")
-    snapshots = page_stream(spark, data_dir).dropDuplicates(["place_id", "fetched_at"])
+    snapshots = page_stream(spark, data_dir, files_per_trigger).dropDuplicates(["place_id", "fetched_at"])
     blocks = R.count_blocks(snapshots)
     daily = blocks.groupBy(F.to_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_snapshots"), F.sum("n_blocks").cast("long").alias("n_blocks"))
     return _run_complete(spark, daily, out_dir).select("day", "n_snapshots", "n_blocks")
 
 
-def stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Running corpus label counts while raw review exports arrive as a stream.
 
     The state holds, per place, the distinct usable pos and neg rows seen so
@@ -131,7 +132,7 @@ def stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     _use_disk_state(spark)
     out_dir = out_dir or fresh_dir(spark, "stream-label-counts")
-    raw = table_stream(spark, data_dir, "raw_reviews", RAW_REVIEWS)
+    raw = table_stream(spark, data_dir, "raw_reviews", RAW_REVIEWS, files_per_trigger)
     c = F.col("comment")
     usable = raw.filter(c.isNotNull() & (c != "") & ~is_placeholder(c))
     columns = [f.name for f in RAW_REVIEWS.fields]

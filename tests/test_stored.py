@@ -35,14 +35,15 @@ def newest_cleaned(data_dir: str, with_time: bool = True) -> Counter:
 
 
 def split_table(data_dir: str, name: str, parts: int, seed: int = 7) -> str:
-    """Copy a table into ``parts`` files in a new folder, rows shuffled, file times increasing."""
+    """Store a table as a folder of ``parts`` files in a new folder, rows shuffled, file times increasing."""
     folder = tempfile.mkdtemp(prefix="revlens-split-")
+    (Path(folder) / f"{name}.parquet").mkdir()
     table = pq.read_table(Path(data_dir) / f"{name}.parquet")
     order = list(range(table.num_rows))
     random.Random(seed).shuffle(order)
     size = -(-len(order) // parts)
     for i in range(parts):
-        path = Path(folder) / f"{name}-{i:03d}.parquet"
+        path = Path(folder) / f"{name}.parquet" / f"part-{i:03d}.parquet"
         pq.write_table(table.take(order[i * size:(i + 1) * size]), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     return folder
@@ -84,21 +85,21 @@ def test_resume_after_stops_matches_one_run(spark, data_dir, tmp_path_factory):
 def test_stream_of_snapshots_ignores_late_older_ones(spark, data_dir, tmp_path_factory):
     folder = split_table(data_dir, "review_pages", 4)
     out = str(tmp_path_factory.mktemp("stream-snapshots"))
-    got = S.stream_review_snapshots(spark, folder, out)
+    got = S.stream_review_snapshots(spark, folder, out, files_per_trigger=1)
     assert Counter(rows_of_spark(got)) == newest_cleaned(data_dir)
-    again = S.stream_review_snapshots(spark, folder, out)
+    again = S.stream_review_snapshots(spark, folder, out, files_per_trigger=1)
     assert Counter(rows_of_spark(again)) == newest_cleaned(data_dir)
 
 
 def test_stream_label_counts_match_batch_counts(spark, data_dir, tmp_path_factory):
     folder = split_table(data_dir, "raw_reviews", 3)
-    got = S.stream_label_counts(spark, folder, str(tmp_path_factory.mktemp("stream-labels")))
+    got = S.stream_label_counts(spark, folder, str(tmp_path_factory.mktemp("stream-labels")), files_per_trigger=1)
     assert Counter(rows_of_spark(got)) == Counter(rows_of_sql(duck(data_dir), LABEL_COUNTS_SQL))
 
 
 def test_stream_daily_counts_count_late_rows_once(spark, data_dir, tmp_path_factory):
     folder = split_table(data_dir, "review_pages", 4)
-    got = S.stream_snapshot_counts_daily(spark, folder, str(tmp_path_factory.mktemp("stream-daily")))
+    got = S.stream_snapshot_counts_daily(spark, folder, str(tmp_path_factory.mktemp("stream-daily")), files_per_trigger=1)
     snapshots = {}
     for row in brute.table(data_dir, "review_pages"):
         snapshots[(row["place_id"], row["fetched_at"])] = len(brute.review_blocks(row["html"]))

@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.functions.parse import parse_review_count
-from revlens.functions.text import TRANSLATION_MARKER as TM, ORIGINAL_MARKER as OM, tokenize
+from revlens.functions.parse import null_sentinel, parse_rating, parse_review_count
+from revlens.functions.text import ORIGINAL_MARKER as OM, TRANSLATION_MARKER as TM, is_placeholder, parse_star_text, tokenize
 from revlens.operators import listings as L
 from revlens.operators import reviews as R
 from revlens.operators import tokens as TK
@@ -92,19 +92,38 @@ def test_holdout_size_is_ceiling_of_a_tenth(spark):
 
 
 def test_price_slot_or_category(spark):
-    df = spark.createDataFrame([(["$$", "麵店"],), (["麵店"],), ([],)], "slots array<string>")
+    df = spark.createDataFrame([(["$$", "麵店"],), (["麵店", "$$"],), (["麵店"],), ([],)], "slots array<string>")
     price, category = split_price_category()
-    assert [tuple(r) for r in df.select(price, category).collect()] == [("$$", "麵店"), (None, "麵店"), (None, None)]
+    assert [tuple(r) for r in df.select(price, category).collect()] == [
+        ("$$", "麵店"), ("$$", "麵店"), (None, "麵店"), (None, None)]
+
+
+def test_exact_matches_only(spark):
+    df = spark.createDataFrame([("5\n", "第3則評論缺漏\n", "沒有標示的小店", "5.04"), ("5", "第3則評論缺漏", "沒有標示餐廳名稱", "4.96")],
+                               "star string, comment string, name string, rating string")
+    got = df.select(parse_star_text("star"), is_placeholder("comment"), null_sentinel("name"),
+                    parse_rating("rating").cast("string")).collect()
+    assert [tuple(r) for r in got] == [(None, False, "沒有標示的小店", None), (5, True, None, "5.0")]
+
+
+def test_an_empty_last_page_is_a_page(spark):
+    listings = spark.createDataFrame([(1, 1, pos, "x") for pos in (1, 2, 3)] + [(1, 2, pos, "y") for pos in (1, 2)],
+                                     "batch_id long, page_no int, pos int, entry_name string")
+    pages = spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "batch_id long, page_no int")
+    counts = {r["page_no"]: (r["n_entries"], r["n_places"], r["n_total"]) for r in L.listing_counts(listings, pages).collect()}
+    assert counts == {1: (3, 1, 2), 2: (2, 1, 2), 3: (0, 0, 2)}
+    assert L.listing_places(listings, pages).count() == 3
 
 
 def test_ads_and_planned_counts_on_three_pages(spark):
     rows = [(1, p, pos, f"e{p}-{pos}") for p, n in ((1, 22), (2, 21), (3, 8)) for pos in range(1, n + 1)]
     listings = spark.createDataFrame(rows, "batch_id long, page_no int, pos int, entry_name string")
-    kept = L.listing_places(listings)
+    pages = listings.select("batch_id", "page_no")
+    kept = L.listing_places(listings, pages)
     per_page = {r["page_no"]: r["count"] for r in kept.groupBy("page_no").count().collect()}
     assert per_page == {1: 20, 2: 20, 3: 8}
     assert sorted(r["place_no"] for r in kept.collect()) == list(range(1, 49))
-    counts = {r["page_no"]: (r["n_places"], r["n_total"]) for r in L.listing_counts(listings).collect()}
+    counts = {r["page_no"]: (r["n_places"], r["n_total"]) for r in L.listing_counts(listings, pages).collect()}
     assert counts == {1: (20, 48), 2: (20, 48), 3: (8, 48)}
 
 
