@@ -86,7 +86,10 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, bytes, int]:
         name, colon, value = line.partition(b":")
         if not colon:
             raise ValueError("header line without a colon")
-        fields[name.strip().lower().decode("latin-1")] = value.strip().decode("utf-8", "replace")
+        name = name.strip().lower().decode("latin-1")
+        if name in fields and name != "warc-concurrent-to":
+            raise ValueError("header runs into another")
+        fields[name] = value.strip().decode("utf-8", "replace")
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no content length")
     end = head + 4 + int(fields["content-length"])
