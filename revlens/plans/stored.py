@@ -2,85 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from revlens.operators import reviews as R
-from revlens.session import fresh_dir, work_root
-from revlens.sources.review_store import VERSION_SCHEMA, SnapshotTable
+from revlens.schemas import REVIEW_PAGES
+from revlens.session import fresh_dir
+from revlens.sources.review_store import SnapshotTable
 from revlens.sources.tables import read_table
 from revlens.streaming.jobs import merge_page_batch
 
-MERGE_BATCHES = 4
-RESUME_CHUNKS = 4
+# Stored page files taken up together by resumable extraction; a stop repeats at most this much work.
+CHUNK_BYTES = 256 * 1024 ** 3
 CLEANED_COLUMNS = ("place_id", "review_seq", "stars", "label", "time_text", "text")
 
-DONE_SCHEMA = T.StructType([*VERSION_SCHEMA.fields, T.StructField("chunk", T.IntegerType())])
-
-
-def _arrival_batch(n: int) -> F.Column:
-    """An arbitrary but fixed grouping of snapshots into ``n`` arrival batches."""
-    return F.pmod(F.xxhash64("place_id", "fetched_at"), F.lit(n)).cast("int")
 
+def upsert_place_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the snapshots of ``data_dir`` into the reviews table under ``out_dir`` and return the table.
 
-def upsert_place_reviews(spark: SparkSession, data_dir: str, batches: int = MERGE_BATCHES,
-                         out_dir: str | None = None) -> DataFrame:
-    """Merge the stored snapshots into a reviews table batch by batch, newest snapshot per place winning.
-
-    Snapshots are grouped into ``batches`` arrival batches in no particular
-    time order, and each batch is merged into the stored table in turn.  The
-    pages are parsed and cleaned once; each merge reads only its batch's rows.
+    Call it for each delivery of pages, in any order: the newest snapshot of a
+    place wins, and a delivery merged before changes nothing.
     """
     table = SnapshotTable(spark, f"{out_dir or fresh_dir(spark, 'upsert-place-reviews')}/reviews")
-    pages = read_table(spark, data_dir, "review_pages")
-    work_root(spark)
-    snapshots = pages.select("place_id", "fetched_at").distinct() \
-        .withColumn("_batch", _arrival_batch(batches)).checkpoint()
-    rows = R.clean_page_reviews(R.extract_reviews(pages)).withColumn("_batch", _arrival_batch(batches)).checkpoint()
-    for b in range(batches):
-        table.merge(rows.filter(F.col("_batch") == b).drop("_batch"),
-                    snapshots.filter(F.col("_batch") == b).drop("_batch"))
+    merge_page_batch(table, read_table(spark, data_dir, "review_pages"))
     return table.read()
 
 
-def _done(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(DONE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], DONE_SCHEMA)
+def file_chunks(files: list[tuple[str, int]], chunk_bytes: int) -> list[list[str]]:
+    """Group (path, size) files, in order of path, into chunks of up to ``chunk_bytes``, one file at least."""
+    chunks, room = [], 0
+    for path, size in sorted(files):
+        if not chunks or size > room:
+            chunks.append([])
+            room = chunk_bytes
+        chunks[-1].append(path)
+        room -= size
+    return chunks
 
 
-def extract_resumable(spark: SparkSession, pages: DataFrame, out_dir: str, chunks: int = RESUME_CHUNKS,
+def extract_resumable(spark: SparkSession, pages: DataFrame, out_dir: str, chunk_bytes: int = CHUNK_BYTES,
                       stop_after: int | None = None) -> bool:
-    """Extract, clean and merge the snapshots not yet recorded as done, chunk by chunk.
-
-    A chunk is a fixed hash range of places.  Its rows are merged into the
-    reviews table under ``out_dir`` first and recorded as done afterwards, so
-    a stop between the two only repeats that chunk's merge, which changes
-    nothing.  With ``stop_after`` the run stops after that many chunks, as an
-    interrupted run would.  Returns whether every snapshot is done.
+    """Extract, clean and merge the snapshots that are newer than those done, a chunk of page files at a time.
+
+    The stored reviews table is the record of what is done: it lists a snapshot
+    once its rows are written.  Of every place only the newest snapshot is
+    parsed, so each page file is read for its pages once over any number of
+    stops, and files without news are not read.  ``pages`` is read from
+    Parquet files; their paths are what reaches the Spark driver.  With
+    ``stop_after`` the run stops after that many chunks, as an interrupted run
+    would.  Returns whether every snapshot is done.
     """
-    work_root(spark)
     table = SnapshotTable(spark, f"{out_dir}/reviews")
-    done_path = f"{out_dir}/done"
-    chunk = F.pmod(F.xxhash64("place_id"), F.lit(chunks)).cast("int")
-    snapshots = pages.select("place_id", "fetched_at").distinct().withColumn("chunk", chunk)
-    pending = snapshots.join(_done(spark, done_path), ["place_id", "fetched_at", "chunk"], "left_anti").checkpoint()
-    todo = sorted(r["chunk"] for r in pending.select("chunk").distinct().collect())
-    for n, c in enumerate(todo):
+    stored = pages.select("place_id", "fetched_at", F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.file_size").alias("size"))
+    # Copies of a snapshot may lie in several files; one of them is enough.
+    pending = (stored.join(table.newer(stored), ["place_id", "fetched_at"], "left_semi")
+               .groupBy("place_id", "fetched_at").agg(F.min(F.struct("file", "size")).alias("at"))
+               .select("place_id", "fetched_at", "at.*"))
+    path = f"{out_dir}/pending/{uuid.uuid4().hex}"
+    pending.write.parquet(path)
+    pending = spark.read.schema(pending.schema).parquet(path)
+    chunks = file_chunks([tuple(r) for r in pending.select("file", "size").distinct().collect()], chunk_bytes)
+    for n, files in enumerate(chunks):
         if stop_after is not None and n >= stop_after:
             return False
-        keys = pending.filter(F.col("chunk") == c).drop("chunk")
-        merge_page_batch(table, pages.join(keys, ["place_id", "fetched_at"], "left_semi"))
-        keys.withColumn("chunk", F.lit(c)).write.mode("append").parquet(done_path)
+        todo = pending.filter(F.col("file").isin(files)).select("place_id", "fetched_at")
+        merge_page_batch(table, spark.read.schema(REVIEW_PAGES).parquet(*files)
+                         .join(todo, ["place_id", "fetched_at"], "left_semi"))
     return True
 
 
 def resume_review_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             stop_after: int | None = None) -> DataFrame:
+                             chunk_bytes: int = CHUNK_BYTES, stop_after: int | None = None) -> DataFrame:
     """Run (or resume) review extraction into ``out_dir`` and return the cleaned reviews."""
     out_dir = out_dir or fresh_dir(spark, "resume-review-extraction")
-    extract_resumable(spark, read_table(spark, data_dir, "review_pages"), out_dir, stop_after=stop_after)
+    extract_resumable(spark, read_table(spark, data_dir, "review_pages"), out_dir, chunk_bytes, stop_after)
     return SnapshotTable(spark, f"{out_dir}/reviews").read().select(*CLEANED_COLUMNS)

@@ -1,20 +1,13 @@
 """A stored reviews table keyed by (place_id, review_seq) that snapshots merge into.
 
-Each place holds the reviews of its newest snapshot.  Merging a batch of
-snapshots keeps, per place, whichever of the stored and the incoming
-snapshots has the greatest ``fetched_at``; an older snapshot arriving late
-changes nothing, and merging the same batch twice changes nothing.
-
-Layout under ``path``: rows are spread over ``buckets`` buckets by a hash of
-``place_id``.  A merge reads only the buckets its places fall in and appends
-their new contents as ``rows/commit=<c>/bucket=<b>`` (and the per-place
-snapshot times as ``versions/...``); then it records the commit in
-``log/commit=<c>``, one small file listing the buckets it replaced.  Readers
-take, per bucket, the newest logged commit, expressed as a filter on the two
-partition columns, so Spark prunes every other folder before reading.  A
-merge that stops before its log entry is written leaves the table as it was,
-and each place's rows move from one snapshot to the next in one step.
-Superseded commit folders stay on disk; removing them is left to the
+Each place holds the reviews of its newest snapshot.  The table only grows: a
+merge appends the rows of those incoming snapshots that are newer than the
+stored one of their place, under ``rows/commit=<c>``, and then lists these
+snapshots under ``versions/commit=<c>``.  Readers take, per place, the rows of
+the newest listed snapshot.  So a merge costs what it brings, an older
+snapshot arriving late changes nothing, merging a batch again writes nothing,
+and a merge that stops before its snapshots are listed leaves the table as it
+was.  Rows of replaced snapshots stay on disk; removing them is left to the
 storage's retention rules.
 """
 
@@ -38,76 +31,54 @@ ROW_SCHEMA = T.StructType([
 ])
 VERSION_SCHEMA = T.StructType([T.StructField("place_id", T.LongType()),
                                T.StructField("fetched_at", T.TimestampNTZType())])
-LOG_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("commit", T.StringType())])
-DEFAULT_BUCKETS = 64
-ROWS_PER_FILE = 65536
 
 
 class SnapshotTable:
     """Reviews per place from the newest snapshot merged so far."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
 
-    def _bucket(self, c: str = "place_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
-
-    def _log(self) -> dict[int, str]:
-        """Bucket -> newest logged commit.  At most one row per bucket reaches the driver."""
+    def _stored(self, kind: str, schema: T.StructType) -> DataFrame:
+        full = T.StructType([*schema.fields, T.StructField("commit", T.StringType())])
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log").groupBy("bucket") \
-                .agg(F.max("commit").alias("commit")).collect()
-        except AnalysisException:
-            return {}
-        return {r["bucket"]: r["commit"] for r in rows}
-
-    def _read(self, kind: str, schema: T.StructType, buckets: set[int] | None = None) -> DataFrame:
-        log = {b: c for b, c in self._log().items() if buckets is None or b in buckets}
-        if not log:
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType([*schema.fields, T.StructField("commit", T.StringType()),
-                             T.StructField("bucket", T.IntegerType())])
-        newest = F.create_map(*[x for b, c in sorted(log.items()) for x in (F.lit(b), F.lit(c))])
-        stored = self.spark.read.schema(full).parquet(f"{self.path}/{kind}")
-        return stored.filter(F.col("commit") == F.element_at(newest, F.col("bucket"))).select(*schema.fieldNames())
+            return self.spark.read.schema(full).parquet(f"{self.path}/{kind}")
+        except AnalysisException:  # nothing merged yet
+            return self.spark.createDataFrame([], full)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read("rows", ROW_SCHEMA)
+    def _newest(self) -> DataFrame:
+        return (self._stored("versions", VERSION_SCHEMA).groupBy("place_id")
+                .agg(F.max(F.struct("fetched_at", "commit")).alias("newest")).select("place_id", "newest.*"))
 
     def versions(self) -> DataFrame:
         """(place_id, fetched_at) of the snapshot each stored place comes from."""
-        return self._read("versions", VERSION_SCHEMA)
+        return self._newest().drop("commit")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return (self._stored("rows", ROW_SCHEMA)
+                .join(self._newest(), ["place_id", "fetched_at", "commit"], "left_semi")
+                .select(*ROW_SCHEMA.fieldNames()))
+
+    def newer(self, snapshots: DataFrame) -> DataFrame:
+        """The newest of ``snapshots`` (place_id, fetched_at, ...) per place, where it is newer than the stored one."""
+        incoming = snapshots.groupBy("place_id").agg(F.max("fetched_at").alias("fetched_at"))
+        stored = self.versions().withColumnRenamed("fetched_at", "stored_at")
+        return (incoming.join(stored, "place_id", "left")
+                .filter(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))).drop("stored_at"))
 
     def merge(self, rows: DataFrame, snapshots: DataFrame) -> None:
-        """Merge cleaned review ``rows`` of the snapshots listed in ``snapshots``.
+        """Merge cleaned review ``rows``, each review once, of the snapshots listed in ``snapshots``.
 
         ``snapshots`` (place_id, fetched_at) names every incoming snapshot, also
         those without rows, so that a newer empty snapshot clears its place.
         """
         work_root(self.spark)
-        incoming = snapshots.select("place_id", "fetched_at").distinct().withColumn("bucket", self._bucket())
-        incoming = incoming.checkpoint()
-        touched = {r["bucket"] for r in incoming.select("bucket").distinct().collect()}
-        if not touched:
+        winners = self.newer(snapshots).checkpoint()
+        if winners.isEmpty():
             return
-        current_versions = self._read("versions", VERSION_SCHEMA, touched)
-        current_rows = self._read("rows", ROW_SCHEMA, touched)
-        newest = (current_versions.unionByName(incoming.drop("bucket"))
-                  .groupBy("place_id").agg(F.max("fetched_at").alias("fetched_at")))
-        candidates = current_rows.unionByName(rows.select(*ROW_SCHEMA.fieldNames()))
-        kept = (candidates.join(newest, ["place_id", "fetched_at"], "left_semi")
-                .dropDuplicates(["place_id", "fetched_at", "review_seq"]))
         commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        # Rows of one bucket are written by several tasks, split by ranges of
-        # review_seq, so one place with most of the reviews is not one task.
-        spread = {"rows": [F.col("bucket"), F.floor(F.col("review_seq") / ROWS_PER_FILE)],
-                  "versions": [F.col("bucket")]}
-        for kind, df in (("rows", kept), ("versions", newest)):
-            (df.withColumn("commit", F.lit(commit)).withColumn("bucket", self._bucket())
-             .repartition(*spread[kind]).write.mode("append").partitionBy("commit", "bucket")
-             .parquet(f"{self.path}/{kind}"))
-        self.spark.createDataFrame([(b, commit) for b in sorted(touched)], LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").partitionBy("commit").parquet(f"{self.path}/log")
+        (rows.select(*ROW_SCHEMA.fieldNames()).join(winners, ["place_id", "fetched_at"], "left_semi")
+         .write.parquet(f"{self.path}/rows/commit={commit}"))
+        winners.write.parquet(f"{self.path}/versions/commit={commit}")

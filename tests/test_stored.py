@@ -1,5 +1,6 @@
 """Merges, resumable extraction and streams keep the newest snapshot per place, whatever the arrival order."""
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.plans import stored as ST
 from revlens.plans.exports import LABEL_COUNTS_SQL
-from revlens.sources.review_store import SnapshotTable
+from revlens.sources.review_store import ROW_SCHEMA, VERSION_SCHEMA, SnapshotTable
 from revlens.streaming import jobs as S
 from tests import brute
 from tests.compare import duck, rows_of_spark, rows_of_sql
@@ -63,7 +64,7 @@ def test_merge_is_order_free_and_idempotent(spark, data_dir, tmp_path_factory):
     from revlens.streaming.jobs import merge_page_batch
 
     pages = read_table(spark, data_dir, "review_pages")
-    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("merge") / "reviews"), buckets=8)
+    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("merge") / "reviews"))
     newest_first = pages.orderBy(F.col("fetched_at").desc()).collect()
     for batch in (newest_first[: len(newest_first) // 2], newest_first[len(newest_first) // 2:]):
         merge_page_batch(table, spark.createDataFrame(batch, pages.schema))
@@ -72,14 +73,21 @@ def test_merge_is_order_free_and_idempotent(spark, data_dir, tmp_path_factory):
 
 
 def test_resume_after_stops_matches_one_run(spark, data_dir, tmp_path_factory):
+    folder = split_table(data_dir, "review_pages", 4)
     out = str(tmp_path_factory.mktemp("resume"))
-    first = ST.resume_review_extraction(spark, data_dir, out, stop_after=1)
+    first = ST.resume_review_extraction(spark, folder, out, chunk_bytes=1, stop_after=1)
     assert Counter(rows_of_spark(first)) != newest_cleaned(data_dir, False)
-    ST.resume_review_extraction(spark, data_dir, out, stop_after=1)
-    final = ST.resume_review_extraction(spark, data_dir, out)
-    assert Counter(rows_of_spark(final)) == newest_cleaned(data_dir, False)
-    done = spark.read.parquet(f"{out}/done")
-    assert done.count() == done.select("place_id", "fetched_at").distinct().count()
+    ST.resume_review_extraction(spark, folder, out, chunk_bytes=1, stop_after=1)
+    for _ in range(2):
+        final = ST.resume_review_extraction(spark, folder, out, chunk_bytes=1)
+        assert Counter(rows_of_spark(final)) == newest_cleaned(data_dir, False)
+    done = spark.read.parquet(f"{out}/reviews/versions")
+    assert done.count() == done.select("place_id").distinct().count()
+
+
+def test_files_are_grouped_up_to_the_chunk_size():
+    files = [("b", 4), ("a", 5), ("c", 2), ("d", 20), ("e", 1)]
+    assert ST.file_chunks(files, 10) == [["a", "b"], ["c"], ["d"], ["e"]]
 
 
 def test_stream_of_snapshots_ignores_late_older_ones(spark, data_dir, tmp_path_factory):
@@ -111,25 +119,24 @@ def test_stream_daily_counts_count_late_rows_once(spark, data_dir, tmp_path_fact
     assert {r["day"]: (r["n_snapshots"], r["n_blocks"]) for r in got.collect()} == days
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path_factory):
-    import datetime as dt
-
-    from revlens.sources.review_store import ROW_SCHEMA, VERSION_SCHEMA
-
-    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("buckets") / "reviews"), buckets=16)
+def test_merge_writes_only_newer_snapshots(spark, tmp_path_factory):
+    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("append") / "reviews"))
     at = dt.datetime(2020, 1, 1)
-    # Made-up cleaned reviews of 40 places, merged as one batch.
-    rows = [(p, 1, 5, "pos", "1 天前", f"text {p}", at) for p in range(40)]
-    table.merge(spark.createDataFrame(rows, ROW_SCHEMA), spark.createDataFrame([(p, at) for p in range(40)],
-                                                                               VERSION_SCHEMA))
-    first = table._log()
-    later = at + dt.timedelta(days=1)
-    table.merge(spark.createDataFrame([(3, 1, 1, "neg", "1 天前", "newer", later)], ROW_SCHEMA),
-                spark.createDataFrame([(3, later)], VERSION_SCHEMA))
-    second = table._log()
-    changed = {b for b in second if second[b] != first.get(b)}
-    assert len(changed) == 1
+
+    def merge(places, when, text, empty=()):
+        # Made-up cleaned reviews, one for each place that is not empty.
+        rows = [(p, 1, 5, "pos", "1 天前", text, when) for p in places if p not in empty]
+        table.merge(spark.createDataFrame(rows, ROW_SCHEMA),
+                    spark.createDataFrame([(p, when) for p in places], VERSION_SCHEMA))
+
+    def written():
+        return spark.read.parquet(f"{table.path}/rows").count()
+
+    merge(range(3000), at, "first")
+    merge(range(3000), at, "first")
+    assert written() == 3000
+    merge(range(2, 5), at + dt.timedelta(days=1), "newer", empty=(4,))
+    merge(range(2, 5), at - dt.timedelta(days=1), "late")
+    assert written() == 3002
     got = {r["place_id"]: r["text"] for r in table.read().collect()}
-    assert got[3] == "newer" and len(got) == 40
-    plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    assert got == {p: "newer" if p in (2, 3) else "first" for p in range(3000) if p != 4}
