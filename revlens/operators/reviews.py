@@ -47,8 +47,13 @@ def kept_export_rows(raw: DataFrame) -> DataFrame:
 
 def clean_exported_reviews(raw: DataFrame) -> DataFrame:
     """The unbalanced cleaned reviews of CSV batches, one row per distinct usable raw row."""
+    return clean_usable_rows(kept_export_rows(raw))
+
+
+def clean_usable_rows(usable: DataFrame) -> DataFrame:
+    """Stars, label and cleaned text of raw rows whose comment is usable."""
     stars = parse_star_text("star")
-    return kept_export_rows(raw).select(
+    return usable.select(
         "batch_id", "place_no", "review_seq", stars.alias("stars"), label_stars(stars).alias("label"),
         "time_text", clean_text("comment").alias("text"))
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.operators.places import with_sentinels
 
@@ -29,9 +28,10 @@ CORPUS_HEADERS = ("evaluation", "label")
 
 ROWS_PER_FILE = 65536
 
-WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+# Every field is quoted, so that white space, '' and text that looks like a missing value survive.
+WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true", "lineSep": "\n", "encoding": "UTF-8",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "encoding": "UTF-8",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -45,31 +45,45 @@ def write_places_csv(places: DataFrame, path: str, folder_col: str = "batch_name
      .write.options(**WRITE_OPTIONS).partitionBy(folder_col).csv(path))
 
 
-def write_reviews_csv(reviews: DataFrame, path: str, place_col: str = "place_no") -> None:
-    """Cleaned reviews in the legacy per-place layout, each place's file sorted by position."""
-    out = reviews.select(F.col(place_col), F.lit("").alias("_id"), F.col("review_seq").alias("sid_comment"),
+def write_reviews_csv(reviews: DataFrame, path: str) -> None:
+    """Cleaned reviews in the legacy layout, each place of each batch in files of its own, sorted by position."""
+    out = reviews.select("batch_id", "place_no", F.lit("").alias("_id"), F.col("review_seq").alias("sid_comment"),
                          F.coalesce(F.col("label"), F.lit("")).alias("star"),
                          F.coalesce(F.col("time_text"), F.lit("")).alias("time"),
                          F.col("text").alias("comment"))
     # A place with most of the reviews is written by several tasks, split by
     # ranges of position; each file stays sorted.
-    (out.repartition(place_col, F.floor(F.col("sid_comment") / ROWS_PER_FILE))
-     .sortWithinPartitions(place_col, "sid_comment")
-     .write.options(**WRITE_OPTIONS).partitionBy(place_col).csv(path))
-
-
-def write_corpus_csv(corpus: DataFrame, path: str, with_key: bool = True) -> None:
-    """The corpus as ``evaluation,label`` (plus its key columns first when ``with_key``)."""
-    key = [c for c in ("batch_id", "place_no", "place_id", "review_seq") if with_key and c in corpus.columns]
-    out = corpus.select(*key, F.col("text").alias("evaluation"), "label")
-    out.write.options(**WRITE_OPTIONS).csv(path)
-
-
-def read_corpus_csv(spark: SparkSession, path: str, with_key: bool = True) -> DataFrame:
-    """Read a corpus file written by :func:`write_corpus_csv`; empty text reads back as ''."""
-    fields = [T.StructField("evaluation", T.StringType()), T.StructField("label", T.StringType())]
-    if with_key:
-        fields = [T.StructField("batch_id", T.LongType()), T.StructField("place_no", T.LongType()),
-                  T.StructField("review_seq", T.IntegerType())] + fields
-    df = spark.read.schema(T.StructType(fields)).options(**READ_OPTIONS).csv(path)
-    return df.withColumn("evaluation", F.coalesce("evaluation", F.lit("")))
+    (out.repartition("batch_id", "place_no", F.floor(F.col("sid_comment") / ROWS_PER_FILE))
+     .sortWithinPartitions("batch_id", "place_no", "sid_comment")
+     .write.options(**WRITE_OPTIONS).partitionBy("batch_id", "place_no").csv(path))
+
+
+def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files written by :func:`write_reviews_csv`: (batch_id, place_no, sid_comment, star, time, comment).
+
+    A missing or empty star or time is NULL, a missing or empty comment ''.
+    """
+    schema = "_id string, sid_comment int, star string, time string, comment string, batch_id long, place_no long"
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return rows.select("batch_id", "place_no", "sid_comment", *[F.nullif(c, F.lit("")).alias(c) for c in ("star", "time")],
+                       F.coalesce("comment", F.lit("")).alias("comment"))
+
+
+def write_corpus_csv(corpus: DataFrame, path: str) -> None:
+    """The corpus as ``evaluation,label``, the keyless file that profiling, training and scoring share."""
+    corpus.select(F.col("text").alias("evaluation"), "label").write.options(**WRITE_OPTIONS).csv(path)
+
+
+def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a corpus file: (evaluation, label, copy_no), ``copy_no`` numbering equal rows from 1.
+
+    Empty text reads back as ''.  Equal rows are counted and laid out again in
+    blocks, so that no task holds all copies of a text.
+    """
+    rows = spark.read.schema("evaluation string, label string").options(**READ_OPTIONS).csv(path)
+    counts = rows.groupBy(F.coalesce("evaluation", F.lit("")).alias("evaluation"), "label").agg(
+        F.count(F.lit(1)).alias("n"))
+    start = F.explode(F.sequence(F.lit(1), "n", F.lit(ROWS_PER_FILE))).alias("start")
+    last = F.least("n", F.col("start") + (ROWS_PER_FILE - 1))
+    return counts.select("evaluation", "label", "n", start).select(
+        "evaluation", "label", F.explode(F.sequence("start", last)).alias("copy_no"))

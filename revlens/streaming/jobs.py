@@ -1,7 +1,6 @@
 """Streaming jobs over stored review pages and raw review exports.
 
-Each job reads its table as a file stream (one file per micro-batch, in file
-order), keeps its progress and state in a checkpoint folder so a restart
+Each job reads its table as a file stream, in file order, keeps its progress and state in a checkpoint folder so a restart
 neither loses nor repeats input, and writes its result to a table updated per
 micro-batch.  The functions here run the stream until the input is used up
 (``availableNow``) and return the result table.
@@ -114,13 +113,38 @@ def stream_snapshot_counts_daily(spark: SparkSession, data_dir: str, out_dir: st
     """Snapshots and review blocks fetched per day, every late row counted, copies once."""
     _use_disk_state(spark)
     out_dir = out_dir or fresh_dir(spark, "stream-snapshot-counts")
-    snapshots = page_stream(spark, data_dir, files_per_trigger).dropDuplicates(["place_id", "fetched_at"])
-    blocks = R.count_blocks(snapshots)
+    # Copies are removed after the pages are parsed, so that page HTML never crosses a shuffle.
+    blocks = R.count_blocks(page_stream(spark, data_dir, files_per_trigger)).dropDuplicates(["place_id", "fetched_at"])
     daily = blocks.groupBy(F.to_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_snapshots"), F.sum("n_blocks").cast("long").alias("n_blocks"))
     return _run_complete(spark, daily, out_dir).select("day", "n_snapshots", "n_blocks")
 
 
+def _distinct_usable(raw: DataFrame) -> DataFrame:
+    """The first copy of every raw row with a usable comment; the state holds row hashes, not texts."""
+    c = F.col("comment")
+    usable = raw.filter(c.isNotNull() & (c != "") & ~is_placeholder(c))
+    return usable.select("*", *_row_key(raw.columns)).dropDuplicates(["_k1", "_k2"])
+
+
+def stream_cleaned_reviews_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the cleaned reviews table of the CSV batches current while raw exports arrive as a stream.
+
+    Copies of a row count once, however far apart they arrive.  Each micro-batch
+    adds its reviews to the table in one step, recorded beside the files, so a
+    restart neither loses nor repeats rows.
+    """
+    _use_disk_state(spark)
+    out_dir = out_dir or fresh_dir(spark, "stream-cleaned-reviews")
+    raw = table_stream(spark, data_dir, "raw_reviews", RAW_REVIEWS, files_per_trigger)
+    cleaned = R.clean_usable_rows(_distinct_usable(raw))
+    query = (cleaned.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/reviews")
+             .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(cleaned.schema).parquet(f"{out_dir}/reviews")
+
+
 def stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Running corpus label counts while raw review exports arrive as a stream.
@@ -133,11 +157,7 @@ def stream_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     _use_disk_state(spark)
     out_dir = out_dir or fresh_dir(spark, "stream-label-counts")
     raw = table_stream(spark, data_dir, "raw_reviews", RAW_REVIEWS, files_per_trigger)
-    c = F.col("comment")
-    usable = raw.filter(c.isNotNull() & (c != "") & ~is_placeholder(c))
-    columns = [f.name for f in RAW_REVIEWS.fields]
-    distinct = usable.select("*", *_row_key(columns)).dropDuplicates(["_k1", "_k2"])
-    labelled = distinct.select("batch_id", "place_no", label_stars(parse_star_text("star"), False).alias("label")) \
+    labelled = _distinct_usable(raw).select("batch_id", "place_no", label_stars(parse_star_text("star"), False).alias("label")) \
         .filter(F.col("label").isNotNull())
     per_place = labelled.groupBy("batch_id", "place_no", "label").agg(F.count(F.lit(1)).alias("n"))
     counts = _run_complete(spark, per_place, out_dir)

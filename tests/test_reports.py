@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.plans import files as FI
 from revlens.plans import reports as RP
+from revlens.plans import sentiment as SE
 from tests import brute
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from revlens.plans.sql_fragments import CLEANED_REVIEWS_CTE, sql_tokens
@@ -15,6 +17,11 @@ QUERIES = [
     (RP.review_age_dates, RP.REVIEW_AGE_DATES_SQL),
     (RP.place_trends, RP.PLACE_TRENDS_SQL),
     (RP.export_batch_summary, RP.EXPORT_BATCH_SUMMARY_SQL),
+    (SE.token_sentiment, SE.TOKEN_SENTIMENT_SQL),
+    (SE.keyword_leaderboard, SE.KEYWORD_LEADERBOARD_SQL),
+    (FI.export_place_reviews, FI.EXPORT_PLACE_REVIEWS_SQL),
+    (FI.corpus_csv_roundtrip, FI.CORPUS_CSV_ROUNDTRIP_SQL),
+    (FI.archive_review_pages, FI.ARCHIVE_REVIEW_PAGES_SQL),
 ]
 
 CLEANED_TOKENS_SQL = f"WITH {CLEANED_REVIEWS_CTE} SELECT unnest({sql_tokens('text')}) AS token FROM cleaned"

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import stored as ST
-from revlens.plans.exports import LABEL_COUNTS_SQL
+from revlens.plans.exports import CLEANED_REVIEWS_SQL, LABEL_COUNTS_SQL
 from revlens.sources.review_store import ROW_SCHEMA, VERSION_SCHEMA, SnapshotTable
 from revlens.streaming import jobs as S
 from tests import brute
@@ -105,6 +105,14 @@ def test_stream_label_counts_match_batch_counts(spark, data_dir, tmp_path_factor
     assert Counter(rows_of_spark(got)) == Counter(rows_of_sql(duck(data_dir), LABEL_COUNTS_SQL))
 
 
+def test_stream_of_exports_gives_cleaned_reviews_once(spark, data_dir, tmp_path_factory):
+    folder = split_table(data_dir, "raw_reviews", 3)
+    out = str(tmp_path_factory.mktemp("stream-exports"))
+    for _ in range(2):
+        got = S.stream_cleaned_reviews_exports(spark, folder, out, files_per_trigger=1)
+        assert Counter(rows_of_spark(got)) == Counter(rows_of_sql(duck(data_dir), CLEANED_REVIEWS_SQL))
+
+
 def test_stream_daily_counts_count_late_rows_once(spark, data_dir, tmp_path_factory):
     folder = split_table(data_dir, "review_pages", 4)
     got = S.stream_snapshot_counts_daily(spark, folder, str(tmp_path_factory.mktemp("stream-daily")), files_per_trigger=1)
