@@ -36,8 +36,9 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
             for parent in pdf["folder"]:
                 found = [f for f in target.get_file_info(fs.FileSelector(parent))
                          if f.type == fs.FileType.File and f.size == 0 and fnmatch(f.base_name, PAGE_FILE_GLOB)]
-                yield pd.DataFrame({"path": [f.path for f in found], "modificationTime": [f.mtime for f in found],
-                                    "content": [b""] * len(found)})
+                if found:
+                    yield pd.DataFrame({"path": [f.path for f in found], "content": b"",
+                                        "modificationTime": [pd.Timestamp(f.mtime_ns, tz="UTC").floor("us") for f in found]})
 
     return spark.createDataFrame([(f,) for f in [root, *inside]], "folder string").mapInPandas(
         find, "path string, modificationTime timestamp, content binary")
