@@ -45,6 +45,13 @@ def kept_export_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(usable).distinct()
 
 
+def row_key(columns: Sequence[str]) -> list[F.Column]:
+    """Two seeded 64-bit hashes of a row plus its NULL pattern: a compact identity
+    for removing copies that tells NULL from any value."""
+    cols = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(1), *cols).alias("_k1"), F.xxhash64(F.lit(2), *cols).alias("_k2")]
+
+
 def clean_exported_reviews(raw: DataFrame) -> DataFrame:
     """The unbalanced cleaned reviews of CSV batches, one row per distinct usable raw row."""
     return clean_usable_rows(kept_export_rows(raw))
@@ -81,10 +88,26 @@ def label_counts(corpus: DataFrame) -> DataFrame:
     return corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
 
+def balanced_label_counts(raw: DataFrame, every: int = 10) -> DataFrame:
+    """Rows per label that :func:`balance_corpus` keeps of raw exported rows, without the rows themselves.
+
+    Only keys, labels and row hashes are shuffled, never texts.
+    """
+    c = F.col("comment")
+    labelled = (raw.filter(c.isNotNull() & (c != "") & ~is_placeholder(c))
+                .select(*EXPORT_PLACE, label_stars(parse_star_text("star"), False).alias("label"), *row_key(raw.columns))
+                .filter("label IS NOT NULL").distinct())
+    kept = F.when(F.col("label") == "pos", F.ceil(F.col("n") / every)).otherwise(F.col("n"))
+    return (labelled.groupBy(*EXPORT_PLACE, "label").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("label").agg(F.sum(kept).cast("long").alias("n")))
+
+
 def review_yield(raw: DataFrame, place_info: DataFrame) -> DataFrame:
     """Per exported place: effective, empty, positive and negative reviews (distinct raw rows)."""
-    distinct = raw.distinct()
-    empty = F.col("comment").isNull() | (F.col("comment") == "")
+    # Copies are told by row hashes, so that texts are not shuffled.
+    is_empty = F.col("comment").isNull() | (F.col("comment") == "")
+    distinct = raw.select(*EXPORT_PLACE, "star", is_empty.alias("empty"), *row_key(raw.columns)).distinct()
+    empty = F.col("empty")
     effective = ~empty
     counts = distinct.groupBy(*EXPORT_PLACE).agg(
         F.count_if(effective).alias("n_effective"),

@@ -1,74 +1,26 @@
-"""Bounded-memory summaries for corpora too large for an exact pass.
-
-Length quantiles and distinct-token counts use Spark's own sketches
-(``percentile_approx`` and HyperLogLog++ in ``approx_count_distinct``).
-Frequent tokens use Misra-Gries summaries: each task keeps at most ``k``
-counters for the tokens it reads, the summaries of all tasks are added per
-token, and every estimate undercounts its token by at most ``M / (k + 1)``
-for ``M`` tokens in all.
-"""
+"""Bounded-memory summaries for corpora too large for an exact pass, by Spark's own sketches."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from revlens.session import work_root
-
-SUMMARY_SCHEMA = T.StructType([T.StructField("token", T.StringType()), T.StructField("n", T.LongType()),
-                               T.StructField("total", T.LongType())])
-
 
-def misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce token counts to at most ``k`` counters by subtracting the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def _summarise(k: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            batch = pdf[column].dropna().explode().dropna()
-            total += len(batch)
-            merged = pd.concat([summary, batch.value_counts()])
-            summary = misra_gries(merged.groupby(level=0).sum(), k)
-        out = pd.DataFrame({"token": summary.index.astype(object), "n": summary.to_numpy(dtype="int64"),
-                            "total": 0})
-        # The task's token count travels as one extra row with no token.
-        yield pd.concat([out, pd.DataFrame({"token": [None], "n": [0], "total": [total]})], ignore_index=True)
-
-    return run
+# A frequent-items sketch that tracks n items is off by less than 5 / n of all occurrences.
+TRACKED_PER_ERROR = 5
 
 
 def frequent_tokens(tokens: DataFrame, tokens_col: str = "tokens", support: float = 0.001,
                     error: float = 0.0001) -> DataFrame:
-    """(token, n_est): every token occurring in more than ``support`` of all occurrences, with an
-    estimate at most ``error * M`` below its count; no token under ``support - error`` appears.
-
-    One pass over rows holding token arrays: per-task summaries of
-    ``ceil(1/error)`` counters, added up per token.  Whole arrays cross into
-    Python, so each Arrow batch carries many tokens.
-    """
-    k = math.ceil(1.0 / error)
-    summaries = tokens.select(F.col(tokens_col).alias("tokens")).mapInPandas(_summarise(k, "tokens"),
-                                                                              SUMMARY_SCHEMA)
-    work_root(tokens.sparkSession)
-    summaries = summaries.checkpoint()
-    total = summaries.agg(F.sum("total")).first()[0] or 0
-    floor = (support - error) * total
-    merged = (summaries.filter(F.col("token").isNotNull())
-              .groupBy("token").agg(F.sum("n").cast("long").alias("n_est")))
-    return merged.filter(F.col("n_est") > F.lit(floor))
+    """(token, n_est): every token that makes up more than ``support`` of all occurrences, with an estimate
+    that is off by less than ``error`` of them; no token under ``support - error`` appears."""
+    k, tracked = math.ceil(1 / (support - error)), math.ceil(TRACKED_PER_ERROR / error)
+    top = tokens.select(F.explode(tokens_col).alias("token")).agg(
+        F.count("token").alias("total"), F.expr(f"approx_top_k(token, {k}, {tracked})").alias("top"))
+    return (top.select("total", F.explode("top").alias("t"))
+            .filter(F.col("t.count") > F.lit(support - error / 2) * F.col("total"))
+            .select(F.col("t.item").alias("token"), F.col("t.count").alias("n_est")))
 
 
 def approx_quantile_length(lengths: DataFrame, q: float = 0.9, length_col: str = "length",

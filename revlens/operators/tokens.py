@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 from revlens.functions.text import content_tokens, tokenize
 from revlens.operators.ranking import global_row_number
 
-# Lookup tables up to this many rows are broadcast; larger ones are joined by
-# shuffle, where adaptive execution splits partitions of very frequent tokens.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # The 90 percent padding length: smallest length whose running share, rounded
 # half-up to two decimals, reaches 0.90, i.e. 200 * cum_n >= 179 * total.
 Q90_NUMERATOR = 179
@@ -103,15 +99,6 @@ def decode_labels(df: DataFrame, label_dict: DataFrame, id_col: str = "label_id"
     return df.join(F.broadcast(names), id_col, "left")
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-                small_rows: int | None = None) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup only when its
-    row count is known to be within :data:`BROADCAST_ROW_LIMIT`."""
-    if small_rows is not None and small_rows <= BROADCAST_ROW_LIMIT:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 # ---------------------------------------------------------------- encoding
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
@@ -128,7 +115,7 @@ def _array_id(array_col: str) -> Column:
 
 
 def _lookup_in_order(df: DataFrame, array_col: str, key: str, value: str, lookup: DataFrame,
-                     out_col: str, lookup_rows: int | None) -> DataFrame:
+                     out_col: str) -> DataFrame:
     """Replace each element of ``array_col`` by ``lookup[value]`` where ``lookup[key]``
     equals it, keeping order and repeats; elements without a match are dropped.
 
@@ -143,7 +130,7 @@ def _lookup_in_order(df: DataFrame, array_col: str, key: str, value: str, lookup
     rows = df.withColumn("_id", _array_id(array_col))
     arrays = rows.filter(F.size(array_col) > 0).groupBy("_id").agg(F.first(array_col).alias("_arr"))
     exploded = arrays.select("_id", F.posexplode("_arr").alias("_pos", key))
-    found = lookup_join(exploded, lookup.select(key, value), key, small_rows=lookup_rows)
+    found = exploded.join(lookup.select(key, value), key)
     gathered = (found.groupBy("_id")
                 .agg(F.sort_array(F.collect_list(F.struct(F.col("_pos"), F.col(value).alias("v")))).alias("_hits"))
                 .select("_id", F.transform("_hits", lambda s: s["v"]).alias(out_col)))
@@ -151,20 +138,18 @@ def _lookup_in_order(df: DataFrame, array_col: str, key: str, value: str, lookup
             .withColumn(out_col, F.coalesce(F.col(out_col), empty)).drop("_id"))
 
 
-def encode_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", out_col: str = "token_ids",
-                  vocab_rows: int | None = None) -> DataFrame:
+def encode_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", out_col: str = "token_ids") -> DataFrame:
     """Add ``out_col``: ids of the known tokens in order, repeats kept; unknown tokens
     (every repeat) are dropped, and a row with none known gets [].  Row copies are
     kept.  ``vocab`` is (token, token_id)."""
-    return _lookup_in_order(df, tokens_col, "token", "token_id", vocab, out_col, vocab_rows)
+    return _lookup_in_order(df, tokens_col, "token", "token_id", vocab, out_col)
 
 
-def decode_ids(df: DataFrame, vocab: DataFrame, ids_col: str = "token_ids", out_col: str = "text_out",
-               vocab_rows: int | None = None) -> DataFrame:
+def decode_ids(df: DataFrame, vocab: DataFrame, ids_col: str = "token_ids", out_col: str = "text_out") -> DataFrame:
     """Add ``out_col``: the tokens of the non-zero ids in order, joined with no separator."""
     columns = list(df.columns)
     nonzero = df.withColumn("_nz", F.filter(ids_col, lambda i: i != 0))
-    looked = _lookup_in_order(nonzero, "_nz", "token_id", "token", vocab, "_toks", vocab_rows)
+    looked = _lookup_in_order(nonzero, "_nz", "token_id", "token", vocab, "_toks")
     return looked.select(*columns, F.array_join("_toks", "").alias(out_col))
 
 
@@ -182,20 +167,23 @@ def token_counts(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return n.join(n_rows, "token")
 
 
-def out_of_vocabulary(tokens: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
-                      vocab_rows: int | None = None) -> DataFrame:
+def out_of_vocabulary(tokens: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """(token, n, n_rows): tokens the vocabulary lacks, with occurrences and rows holding them."""
     counts = token_counts(tokens, tokens_col)
-    return lookup_join(counts, vocab.select("token"), "token", "left_anti", small_rows=vocab_rows)
+    return counts.join(vocab.select("token"), "token", "left_anti")
+
+
+def last_items(array: Column | str, n: int) -> Column:
+    """The last ``n`` items of an array, all of a shorter one."""
+    a = F.col(array) if isinstance(array, str) else array
+    return F.slice(a, F.greatest(F.size(a) - n + 1, F.lit(1)), n)
 
 
 def pad_sequence(ids: Column | str, maxlen: int) -> Column:
     """Exactly ``maxlen`` ids: the last ``maxlen`` when longer, right-padded with 0 when shorter."""
     a = F.col(ids) if isinstance(ids, str) else ids
-    n = F.size(a)
-    tail = F.slice(a, F.greatest(n - maxlen + 1, F.lit(1)), maxlen)
-    pad = F.array_repeat(F.lit(0), F.greatest(F.lit(maxlen) - n, F.lit(0)))
-    return F.concat(tail, pad)
+    pad = F.array_repeat(F.lit(0), F.greatest(F.lit(maxlen) - F.size(a), F.lit(0)))
+    return F.concat(last_items(a, maxlen), pad)
 
 
 def one_hot(label_id: Column | str, width: int) -> Column:

@@ -144,12 +144,11 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.with_tokens(export_corpus(spark, data_dir))
 
 
-def saved_vocabulary(spark: SparkSession, tokens: DataFrame, name: str = "vocabulary") -> tuple[DataFrame, int]:
-    """Build the vocabulary of ``tokens``, save it for scoring, and return it read back with its size."""
+def saved_vocabulary(spark: SparkSession, tokens: DataFrame, name: str = "vocabulary") -> DataFrame:
+    """Build the vocabulary of ``tokens``, save it for scoring, and return it read back."""
     path = fresh_dir(spark, name)
     TK.build_vocabulary(tokens).write.parquet(path)
-    vocab = spark.read.parquet(path)
-    return vocab, vocab.count()
+    return spark.read.parquet(path)
 
 
 def eval_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +204,7 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct corpus token with an id 1..V in binary order; saved for scoring."""
-    vocab, _ = saved_vocabulary(spark, corpus_tokens(spark, data_dir))
+    vocab = saved_vocabulary(spark, corpus_tokens(spark, data_dir))
     return vocab
 
 
@@ -224,10 +223,12 @@ def corpus_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded id sequences (length 64, last ids kept) and one-hot labels of every corpus row."""
     toks = corpus_tokens(spark, data_dir).checkpoint()
-    vocab, v = saved_vocabulary(spark, toks)
+    vocab = saved_vocabulary(spark, toks)
     labels = TK.label_dictionary(toks, [*CORPUS_KEY, "text"]).checkpoint()
     k = labels.count()
-    encoded = TK.encode_tokens(toks.select(*CORPUS_KEY, "text", "label", "tokens"), vocab, vocab_rows=v)
+    # The vocabulary holds every corpus token, so only the tokens that stay need a lookup.
+    last_tokens = TK.last_items("tokens", SEQUENCE_LENGTH).alias("tokens")
+    encoded = TK.encode_tokens(toks.select(*CORPUS_KEY, "label", last_tokens), vocab)
     return (TK.encode_labels(encoded, labels)
             .select(*CORPUS_KEY, TK.pad_sequence("token_ids", SEQUENCE_LENGTH).alias("token_ids"),
                     "label_id", TK.one_hot("label_id", k).alias("one_hot")))
@@ -236,10 +237,12 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequences turned back into text (padding dropped)."""
     toks = corpus_tokens(spark, data_dir).checkpoint()
-    vocab, v = saved_vocabulary(spark, toks)
-    encoded = TK.encode_tokens(toks.select(*CORPUS_KEY, "text", "tokens"), vocab, vocab_rows=v)
+    vocab = saved_vocabulary(spark, toks)
+    # The vocabulary holds every corpus token, so only the tokens that stay need a lookup.
+    last_tokens = TK.last_items("tokens", SEQUENCE_LENGTH).alias("tokens")
+    encoded = TK.encode_tokens(toks.select(*CORPUS_KEY, last_tokens), vocab)
     padded = encoded.select(*CORPUS_KEY, TK.pad_sequence("token_ids", SEQUENCE_LENGTH).alias("token_ids"))
-    return TK.decode_ids(padded, vocab, vocab_rows=v).select(*CORPUS_KEY, "text_out")
+    return TK.decode_ids(padded, vocab).select(*CORPUS_KEY, "text_out")
 
 
 def split_rows(df: DataFrame, key_cols: list[str], share: float = HOLDOUT_SHARE,
@@ -279,15 +282,15 @@ def tfidf_keywords(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
 
 def encode_eval_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation texts as ids of the corpus vocabulary, unknown tokens removed."""
-    vocab, v = saved_vocabulary(spark, corpus_tokens(spark, data_dir))
-    return TK.encode_tokens(eval_rows(spark, data_dir), vocab, vocab_rows=v) \
+    vocab = saved_vocabulary(spark, corpus_tokens(spark, data_dir))
+    return TK.encode_tokens(eval_rows(spark, data_dir), vocab) \
         .select("evaluation", "label", "token_ids")
 
 
 def dropped_oov_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation tokens the corpus vocabulary lacks, with occurrences and rows holding them."""
-    vocab, v = saved_vocabulary(spark, corpus_tokens(spark, data_dir))
-    return TK.out_of_vocabulary(eval_rows(spark, data_dir), vocab, vocab_rows=v)
+    vocab = saved_vocabulary(spark, corpus_tokens(spark, data_dir))
+    return TK.out_of_vocabulary(eval_rows(spark, data_dir), vocab)
 
 
 def cleaned_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def balanced_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label of the balanced corpus."""
-    return R.label_counts(export_corpus(spark, data_dir))
+    return R.balanced_label_counts(read_table(spark, data_dir, "raw_reviews"))
 
 
 def review_yield(spark: SparkSession, data_dir: str) -> DataFrame:

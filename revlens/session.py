@@ -70,3 +70,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under :func:`work_root` for one job run."""
     return f"{work_root(spark)}/revlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def store_root(spark: SparkSession) -> str:
+    """The folder for output that later applications use too, such as trained models.
+
+    It is the configured checkpoint folder itself, while :func:`work_root` lies
+    in a part of it that belongs to this application.
+    """
+    root = work_root(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or root).rstrip("/")

@@ -32,13 +32,6 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
 
 
-def _row_key(columns: list[str]) -> list[F.Column]:
-    """Two seeded 64-bit hashes of a row plus its NULL pattern: a compact identity
-    for deduplication state that tells NULL from any value."""
-    cols = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    return [F.xxhash64(F.lit(1), *cols).alias("_k1"), F.xxhash64(F.lit(2), *cols).alias("_k2")]
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
                  files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` in ``data_dir`` as a stream, whether it is one file or a folder of files
@@ -124,7 +117,7 @@ def _distinct_usable(raw: DataFrame) -> DataFrame:
     """The first copy of every raw row with a usable comment; the state holds row hashes, not texts."""
     c = F.col("comment")
     usable = raw.filter(c.isNotNull() & (c != "") & ~is_placeholder(c))
-    return usable.select("*", *_row_key(raw.columns)).dropDuplicates(["_k1", "_k2"])
+    return usable.select("*", *R.row_key(raw.columns)).dropDuplicates(["_k1", "_k2"])
 
 
 def stream_cleaned_reviews_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None,

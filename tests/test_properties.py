@@ -60,7 +60,7 @@ def test_vocabulary_ids_are_dense_and_decode_inverts_encode(spark, token_lists):
     assert ids == list(range(1, len(ids) + 1))
     assert [r["token"] for r in vocab.orderBy("token_id").collect()] == sorted(
         {t for ts in token_lists for t in ts}, key=lambda t: t.encode("utf-8"))
-    encoded = TK.encode_tokens(df, vocab, vocab_rows=len(ids))
-    decoded = TK.decode_ids(encoded.select("k", "token_ids"), vocab, vocab_rows=len(ids))
+    encoded = TK.encode_tokens(df, vocab)
+    decoded = TK.decode_ids(encoded.select("k", "token_ids"), vocab)
     got = {r["k"]: r["text_out"] for r in decoded.collect()}
     assert got == {i: "".join(t) for i, t in enumerate(token_lists)}

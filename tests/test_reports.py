@@ -71,21 +71,6 @@ def test_approximate_statistics_within_bounds(spark, data_root, scale):
         assert abs(est - tokens[token]) <= 0.0001 * m
 
 
-def test_misra_gries_undercounts_within_bound():
-    import pandas as pd
-
-    from revlens.operators.sketches import misra_gries
-
-    stream = ["a"] * 50 + ["b"] * 30 + list("cdefghij") * 2
-    summary = pd.Series(dtype="int64")
-    for i in range(0, len(stream), 7):
-        chunk = pd.Series(stream[i:i + 7]).value_counts()
-        summary = misra_gries(pd.concat([summary, chunk]).groupby(level=0).sum(), 3)
-    assert len(summary) <= 3
-    assert 50 - len(stream) / 4 <= summary["a"] <= 50
-    assert 30 - len(stream) / 4 <= summary["b"] <= 30
-
-
 def _content_sets(texts):
     import regex
 

@@ -70,11 +70,10 @@ def test_tokens_padding_and_one_hot(spark):
 def test_unknown_tokens_drop_before_encoding(spark):
     vocab = spark.createDataFrame([("a", 1), ("b", 2)], "token string, token_id int")
     rows = spark.createDataFrame([(1, ["b", "x", "x", "a", "b"]), (2, ["x"]), (3, [])], "k int, tokens array<string>")
-    got = {r["k"]: r["token_ids"] for r in TK.encode_tokens(rows, vocab, vocab_rows=2).collect()}
+    got = {r["k"]: r["token_ids"] for r in TK.encode_tokens(rows, vocab).collect()}
     assert got == {1: [2, 1, 2], 2: [], 3: []}
     decoded = {r["k"]: r["text_out"] for r in TK.decode_ids(
-        spark.createDataFrame([(1, [2, 1, 2, 0]), (2, [0, 0])], "k int, token_ids array<int>"), vocab,
-        vocab_rows=2).collect()}
+        spark.createDataFrame([(1, [2, 1, 2, 0]), (2, [0, 0])], "k int, token_ids array<int>"), vocab).collect()}
     assert decoded == {1: "bab", 2: ""}
 
 
