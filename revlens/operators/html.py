@@ -34,8 +34,6 @@ from pyspark.sql import types as T
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split())
 RAW_TEXT_TAGS = frozenset(("script", "style"))
-# Small page tables are parsed where they lie; see spread_pages.
-MIN_PAGES_PER_SLOT = 8
 
 
 @dataclass(frozen=True)
@@ -242,31 +240,12 @@ def _out_schema(df: DataFrame, key_cols: Sequence[str], extra: Sequence[T.Struct
                         + [T.StructField(f.name, f.spark_type()) for f in fields])
 
 
-def spread_pages(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Pages split over all task slots before parsing.
-
-    Parsing is the costly step, and a page table stored as a few large files
-    scans as fewer partitions than there are cores.  Only then, and only when
-    there are at least :data:`MIN_PAGES_PER_SLOT` pages per task slot, are the
-    pages repartitioned by key; counting them reads the key columns only.  A
-    table read from many files keeps its splits and is neither counted nor
-    shuffled.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    if df.select(*key_cols).count() < slots * MIN_PAGES_PER_SLOT:
-        return df
-    return df.repartition(slots, *key_cols)
-
-
 def extract_page_fields(df: DataFrame, key_cols: Sequence[str], fields: Sequence[Field],
-                        html_col: str = "html", spread: bool = False) -> DataFrame:
+                        html_col: str = "html") -> DataFrame:
     """One row per input row: ``key_cols`` plus one column per field.
 
-    With ``spread``, a page table that scans as too few partitions is first
-    spread over the task slots (:func:`spread_pages`); use it for tables of
-    large pages read straight from storage, not for streams.
+    Pages are parsed in the partitions they come in; repartition a table that
+    scans as too few before passing it.
     """
     key_cols = list(key_cols)
     fields = tuple(fields)
@@ -280,16 +259,12 @@ def extract_page_fields(df: DataFrame, key_cols: Sequence[str], fields: Sequence
                 out[f.name] = [r[f.name] for r in rows]
             yield out
 
-    pages = df.select(*key_cols, html_col)
-    return (spread_pages(pages, key_cols) if spread else pages).mapInPandas(run, schema)
+    return df.select(*key_cols, html_col).mapInPandas(run, schema)
 
 
 def extract_blocks(df: DataFrame, key_cols: Sequence[str], block: Selector, fields: Sequence[Field],
-                   seq_col: str, html_col: str = "html", spread: bool = False) -> DataFrame:
-    """One row per ``block`` element of each page: ``key_cols``, 1-based ``seq_col``, fields.
-
-    ``spread`` as in :func:`extract_page_fields`.
-    """
+                   seq_col: str, html_col: str = "html") -> DataFrame:
+    """One row per ``block`` element of each page: ``key_cols``, 1-based ``seq_col``, fields."""
     key_cols = list(key_cols)
     fields = tuple(fields)
     schema = _out_schema(df, key_cols, [T.StructField(seq_col, T.IntegerType())], fields)
@@ -313,5 +288,4 @@ def extract_blocks(df: DataFrame, key_cols: Sequence[str], block: Selector, fiel
                 out = pd.DataFrame({c: pd.Series(dtype=object) for c in cols})
             yield out
 
-    pages = df.select(*key_cols, html_col)
-    return (spread_pages(pages, key_cols) if spread else pages).mapInPandas(run, schema)
+    return df.select(*key_cols, html_col).mapInPandas(run, schema)

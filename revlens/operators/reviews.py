@@ -177,19 +177,21 @@ def split_valid_rows(occurrences: DataFrame, columns: Sequence[str]) -> tuple[Da
 
 # ---------------------------------------------------------------- stored pages
 
-def extract_reviews(pages: DataFrame, spread: bool = True) -> DataFrame:
+def _parsed_reviews(pages: DataFrame) -> DataFrame:
+    """Every review block of every page row, copies of a snapshot included."""
+    blocks = extract_blocks(pages, ["place_id", "fetched_at"], REVIEW_BLOCK, REVIEW_FIELDS, "review_seq")
+    return blocks.select("place_id", "fetched_at", "review_seq", stars_from_label("star_label").alias("stars"),
+                         "time_text", F.coalesce("full_text", "short_text").alias("raw_text"))
+
+
+def extract_reviews(pages: DataFrame) -> DataFrame:
     """Every review block of every distinct snapshot: position, stars, time and scraped text.
 
     ``raw_text`` is the full-text element when present (even empty), else the
     short text, else NULL.  Copies of a snapshot are parsed, then merged, so the
     large page column is never shuffled.
     """
-    blocks = extract_blocks(pages, ["place_id", "fetched_at"], REVIEW_BLOCK, REVIEW_FIELDS, "review_seq",
-                            spread=spread and not pages.isStreaming)
-    return (blocks.select("place_id", "fetched_at", "review_seq",
-                          stars_from_label("star_label").alias("stars"), "time_text",
-                          F.coalesce("full_text", "short_text").alias("raw_text"))
-            .dropDuplicates(["place_id", "fetched_at", "review_seq"]))
+    return _parsed_reviews(pages).dropDuplicates(["place_id", "fetched_at", "review_seq"])
 
 
 def count_blocks(pages: DataFrame) -> DataFrame:
@@ -204,8 +206,9 @@ def latest_snapshots(pages: DataFrame) -> DataFrame:
 
 
 def latest_reviews(pages: DataFrame) -> DataFrame:
-    """Review blocks of each place's newest snapshot."""
-    return extract_reviews(pages).join(latest_snapshots(pages), ["place_id", "fetched_at"], "left_semi")
+    """Review blocks of each place's newest snapshot, as :func:`extract_reviews` gives them."""
+    newest = _parsed_reviews(pages).join(latest_snapshots(pages), ["place_id", "fetched_at"], "left_semi")
+    return newest.dropDuplicates(["place_id", "fetched_at", "review_seq"])
 
 
 def drop_empty(df: DataFrame, text_col: str = "raw_text") -> DataFrame:

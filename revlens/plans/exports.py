@@ -10,6 +10,7 @@ from revlens.operators import reviews as R
 from revlens.plans.sql_fragments import CLEANED_REVIEWS_CTE, CORPUS_CTE, PLACEHOLDER_SQL
 from revlens.session import fresh_dir, work_root
 from revlens.sources.tables import read_table
+from revlens.sources.versions import VersionedFolder
 
 CLEANED_REVIEWS_SQL = f"WITH {CLEANED_REVIEWS_CTE} SELECT * FROM cleaned"
 BALANCED_CORPUS_SQL = f"WITH {CORPUS_CTE} SELECT * FROM corpus"
@@ -94,11 +95,12 @@ def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
     """The preprocessing job for CSV batches.
 
     Writes the cleaned reviews of every place (three-star included), the
-    balanced corpus built from them, and its rows per label into ``out_dir``, a
-    folder that must not exist yet: each run writes a whole new corpus, never
-    appending to an earlier one.  Returns the paths.
+    balanced corpus built from them, and its rows per label.  A further run into
+    ``out_dir`` replaces all that its readers see.  Returns the paths.
     """
-    paths = {k: f"{out_dir}/{k}" for k in ("cleaned_reviews", "corpus", "label_counts")}
+    output = VersionedFolder(spark, out_dir)
+    version = output.new()
+    paths = {k: f"{version}/{k}" for k in ("cleaned_reviews", "corpus", "label_counts")}
     # The cleaned rows feed the per-place files and the balancing; one checkpoint
     # serves both, so the per-place folders are never listed back.
     work_root(spark)
@@ -106,13 +108,14 @@ def preprocess_exports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dic
     write_cleaned_reviews(cleaned, paths["cleaned_reviews"])
     R.balance_corpus(cleaned).write.parquet(paths["corpus"])
     R.label_counts(spark.read.parquet(paths["corpus"])).write.parquet(paths["label_counts"])
+    output.publish(version)
     return paths
 
 
-def clean_label_balance_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_label_balance_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the CSV-batch preprocessing job and return the corpus it wrote."""
     paths = preprocess_exports(spark, read_table(spark, data_dir, "raw_reviews"),
-                               fresh_dir(spark, "preprocess-exports"))
+                               out_dir or fresh_dir(spark, "preprocess-exports"))
     return spark.read.parquet(paths["corpus"]).select(*R.CORPUS_EXPORT_COLUMNS)
 
 

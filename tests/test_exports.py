@@ -45,3 +45,17 @@ def test_quarantine_splits_rows_by_their_reasons(spark, data_root, scale):
     assert Counter(tuple(r) for r in clean.collect()) == Counter({row: 1 for row in counts if good(row)})
     want = Counter({(*row, n): 1 for row, n in counts.items() if not good(row) or n > 1})
     assert Counter(tuple(r) for r in quarantined.collect()) == want
+
+
+def test_second_run_replaces_the_corpus_readers_see(spark, data_root, tmp_path):
+    from revlens.plans import pages as PG
+    from revlens.sources.versions import VersionedFolder
+
+    for job in (X.clean_label_balance_exports, PG.clean_label_balance_pages):
+        out_dir = str(tmp_path / job.__name__)
+        first = job(spark, str(data_root / "odd"), out_dir)
+        rows = first.count()
+        second = job(spark, str(data_root / "sf0.001"), out_dir)
+        current = spark.read.parquet(f"{VersionedFolder(spark, out_dir).current()}/corpus")
+        assert current.count() == second.count()
+        assert first.count() == rows  # readers of the first run are not disturbed

@@ -1,9 +1,11 @@
+import datetime as dt
 import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators.similarity import near_duplicate_groups
 from revlens.plans import files as FI
 from revlens.plans import reports as RP
 from revlens.plans import sentiment as SE
@@ -88,40 +90,53 @@ def _content_sets(texts):
 def test_near_duplicates_match_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     sql = f"WITH {CLEANED_REVIEWS_CTE} SELECT batch_id, place_no, review_seq, text FROM cleaned"
-    rows = duck(data_dir).execute(sql).fetchall()
-    groups = {}
-    for key, toks in _content_sets([((b, p, s), t) for b, p, s, t in rows]):
-        rep, n = groups.get(toks, (key, 0))
-        groups[toks] = (min(rep, key), n + 1)
+    members = {}
+    for key, toks in _content_sets([((b, p, s), t) for b, p, s, t in duck(data_dir).execute(sql).fetchall()]):
+        members.setdefault(toks, []).append(key)
     # Every pair is compared except those whose sizes alone rule out 0.8
     # (Jaccard is at most the smaller size over the larger).
-    items = sorted(groups.items(), key=lambda kv: len(kv[0]))
-    want = set()
-    for i in range(len(items)):
-        sa, (ra, na) = items[i]
-        for j in range(i + 1, len(items)):
-            sb, (rb, nb) = items[j]
-            if len(sa) < 0.8 * len(sb):
+    items = sorted(members, key=len)
+    similar = {toks: len(keys) - 1 for toks, keys in members.items()}
+    group = {toks: {toks} for toks in items}
+    for i, a in enumerate(items):
+        for b in items[i + 1:]:
+            if len(a) < 0.8 * len(b):
                 break
-            jac = len(sa & sb) / len(sa | sb)
-            if jac >= 0.8:
-                want.add((frozenset([(ra, na), (rb, nb)]), round(jac, 9)))
-    assert want
-    got = set()
-    for r in RP.near_duplicate_reviews(spark, data_dir).collect():
-        a = ((r["batch_id_a"], r["place_no_a"], r["review_seq_a"]), r["copies_a"])
-        b = ((r["batch_id_b"], r["place_no_b"], r["review_seq_b"]), r["copies_b"])
-        got.add((frozenset([a, b]), round(r["jaccard"], 9)))
-    assert got == want
-
-
-def test_near_duplicates_pair_groups_not_copies(spark):
-    from revlens.operators.similarity import similar_pairs, token_set_groups
-
-    rows = [(1, list("abcdefghij")), (2, list("abcdefghij")), (3, list("abcdefghix")), (4, list("klmno"))]
+            if len(a & b) >= 0.8 * len(a | b):
+                similar[a] += len(members[b])
+                similar[b] += len(members[a])
+                if group[a] is not group[b]:
+                    group[a] |= group[b]
+                    for toks in group[b]:
+                        group[toks] = group[a]
+    assert any(len(g) > 1 for g in group.values())
+    want = Counter((key, similar[toks]) for toks, keys in members.items() for key in keys if similar[toks])
+    want_groups = Counter(tuple(sorted(key for toks in g for key in members[toks]))
+                          for g in {id(g): g for g in group.values()}.values())
+    got = [(tuple(r[:3]), r["group_id"], r["n_similar"]) for r in RP.near_duplicate_reviews(spark, data_dir).collect()]
+    assert Counter((key, n) for key, _, n in got) == want
+    got_groups = {}
+    for key, group_id, _ in got:
+        got_groups.setdefault(group_id, []).append(key)
+    assert Counter(tuple(sorted(keys)) for keys in got_groups.values()) == Counter(
+        {keys: n for keys, n in want_groups.items() if len(keys) > 1})
+
+
+def test_near_duplicates_count_copies_and_follow_links(spark):
+    rows = [(1, list("abcdefghij")), (2, list("jihgfedcba")), (3, list("abcdefghijk")), (4, list("abcdefghijklm")),
+            (5, list("opqrs")), (6, []), (7, None), (8, [])]
     df = spark.createDataFrame(rows, "k long, tokens array<string>")
-    groups = token_set_groups(df, ["k"])
-    pairs = similar_pairs(groups, 0.8).collect()
-    assert len(pairs) == 1 and abs(pairs[0]["jaccard"] - 9 / 11) < 1e-12
-    copies = {r["rep"]["k"]: r["copies"] for r in groups.collect()}
-    assert copies == {1: 2, 3: 1, 4: 1}
+    got = {r["k"]: r for r in near_duplicate_groups(df, ["k"]).collect()}
+    assert {k: r["n_similar"] for k, r in got.items()} == {1: 2, 2: 2, 3: 3, 4: 1}  # 1 and 4 share 10 of 13
+    assert len({r["group_id"] for r in got.values()}) == 1
+    assert near_duplicate_groups(df.limit(0), ["k"]).count() == 0
+
+
+def test_review_ages_of_any_length(spark):
+    start = dt.datetime(2020, 3, 31, 1)
+    ages = {"2 小時前": dt.date(2020, 3, 30), "1 個月前": dt.date(2020, 2, 29), " 3 週前 ": dt.date(2020, 3, 10),
+            "1年前": dt.date(2019, 3, 31), "0000000007 天前": dt.date(2020, 3, 24), "10000000 小時前": (start - dt.timedelta(hours=10_000_000)).date(),
+            "3000 年前": None, "99999999999999999999 天前": None, "2147483647 週前": None, "昨天": None, "": None, None: None}
+    df = spark.createDataFrame([(start, age) for age in ages], "start timestamp, age string")
+    got = {r["age"]: r["date"] for r in df.select("age", RP.date_before(F.col("start"), F.col("age")).alias("date")).collect()}
+    assert got == ages
