@@ -3,8 +3,8 @@
 1. Each document is reduced to chosen word k-mers, its seeds, and each seed is
    joined with the first place in the corpus where it occurs.
 2. For each document the matches that lead to one earlier document are chained:
-   a Fenwick tree finds, for each match, the best chain that ends before it in
-   both texts, less a cost for the gap.
+   a tree of maxima finds, for each match, the best chain that ends shortly
+   before it in both texts, less a cost for the gap.
 3. Each chain is aligned word by word with the earlier text, between its seeds
    and outward from its ends.  Aligned stretches that are similar enough are
    united, and those of ``min_words`` words or more are removed.
@@ -15,6 +15,7 @@ The first occurrence of a passage always stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,48 +44,60 @@ class Passages:
     reach: int = 60
 
 
-class FenwickMaximum:
-    """Best (score, item) among the items added at positions up to a given one."""
+class RangeMaximum:
+    """Best (score, item) of any range of places; the value at a place can be replaced or taken out."""
+
+    NOTHING = (float("-inf"), -1)
 
     def __init__(self, size: int):
-        self.best = [(float("-inf"), -1)] * (size + 1)
-
-    def add(self, position: int, value: tuple[float, int]) -> None:
-        position += 1
-        while position < len(self.best):
-            if value > self.best[position]:
-                self.best[position] = value
-            position += position & -position
-
-    def up_to(self, position: int) -> tuple[float, int]:
-        found = self.best[0]
-        position += 1
-        while position > 0:
-            found = max(found, self.best[position])
-            position -= position & -position
+        self.size, self.best = size, [self.NOTHING] * (2 * size)
+
+    def put(self, place: int, value: tuple[float, int] = NOTHING) -> None:
+        place += self.size
+        self.best[place] = value
+        while place > 1:
+            place //= 2
+            self.best[place] = max(self.best[2 * place], self.best[2 * place + 1])
+
+    def between(self, start: int, end: int) -> tuple[float, int]:
+        found, start, end = self.NOTHING, start + self.size, end + self.size
+        while start < end:
+            if start & 1:
+                found = max(found, self.best[start])
+                start += 1
+            if end & 1:
+                end -= 1
+                found = max(found, self.best[end])
+            start, end = start // 2, end // 2
         return found
 
 
 def chain_matches(matches: list[tuple[int, int]], settings: Passages) -> list[list[tuple[int, int]]]:
-    """Disjoint chains, best first, of (position, earlier position) matches that ascend in both; single matches drop out."""
+    """Disjoint chains, best first, of (position, earlier position) matches that ascend in both; single matches drop out.
+
+    Neighbours in a chain are at most ``max_gap`` words apart in either text.
+    """
     if len(matches) < 2:
         return []
     matches = sorted(matches)
-    rank = {p: i for i, p in enumerate(sorted({earlier for _, earlier in matches}))}
-    tree, scores, before = FenwickMaximum(len(rank)), [], []
-    waiting: list[int] = []
-    for i, (at, earlier) in enumerate(matches):
-        while waiting and matches[waiting[0]][0] < at:  # only matches at smaller positions may precede
-            j = waiting.pop(0)
-            tree.add(rank[matches[j][1]], (scores[j] + settings.gap_cost * sum(matches[j]), j))
-        score, previous = tree.up_to(rank[earlier] - 1)
+    by_earlier = sorted(range(len(matches)), key=lambda i: matches[i][1])
+    places = {i: place for place, i in enumerate(by_earlier)}
+    ascending = [matches[i][1] for i in by_earlier]
+    tree, scores, before = RangeMaximum(len(matches)), [], []
+    added = expired = 0
+    for at, earlier in matches:
+        while matches[added][0] < at:  # only matches at smaller positions may precede
+            tree.put(places[added], (scores[added] + settings.gap_cost * sum(matches[added]), added))
+            added += 1
+        while matches[expired][0] < at - settings.max_gap:
+            tree.put(places[expired])
+            expired += 1
+        score, previous = tree.between(bisect_left(ascending, earlier - settings.max_gap), bisect_left(ascending, earlier))
         score += settings.seed_words - settings.gap_cost * (at + earlier)
-        if previous < 0 or score <= settings.seed_words or at - matches[previous][0] > settings.max_gap \
-                or earlier - matches[previous][1] > settings.max_gap:
+        if previous < 0 or score <= settings.seed_words:
             score, previous = settings.seed_words, -1
         scores.append(score)
         before.append(previous)
-        waiting.append(i)
     chains, used = [], [False] * len(matches)
     for i in sorted(range(len(matches)), key=lambda i: -scores[i]):
         chain = []

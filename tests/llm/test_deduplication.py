@@ -95,6 +95,22 @@ def test_fenwick_chain_takes_the_collinear_matches():
     assert chains == [[(0, 100), (10, 110), (20, 121), (30, 130)]]
 
 
+def words_removed(spark, texts):
+    """Of documents given as lists of words, how many words of each are removed."""
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    return [r["words_removed"] for r in fuzzy_passages.remove_repeated_passages(table).orderBy("doc_id").collect()]
+
+
+def fresh(name, n):
+    """Words that stand nowhere else."""
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_passages_after_a_long_gap_are_cut_too(spark):
+    one, two = fresh("a", 300), fresh("b", 150)
+    assert words_removed(spark, [one + fresh("x", 100) + two, one + fresh("y", 100) + two]) == [0, 450]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
