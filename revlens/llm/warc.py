@@ -3,7 +3,8 @@
 The reader checks each record's compression checksum, version line, length and
 block digest.  After a failed check it searches for the next gzip member or
 version line that starts a valid record, goes on from there, and reports the
-bytes in between as a gap.
+bytes in between as a gap.  It searches the content of a gzip member in the same
+way, also what could be decompressed of a damaged one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 from urllib.parse import quote, unquote
 
@@ -102,19 +104,64 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, bytes, int]:
     return fields, block, end + 4
 
 
-def read_member(source: Source, offset: int) -> tuple[bytes, int]:
-    """(content, end offset) of the gzip member at ``offset``; raises ValueError if it is damaged."""
+def read_member(source: Source, offset: int) -> tuple[bytes, int, str | None]:
+    """(content, end offset, problem) of the gzip member at ``offset``; a damaged one has the content before the damage."""
     inflate, at, content = zlib.decompressobj(31), offset, []
-    try:
-        while not inflate.eof:
-            chunk = source.get(at, CHUNK)
-            if not chunk:
-                raise ValueError("member is cut short")
+    while not inflate.eof:
+        chunk = source.get(at, CHUNK)
+        if not chunk:
+            return b"".join(content), at, "member is cut short"
+        before = inflate.copy()
+        try:
             content.append(inflate.decompress(chunk))
-            at += len(chunk)
-    except zlib.error as error:
-        raise ValueError(f"damaged member: {error}") from error
-    return b"".join(content), at - len(inflate.unused_data)
+        except zlib.error as error:
+            with suppress(zlib.error):  # byte by byte, up to the damage
+                for i in range(len(chunk)):
+                    content.append(before.decompress(chunk[i:i + 1]))
+            return b"".join(content), at, f"damaged member: {error}"
+        at += len(chunk)
+    return b"".join(content), at - len(inflate.unused_data), None
+
+
+def split_content(content: bytes, intact: bool) -> Iterator[tuple[int, dict | None, bytes, str | None]]:
+    """(end, fields, block, problem) of the records and gaps that make up a member's content.
+
+    If the member is not intact, a record counts only with a block digest that
+    proves it.
+    """
+    at, problem = 0, None
+    while at < len(content):
+        try:
+            fields, block, end = parse_record(content, at)
+            if not intact and not fields.get("warc-block-digest", "").startswith("sha1:"):
+                raise ValueError("no digest proves this record of a damaged member")
+        except ValueError as error:
+            problem = problem or str(error)
+            following = VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if problem:
+            yield at, None, b"", problem
+            problem = None
+        yield end, fields, block, None
+        at = end
+    if problem:
+        yield at, None, b"", problem
+
+
+def compressed_ends(source: Source, offset: int, ends: list[int]) -> Iterator[int]:
+    """Where in the file the member at ``offset`` has given its first ``end`` bytes of content, for each of ``ends``."""
+    inflate, at, done = zlib.decompressobj(31), offset, 0
+    for end in ends:
+        size = CHUNK
+        while done < end:
+            chunk, before = source.get(at, size), inflate.copy()
+            try:
+                done += len(inflate.decompress(chunk, end - done))
+                at += len(chunk) - len(inflate.unconsumed_tail)
+            except zlib.error:  # the damage follows in this chunk
+                inflate, size = before, size // 2
+        yield at
 
 
 def read_plain(source: Source, offset: int) -> tuple[dict, bytes, int]:
@@ -137,7 +184,8 @@ def read_plain(source: Source, offset: int) -> tuple[dict, bytes, int]:
 def salvage(stream) -> Iterator[tuple[int, int, dict | None, bytes, str | None]]:
     """(offset, length, fields, block, problem) of every record in file order.
 
-    A gap has no fields and names the check that failed where it begins.
+    A gap has no fields and names the check that failed where it begins.  Of
+    several records in one gzip member, each has the compressed bytes that hold it.
     """
     source, offset, gap, problem = Source(stream), 0, None, None
     while True:
@@ -145,30 +193,43 @@ def salvage(stream) -> Iterator[tuple[int, int, dict | None, bytes, str | None]]
         start = source.get(offset, 16)
         if not start:
             break
-        try:
-            if start.startswith(MEMBER):
-                content, end = read_member(source, offset)
-                records, at = [], 0
-                while at < len(content):
-                    fields, block, at = parse_record(content, at)
-                    records.append((fields, block))
-            elif VERSION.match(start):
+        parts, end, damage = [], offset, None
+        if start.startswith(MEMBER):
+            content, end, damage = read_member(source, offset)
+            parts = list(split_content(content, damage is None))
+            while damage and parts and parts[-1][1] is None:  # belongs to the gap that begins at the damage
+                parts.pop()
+            if damage and len(parts) == 1 and parts[0][0] == len(content):  # a single record needs its member's checksum
+                parts = []
+            known = [] if damage or not parts else [end]
+            ends = [*compressed_ends(source, offset, [part[0] for part in parts[:len(parts) - len(known)]]), *known]
+            parts = [(at, *part[1:]) for at, part in zip(ends, parts)]
+            end = parts[-1][0] if parts else offset if damage else end
+        elif VERSION.match(start):
+            try:
                 fields, block, end = read_plain(source, offset)
-                records = [(fields, block)]
+                parts = [(end, fields, block, None)]
+            except ValueError as error:
+                damage = str(error)
+        else:
+            damage = "no record starts here"
+        for at, fields, block, failed in parts:
+            if fields is None:
+                if gap is None:
+                    gap, problem = offset, failed
             else:
-                raise ValueError("no record starts here")
-        except ValueError as error:
+                if gap is not None and gap < offset:
+                    yield gap, offset - gap, None, b"", problem
+                gap = None
+                yield offset, at - offset, fields, block, None
+            offset = at
+        if damage:
             if gap is None:
-                gap, problem = offset, str(error)
-            offset = next_start(source, offset + 1)
-            continue
-        if gap is not None:
-            yield gap, offset - gap, None, b"", problem
-            gap = None
-        for fields, block in records:
-            yield offset, end - offset, fields, block, None
-        offset = end
-    if gap is not None:
+                gap, problem = offset, damage
+            offset = next_start(source, end if parts else offset + 1)
+        else:
+            offset = end
+    if gap is not None and gap < offset:
         yield gap, offset - gap, None, b"", problem
 
 

@@ -33,6 +33,25 @@ def test_salvage_goes_on_after_damage():
     assert ids(b"") == []
 
 
+def test_members_of_several_records_lose_only_the_damaged_ones():
+    # Damaged for the test: a changed payload, a wrong checksum, a cut end, a flipped byte.
+    plain = records(200)
+    changed = plain[1].replace(b"<p>1</p>", b"<p>!</p>", 1)
+    last = gzip.compress(plain[3])
+    assert ids(gzip.compress(plain[0] + changed + plain[2]) + last) == ["0", "gap", "2", "3"]
+    member = bytearray(gzip.compress(plain[0] + changed + plain[2]))
+    member[-8] ^= 0xFF
+    assert ids(bytes(member) + last) == ["0", "gap", "2", "gap", "3"]
+    stream = gzip.compress(b"".join(plain))
+    cut = ids(stream[:len(stream) // 2])
+    assert len(cut) > 80 and cut == [*map(str, range(len(cut) - 1)), "gap"]
+    assert ids(stream[:len(stream) // 2] + last) == [*cut, "3"]
+    broken = bytearray(stream)
+    broken[len(stream) // 2] ^= 0xFF
+    found = ids(bytes(broken) + last)
+    assert found[:80] == [*map(str, range(80))] and "gap" in found and found[-1] == "3"
+
+
 def test_pages_survive_the_archive(spark, tmp_path):
     pages = [(1, "http://a b/ü?x=%20", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 200_000),
              (None, "u", "<p>é</p>")]
