@@ -6,7 +6,8 @@
    a tree of maxima finds, for each match, the best chain that ends shortly
    before it in both texts, less a cost for the gap.
 3. Each chain is aligned word by word with the earlier text, between its seeds
-   and outward from its ends.  Aligned stretches that are similar enough are
+   and outward from its ends.  The alignment is split at dissimilar gaps, and
+   each stretch is judged by itself.  Stretches that are similar enough are
    united, and those of ``min_words`` words or more are removed.
 
 The first occurrence of a passage always stays.
@@ -39,6 +40,7 @@ class Passages:
     min_similarity: float = 0.8
     seed_words: int = 5
     seed_window: int = 20
+    min_stretch: int = 15
     gap_cost: float = 0.1
     max_gap: int = 60
     reach: int = 60
@@ -110,48 +112,66 @@ def chain_matches(matches: list[tuple[int, int]], settings: Passages) -> list[li
     return chains
 
 
-def extend(a: list[bytes], b: list[bytes]) -> tuple[int, int]:
-    """(length, matches) of the best common start of two word lists, single words differing; stops when 6 behind the best."""
-    best, matched, score, equal = 0, 0, 0, 0
-    top = 0
-    for i, (x, y) in enumerate(zip(a, b), 1):
-        if x == y:
+def extend(a: list[bytes], b: list[bytes]) -> list[bool]:
+    """Which words of ``a`` equal those of ``b``, from their common start on; ends where too many differ.
+
+    Words may be replaced, and single words added or left out.
+    """
+    equal, i, j, score, top = [], 0, 0, 0, 0
+    while i < len(a) and j < len(b) and score > top - 10:
+        if a[i] == b[j]:
             score += 1
-            equal += 1
-            if score > top:
-                top, best, matched = score, i, equal
-        else:
-            score -= 3
-            if score < top - 6:
-                break
-    return best, matched
+            top = max(top, score)
+            equal.append(True)
+            i, j = i + 1, j + 1
+            continue
+        score -= 1
+        if a[i:i + 3] == b[j + 1:j + 4]:
+            j += 1
+            continue
+        equal.append(False)
+        j += a[i + 1:i + 4] != b[j:j + 3]
+        i += 1
+    return equal
+
+
+def dense(equal: np.ndarray, size: int, share: float) -> list[tuple[int, int]]:
+    """Runs of the places that lie in ``size`` neighbours of which at least ``share`` are true; false ends are cut off."""
+    size = min(size, len(equal))
+    sums = np.r_[0, np.cumsum(equal)]
+    good = (sums[size:] - sums[:-size] >= share * size - 1e-9).astype(np.int64)
+    depth = np.zeros(len(equal) + 1, np.int64)
+    depth[:len(good)] += good
+    depth[size:] -= good
+    edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(depth)[:-1] > 0, False]))
+    runs = []
+    for start, end in edges.reshape(-1, 2).tolist():
+        gain = np.where(equal[start:end], 1, -1)
+        head, tail = (int(np.argmin(np.r_[0, np.cumsum(side[:size // 2])])) for side in (gain, gain[::-1]))
+        if start + head < end - tail:
+            runs.append((start + head, end - tail))
+    return runs
 
 
 def align(words: list[bytes], earlier: list[bytes], chain: list[tuple[int, int]],
-          settings: Passages) -> tuple[int, int] | None:
-    """(start, end) of the words that a chain aligns with the earlier text, or None if they are too different."""
+          settings: Passages) -> list[tuple[int, int]]:
+    """(start, end) of each stretch of words that a chain aligns with similar words of the earlier text."""
     k, (at, to) = settings.seed_words, chain[0]
-    length, matched = extend(words[max(at - settings.reach, 0):at][::-1], earlier[max(to - settings.reach, 0):to][::-1])
-    start, at, to = at - length, at + k, to + k
-    matched += k
-    for next_at, next_to in chain[1:]:
-        if next_at < at or next_to < to:  # seeds overlap
-            matched += max(next_at + k - at, 0)
-        else:
-            gap, other = words[at:next_at], earlier[to:next_to]
-            if gap == other:
-                matched += len(gap)
-            else:
-                same = next((i for i, (x, y) in enumerate(zip(gap, other)) if x != y), min(len(gap), len(other)))
-                room = min(len(gap), len(other)) - same
-                tail = next((i for i in range(room) if gap[-1 - i] != other[-1 - i]), room)
-                middle = sum(x == y for x, y in zip(gap[same:len(gap) - tail], other[same:len(other) - tail]))
-                matched += same + tail + middle
-            matched += k
+    equal = extend(words[max(at - settings.reach, 0):at][::-1], earlier[max(to - settings.reach, 0):to][::-1])[::-1]
+    first = at - len(equal)
+    for next_at, next_to in chain:
+        gap, other = words[at:next_at], earlier[to:next_to]
+        if gap:
+            within = np.zeros(len(gap), bool)
+            for side, found in ((within, extend(gap, other)), (within[::-1], extend(gap[::-1], other[::-1]))):
+                side[:len(found)] |= np.array(found, bool)
+            equal += within.tolist()
+        equal += [True] * (next_at + k - max(at, next_at))
         at, to = max(at, next_at + k), max(to, next_to + k)
-    length, more = extend(words[at:at + settings.reach], earlier[to:to + settings.reach])
-    end, matched = at + length, matched + more
-    return (start, end) if matched >= settings.min_similarity * (end - start) else None
+    equal += extend(words[at:at + settings.reach], earlier[to:to + settings.reach])
+    flags = np.array(equal, bool)
+    return [(first + start + a, first + start + b) for start, end in dense(flags, 10, 0.6)  # apart at dissimilar gaps
+            for a, b in dense(flags[start:end], settings.min_words, settings.min_similarity) if b - a >= settings.min_stretch]
 
 
 def cut_passages(text: bytes, found: list[dict], settings: Passages) -> tuple[bytes, int]:
@@ -159,10 +179,7 @@ def cut_passages(text: bytes, found: list[dict], settings: Passages) -> tuple[by
     words, spans = text.split(), []
     for match in found:
         earlier, shift = match["earlier"].split(b" "), match["shift"]
-        chain = list(zip(match["at"], [to - shift for to in match["to"]]))
-        aligned = align(words, earlier, chain, settings)
-        if aligned:
-            spans.append(aligned)
+        spans += align(words, earlier, list(zip(match["at"], [to - shift for to in match["to"]])), settings)
     runs: list[list[int]] = []
     for start, end in sorted(spans):
         if runs and start <= runs[-1][1]:

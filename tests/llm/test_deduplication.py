@@ -111,6 +111,11 @@ def test_passages_after_a_long_gap_are_cut_too(spark):
     assert words_removed(spark, [one + fresh("x", 100) + two, one + fresh("y", 100) + two]) == [0, 450]
 
 
+def test_passages_around_a_dissimilar_gap_are_judged_apart(spark):
+    one, two = fresh("a", 50), fresh("b", 50)
+    assert words_removed(spark, [one + fresh("x", 30) + two, one + fresh("y", 30) + two]) == [0, 100]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
