@@ -1,7 +1,9 @@
 """Fuzzy passage deduplication: seeds, collinear chains, alignment.
 
-1. Each document is reduced to chosen word k-mers, its seeds, and each seed is
-   joined with the first place in the corpus where it occurs.
+1. Each document is reduced to chosen word k-mers, its seeds.  Each seed, and
+   each pair of neighbouring seeds, is matched with the first place in the corpus
+   where it occurs.  The pairs lead to the first copy of a passage when its
+   single phrases also stand elsewhere.
 2. For each document the matches that lead to one earlier document are chained:
    a tree of maxima finds, for each match, the best chain that ends shortly
    before it in both texts, less a cost for the gap.
@@ -17,11 +19,12 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ from revlens.llm.common import in_slices, materialise, read_corpus_table, text_b
 from revlens.llm.fingerprints import Winnower
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+BUCKETS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ class RangeMaximum:
         return found
 
 
-def chain_matches(matches: list[tuple[int, int]], settings: Passages) -> list[list[tuple[int, int]]]:
+def chain_matches(matches: Collection[tuple[int, int]], settings: Passages) -> list[list[tuple[int, int]]]:
     """Disjoint chains, best first, of (position, earlier position) matches that ascend in both; single matches drop out.
 
     Neighbours in a chain are at most ``max_gap`` words apart in either text.
@@ -112,6 +116,14 @@ def chain_matches(matches: list[tuple[int, int]], settings: Passages) -> list[li
     return chains
 
 
+def pair_keys(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A key for each seed with the next one and their distance: two common phrases seldom stand like this by chance."""
+    keys = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] + np.diff(positions).astype(np.uint64)
+    keys ^= keys >> np.uint64(29)
+    keys *= np.uint64(0xBF58476D1CE4E5B9)
+    return keys ^ keys >> np.uint64(32)
+
+
 def extend(a: list[bytes], b: list[bytes]) -> list[bool]:
     """Which words of ``a`` equal those of ``b``, from their common start on; ends where too many differ.
 
@@ -214,6 +226,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = texts.schema["doc"].dataType.simpleString()
     k = settings.seed_words
 
+    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION
+
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         winnower = Winnower(k, settings.seed_window)
         for batch in batches:
@@ -223,17 +237,37 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 if len(words) >= k:
                     hashes, positions, _ = winnower.choose_from(
                         np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
-                    of.append(np.full(len(hashes), i))
-                    seeds.append(hashes.view(np.int64))
-                    at.append(positions.astype(np.int32))
+                    seeds += [hashes, pair_keys(hashes, positions)]
+                    at += [positions, positions[:-1]]
+                    of.append(np.full(2 * len(hashes) - 1, i))
             if of:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(seeds)), batch.column(0).take(
-                    pa.array(np.concatenate(of))), pa.array(np.concatenate(at))], ["seed", "doc", "at"])
-
-    seeds = texts.mapInArrow(seeded, f"seed long, doc {kind}, at int")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    matches = seeds.join(first, "seed").filter(F.struct("doc", "at") != F.col("first")).select(
-        "doc", "at", F.col("first.doc").alias("earlier_doc"), F.col("first.at").alias("to"))
+                seeds, at, of = np.concatenate(seeds), np.concatenate(at).astype(np.int32), np.concatenate(of)
+                bucket = (seeds % np.uint64(n_buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                buckets, starts = np.unique(bucket[order], return_index=True)
+                ends = pa.array(np.r_[starts, len(order)].astype(np.int32))
+                rest = (seeds[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(buckets), *(pa.ListArray.from_arrays(ends, values) for values in (
+                    pa.array(rest), batch.column(0).take(pa.array(of[order])), pa.array(at[order])))], ["bucket", "seed", "doc", "at"])
+
+    def matched(bucket: pa.Table) -> pa.Table:
+        """Each place of a seed beside the seed's first place."""
+        seed, doc, at = (pa.concat_arrays([chunk.flatten() for chunk in bucket.column(name).chunks])
+                         for name in ("seed", "doc", "at"))
+        coded = doc.dictionary_encode()
+        rank = np.empty(len(coded.dictionary), np.int64)
+        rank[pc.array_sort_indices(coded.dictionary).to_numpy()] = np.arange(len(rank))
+        seeds, place = seed.to_numpy(), rank[coded.indices.to_numpy()] << 32 | at.to_numpy()
+        order = np.lexsort((place, seeds))
+        seeds, place = seeds[order], place[order]
+        starts = np.flatnonzero(np.r_[True, seeds[1:] != seeds[:-1]])
+        first = np.repeat(starts, np.diff(np.r_[starts, len(seeds)]))
+        later = np.flatnonzero(place != place[first])
+        here, there = pa.array(order[later]), pa.array(order[first[later]])
+        return pa.table([doc.take(here), at.take(here), doc.take(there), at.take(there)], ["doc", "at", "earlier_doc", "to"])
+
+    seeds = texts.mapInArrow(seeded, f"bucket int, seed array<int>, doc array<{kind}>, at array<int>")
+    matches = seeds.groupBy("bucket").applyInArrow(matched, f"doc {kind}, at int, earlier_doc {kind}, to int")
     by_doc = matches.groupBy("doc").agg(F.collect_list(F.struct("earlier_doc", "at", "to")).alias("matches"))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +276,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             for doc, matches in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_earlier: dict = {}
                 for match in matches:
-                    by_earlier.setdefault(match["earlier_doc"], []).append((match["at"], match["to"]))
+                    by_earlier.setdefault(match["earlier_doc"], set()).add((match["at"], match["to"]))
                 for earlier, pairs in by_earlier.items():
                     rows += [(doc, earlier, *map(list, zip(*chain))) for chain in chain_matches(pairs, settings)]
             if rows:

@@ -116,6 +116,13 @@ def test_passages_around_a_dissimilar_gap_are_judged_apart(spark):
     assert words_removed(spark, [one + fresh("x", 30) + two, one + fresh("y", 30) + two]) == [0, 100]
 
 
+def test_passages_of_phrases_that_stand_elsewhere_are_cut(spark):
+    passage = fresh("p", 60)
+    phrases = [passage[i:i + n] for n in (4, 5) for i in range(61 - n)]
+    copies = [fresh(name, 30) + passage + fresh(name * 2, 30) for name in "uv"]
+    assert words_removed(spark, phrases + copies)[-2:] == [0, 60]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
