@@ -42,8 +42,8 @@ class Passages:
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 20
+    seed_words: int = 4
+    seed_window: int = 8
     min_stretch: int = 15
     gap_cost: float = 0.1
     max_gap: int = 60
@@ -78,12 +78,14 @@ class RangeMaximum:
         return found
 
 
-def chain_matches(matches: Collection[tuple[int, int]], settings: Passages) -> list[list[tuple[int, int]]]:
-    """Disjoint chains, best first, of (position, earlier position) matches that ascend in both; single matches drop out.
+def chain_matches(matches: Collection[tuple[int, int]], settings: Passages,
+                  least: int = 2) -> list[list[tuple[int, int]]]:
+    """Disjoint chains, best first, of (position, earlier position) matches that ascend in both.
 
+    Chains of fewer than ``least`` matches drop out.
     Neighbours in a chain are at most ``max_gap`` words apart in either text.
     """
-    if len(matches) < 2:
+    if len(matches) < least:
         return []
     matches = sorted(matches)
     by_earlier = sorted(range(len(matches)), key=lambda i: matches[i][1])
@@ -111,7 +113,7 @@ def chain_matches(matches: Collection[tuple[int, int]], settings: Passages) -> l
             used[i] = True
             chain.append(matches[i])
             i = before[i]
-        if len(chain) > 1:
+        if len(chain) >= least:
             chains.append(chain[::-1])
     return chains
 
@@ -168,12 +170,16 @@ def dense(equal: np.ndarray, size: int, share: float) -> list[tuple[int, int]]:
 def align(words: list[bytes], earlier: list[bytes], chain: list[tuple[int, int]],
           settings: Passages) -> list[tuple[int, int]]:
     """(start, end) of each stretch of words that a chain aligns with similar words of the earlier text."""
-    k, (at, to) = settings.seed_words, chain[0]
+    k, (at, to), (last_at, last_to) = settings.seed_words, chain[0], chain[-1]
+    if words[at:last_at + k] == earlier[to:last_to + k]:  # no need to look between the seeds
+        chain = [(at, to), (last_at, last_to)]
     equal = extend(words[max(at - settings.reach, 0):at][::-1], earlier[max(to - settings.reach, 0):to][::-1])[::-1]
     first = at - len(equal)
     for next_at, next_to in chain:
         gap, other = words[at:next_at], earlier[to:next_to]
-        if gap:
+        if gap == other:
+            equal += [True] * len(gap)
+        elif gap:
             within = np.zeros(len(gap), bool)
             for side, found in ((within, extend(gap, other)), (within[::-1], extend(gap[::-1], other[::-1]))):
                 side[:len(found)] |= np.array(found, bool)
@@ -181,6 +187,10 @@ def align(words: list[bytes], earlier: list[bytes], chain: list[tuple[int, int]]
         equal += [True] * (next_at + k - max(at, next_at))
         at, to = max(at, next_at + k), max(to, next_to + k)
     equal += extend(words[at:at + settings.reach], earlier[to:to + settings.reach])
+    if sum(equal) < settings.min_similarity * settings.min_stretch:
+        return []
+    if all(equal):
+        return [(first, first + len(equal))] if len(equal) >= settings.min_stretch else []
     flags = np.array(equal, bool)
     return [(first + start + a, first + start + b) for start, end in dense(flags, 10, 0.6)  # apart at dissimilar gaps
             for a, b in dense(flags[start:end], settings.min_words, settings.min_similarity) if b - a >= settings.min_stretch]
@@ -278,7 +288,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 for match in matches:
                     by_earlier.setdefault(match["earlier_doc"], set()).add((match["at"], match["to"]))
                 for earlier, pairs in by_earlier.items():
-                    rows += [(doc, earlier, *map(list, zip(*chain))) for chain in chain_matches(pairs, settings)]
+                    rows += [(doc, earlier, *map(list, zip(*chain))) for chain in chain_matches(pairs, settings, least=1)]
             if rows:
                 doc, earlier, at, to = zip(*rows)
                 ints = pa.list_(pa.int32())

@@ -123,6 +123,19 @@ def test_passages_of_phrases_that_stand_elsewhere_are_cut(spark):
     assert words_removed(spark, phrases + copies)[-2:] == [0, 60]
 
 
+@pytest.mark.parametrize("percent, least", [(5, 40), (10, 40), (20, 34)])
+def test_edited_passages_are_found(spark, percent, least):
+    rng, texts = random.Random(percent), []
+    for i in range(40):
+        passage = fresh(f"p{i}x", 80)
+        texts.append(fresh(f"a{i}x", 50) + passage + fresh(f"b{i}x", 50))
+        for at in rng.sample(range(80), 80 * percent // 100):
+            passage[at] = f"e{i}x{at}"
+        texts.append(fresh(f"c{i}x", 50) + passage + fresh(f"d{i}x", 50))
+    removed = words_removed(spark, texts)
+    assert not any(removed[::2]) and max(removed) <= 80 and sum(n >= 50 for n in removed[1::2]) >= least
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
