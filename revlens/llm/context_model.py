@@ -21,9 +21,9 @@ occurrence, and no range of keys is hot.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +32,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import materialise, read_corpus_table, text_bytes
+from revlens.llm.common import read_corpus_table, text_bytes
 from revlens.session import fresh_dir
 
 END = b" "  # ends each text; no word holds a space
 UNSEEN = 0.1
-KEYS_PER_PART = 2_000_000
+TOKENS_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,91 +49,128 @@ class ContextTree:
 
     smoothing: tuple[float, ...] = (500.0, 20.0)
     min_count: int = 8
-    block_tokens: int = 1_000_000
+    block_tokens: int = 300_000
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers of 8 bytes as planes of equal byte positions, which compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers, compressed as planes of equal byte positions, so that Spark moves little data."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind)[:, 0]
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind)[:, 0]
 
 
-def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The key of a context followed by a word."""
-    key = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
+def group_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of contexts followed by words.
+
+    They keep 52 bits, which saves a fifth of the data sent: among a trillion
+    different groups of words, about one in ten thousand shares its key.
+    """
+    key = (contexts ^ (contexts >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words
     key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return key ^ (key >> np.uint64(32))
+    return (key ^ (key >> np.uint64(32))) & np.uint64(0xFFFFFFFFFFFFF000)
 
 
 def ask(*wanted: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Generator:
-    """Corpus totals of the values under each key, for several (keys, values, elsewhere).
+    """Corpus totals of the values under each key, for several (distinct keys, values, shared).
 
-    Keys that are not ``elsewhere`` occur in this block only, so their totals are known.
+    Keys that are not ``shared`` occur in this block only, so their totals are known.
     """
-    keys, values, elsewhere = map(np.concatenate, zip(*wanted))
-    distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-    totals = np.bincount(inverse, values, len(distinct))
-    open_keys = elsewhere[first]
-    totals[open_keys] = yield distinct[open_keys], totals[open_keys]
-    return np.split(totals[inverse], np.cumsum([len(keys) for keys, _, _ in wanted])[:-1])
+    keys, totals, shared = map(np.concatenate, zip(*wanted))
+    asked = np.flatnonzero(shared)
+    asked = asked[np.argsort(keys[asked])]
+    totals[asked] = yield keys[asked], totals[asked]
+    return np.split(totals, np.cumsum([len(keys) for keys, _, _ in wanted])[:-1])
 
 
-def token_probabilities(words: np.ndarray, first: np.ndarray, learn: np.ndarray, tree: ContextTree, n_train: int,
-                        n_words: int) -> Generator:
-    """(count, base probability, probability) of each token of a block; yields the questions it needs answered.
+@dataclass
+class Groups:
+    """The different groups of some length in a block, and which of them ends at which token."""
 
-    ``words`` are hashes, ``first`` marks the first token of each text and
-    ``learn`` the tokens of training texts.
-    """
-    def before(values: np.ndarray) -> np.ndarray:
-        return np.r_[values[:1], values[:-1]]
+    at: np.ndarray  # tokens that end a group
+    of: np.ndarray  # the group's number, for each of these
+    context: np.ndarray  # for each of these, the number of the group one word shorter that precedes the token
+    keys: np.ndarray
+    local: np.ndarray  # occurrences in the block's training texts
+    shared: np.ndarray  # whether other blocks may hold it
+    totals: np.ndarray | None = None  # occurrences in all training texts
 
-    def spread(keys: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Which keys also occur in the training texts of other blocks."""
-        _, inverse = np.unique(keys, return_inverse=True)
-        return totals > np.bincount(inverse, weights)[inverse]
 
-    weight = learn.astype(float)
-    counts, = yield from ask((words, weight, np.ones(len(words), bool)))
-    base = (counts + UNSEEN) / (n_train + UNSEEN * (n_words + 1))
-    shared = spread(words, counts, weight)
+def token_probabilities(codes: np.ndarray, hashes: np.ndarray, first: np.ndarray, learn: np.ndarray, tree: ContextTree,
+                        n_train: int, n_words: int) -> Generator:
+    """(count, base probability, probability) of each token of a block; yields the questions it needs answered.
 
-    def next_grams(grams, totals, inside, elsewhere):  # a context is the group of words that ends one token earlier
-        usable = np.flatnonzero(~first & before(inside) & (before(totals) >= tree.min_count))
-        context = before(grams)[usable]
-        return usable, context, mixed(context, words[usable]), before(totals)[usable], before(elsewhere)[usable]
+    ``codes`` number the block's words, whose keys are ``hashes``; ``first`` marks
+    the first token of each text and ``learn`` the tokens of training texts.
+    """
+    everywhere = np.arange(len(codes))
+    words = Groups(everywhere, codes, everywhere, hashes, np.bincount(codes, learn, len(hashes)), np.ones(len(hashes), bool))
+    words.totals, = yield from ask((words.keys, words.local, words.shared))
+    words.shared = words.totals > words.local
+    counts = words.totals[codes]
+    base = (counts + UNSEEN) / (n_train + UNSEEN * (n_words + 1))
 
-    chance = base.copy()
-    at, context, grams, seen, wide = next_grams(words, counts, np.ones(len(words), bool), shared)
-    found, = yield from ask((grams, weight[at], wide & shared[at]))
+    def longer(groups: Groups) -> Groups:
+        """Groups of one word more whose context, the group that ends one token earlier, is frequent enough."""
+        inside = np.flatnonzero(groups.totals[groups.of] >= tree.min_count)
+        inside = inside[groups.at[inside] + 1 < len(codes)]
+        inside = inside[~first[groups.at[inside] + 1]]
+        at, context = groups.at[inside] + 1, groups.of[inside]
+        pairs = pa.array(context.astype(np.int64) << 32 | codes[at]).dictionary_encode()
+        distinct, of = pairs.dictionary.to_numpy(), pairs.indices.to_numpy()
+        before, word = distinct >> 32, distinct & 0xFFFFFFFF
+        return Groups(at, of, context, group_keys(groups.keys[before], hashes[word]), np.bincount(of, learn[at], len(distinct)),
+                      groups.shared[before] & words.shared[word])
+
+    chance, shorter, groups = base.copy(), words, longer(words)
+    groups.totals, = yield from ask((groups.keys, groups.local, groups.shared))
     for depth, smoothing in enumerate(tree.smoothing):
-        prior, own = smoothing * chance[at], weight[at]
+        groups.shared &= groups.totals > groups.local
+        at, own, prior = groups.at, learn[groups.at], smoothing * chance[groups.at]
+        found, seen = groups.totals[groups.of], shorter.totals[groups.context]
         left_out = (np.maximum(found - own, 0) + prior) / (np.maximum(seen - own, 0) + smoothing)
-        gain = np.where(learn[at], np.log(left_out / chance[at]), 0).astype(np.float32).astype(float)
-        questions = [(mixed(context, np.uint64(depth)), gain, wide)]
-        if depth + 1 < len(tree.smoothing):  # the counts of longer contexts are asked for along with the gains
-            all_grams, totals = np.zeros(len(words), np.uint64), np.zeros(len(words))
-            inside, elsewhere = np.zeros(len(words), bool), np.zeros(len(words), bool)
-            all_grams[at], totals[at], inside[at] = grams, found, True
-            elsewhere[at] = spread(grams, found, own) if len(at) else False
-            longer = next_grams(all_grams, totals, inside, elsewhere)
-            questions.append((longer[2], weight[longer[0]], longer[4] & shared[longer[0]]))
-        gains, *more = yield from ask(*questions)
-        chance[at] = np.where(gains > 0, (found + prior) / (seen + smoothing), chance[at])
+        gains = np.bincount(groups.context, np.where(own, np.log(left_out / chance[at]), 0), len(shorter.keys))
+        used = np.flatnonzero(np.bincount(groups.context, minlength=len(shorter.keys)))
+        questions = [(group_keys(shorter.keys[used], np.uint64(depth)), np.round(gains[used] * 64), shorter.shared[used])]
+        if depth + 1 < len(tree.smoothing):  # the counts of longer groups are asked for along with the gains
+            following = longer(groups)
+            questions.append((following.keys, following.local, following.shared))
+        gains[used], *more = yield from ask(*questions)
+        chance[at] = np.where(gains[groups.context] > 0, (found + prior) / (seen + smoothing), chance[at])
         if more:
-            (at, context, grams, seen, wide), (found,) = longer, more
+            shorter, groups = groups, following
+            groups.totals = more[0]
     return counts, base, chance
 
 
+def in_buckets(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to files bucketed by ``block`` and read back, so that joins by block need no shuffle of it."""
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", fresh_dir(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry: the files lie outside the warehouse and stay
+    return stored
+
+
+def numbering() -> defaultdict[bytes, int]:
+    """Numbers words in order of their first use, after the end mark."""
+    index = defaultdict()
+    index.default_factory = index.__len__
+    index[END]
+    return index
+
+
 def encode_blocks(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    """(id, text, learn) rows as blocks of about ``block_tokens`` word codes, stored in buckets of whole blocks."""
+    """(id, text, learn) rows as blocks of about ``block_tokens`` word codes, most frequent word first."""
     kind = texts.schema[0].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, index, ids, sizes, learn, codes = TaskContext.get().partitionId() << 32, {END: 0}, [], [], [], []
+        number, index, ids, sizes, learn, codes = TaskContext.get().partitionId() << 32, numbering(), [], [], [], []
 
         def block() -> pa.RecordBatch:
             used = np.array(codes, np.int64)
@@ -144,38 +181,32 @@ def encode_blocks(texts: DataFrame, tree: ContextTree) -> DataFrame:
             return pa.RecordBatch.from_arrays([
                 pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), values) for values in (
                     pa.concat_arrays(ids), pa.array(sizes, pa.int32()), pa.array(learn, pa.bool_()))),
-                pa.array([rank[used].tobytes()]), pa.array([hashes[order].tobytes()])], names)
+                pa.array([pack(rank[used])]), pa.array([pack(hashes[order])])], names)
 
         for batch in batches:
             for i, (text, learns) in enumerate(zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())):
                 words = text.lower().split()
-                codes += [index.setdefault(word, len(index)) for word in words]
+                codes.extend(map(index.__getitem__, words))
                 codes.append(0)
                 ids.append(batch.column(0).slice(i, 1))
                 sizes.append(len(words) + 1)
                 learn.append(bool(learns))
                 if len(codes) >= tree.block_tokens:
                     yield block()
-                    number, index, ids, sizes, learn, codes = number + 1, {END: 0}, [], [], [], []
+                    number, index, ids, sizes, learn, codes = number + 1, numbering(), [], [], [], []
         if ids:
             yield block()
 
     names = ["block", "ids", "sizes", "learn", "codes", "words"]
-    spark, name = texts.sparkSession, f"token_blocks_{uuid.uuid4().hex}"
-    blocks = texts.mapInArrow(encoded, f"block long, ids array<{kind}>, sizes array<int>, learn array<boolean>, "
-                                       "codes binary, words binary")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option(
-        "path", fresh_dir(spark, "token-blocks")).saveAsTable(name)
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # only the catalog's entry: the files lie outside the warehouse and stay
-    return table
+    return in_buckets(texts.mapInArrow(encoded, f"block long, ids array<{kind}>, sizes array<int>, learn array<boolean>, "
+                                                "codes binary, words binary"), "token_blocks")
 
 
 def add_up(questions: DataFrame, number: int) -> DataFrame:
-    """The total of each key over all blocks, given back to every block that asked, in its order of keys.
+    """The total of each key over all blocks, for every block that asked: (block, answer_<number>).
 
-    ``known`` adds up to the number of keys with a positive total.
+    An answer holds the totals by part, in the order of the keys, and a share
+    ``known`` of the number of keys with a positive total.
     """
     def totals(part: pa.Table) -> pa.Table:
         asked = [unpack(data, np.uint64) for data in part["keys"].to_pylist()]
@@ -188,7 +219,8 @@ def add_up(questions: DataFrame, number: int) -> DataFrame:
                         ["block", "part", "known", "totals"])
 
     answers = questions.groupBy("part").applyInArrow(totals, "block long, part int, known long, totals binary")
-    return materialise(answers.withColumn("question", F.lit(number)), "totals")
+    return in_buckets(answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "known", "totals"))).alias(
+        f"answer_{number}")), "totals")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -207,37 +239,32 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                           lambda total, text: total + F.when(text["learn"], text["sizes"]).otherwise(0))
     sizes = blocks.agg(F.sum(trained), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()
     n_train, n_tokens = (int(n or 0) for n in sizes)
-    n_parts, n_words = n_tokens // KEYS_PER_PART + 1, 0
+    n_parts, n_words = n_tokens // TOKENS_PER_PART + 1, 0
     kind = blocks.schema["ids"].dataType.elementType.simpleString()
 
-    def reading(row: dict, n_words: int) -> tuple[Generator, tuple | None]:
-        """The block's computation, taken as far as its answers reach, and its open question."""
-        sizes, hashes = np.array(row["sizes"]), np.frombuffer(row["words"], np.uint64)
+    def reading(row: dict, n_words: int) -> tuple[tuple | None, tuple | None]:
+        """The open question of a block's computation, or its result, given the answers so far."""
+        sizes, hashes = np.array(row["sizes"]), unpack(row["words"], np.uint64)
         first = np.zeros(sizes.sum(), bool)
         first[np.r_[0, np.cumsum(sizes)[:-1]]] = True
-        work = token_probabilities(hashes[np.frombuffer(row["codes"], np.int32)], first, np.repeat(row["learn"], sizes), tree,
+        work = token_probabilities(unpack(row["codes"], np.int32), hashes, first, np.repeat(row["learn"], sizes), tree,
                                    n_train, n_words)
-        given: dict[int, list] = {}
-        for answer in sorted(row["answers"] or [], key=lambda a: (a["question"], a["part"])):
-            given.setdefault(answer["question"], []).append(unpack(answer["totals"], np.float64))
         question, number = next(work), 0
-        while True:
-            if len(question[0]) and number not in given:
-                return question, None
-            try:
-                question, number = work.send(np.concatenate(given.get(number, [np.zeros(0)]))), number + 1
-            except StopIteration as done:
-                return None, done.value
-
-    def asked(number: int, n_words: int):
+        try:
+            while f"answer_{number}" in row:
+                parts = row[f"answer_{number}"] or []
+                question = work.send(np.concatenate([np.zeros(0), *(unpack(part["totals"], np.float64) for part in parts)]))
+                number += 1
+        except StopIteration as done:
+            return None, done.value
+        return question, None
+
+    def asked(n_words: int):
         def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(len(batch)):
                     row = batch.slice(i, 1).to_pylist()[0]
-                    question, _ = reading(row, n_words)
-                    if question is None:
-                        continue
-                    keys, values = question
+                    (keys, values), _ = reading(row, n_words)
                     part = ((keys >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
                     parts, starts = np.unique(part, return_index=True)
                     ends = [*starts[1:], len(keys)]
@@ -248,21 +275,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                         ["block", "part", "keys", "values"])
         return questions
 
-    def answered(answers: list[DataFrame]) -> DataFrame:
-        if not answers:
-            return blocks.withColumn("answers", F.lit(None).cast(
-                "array<struct<question:int,part:int,totals:binary>>"))
-        given = reduce(DataFrame.union, answers).groupBy("block").agg(
-            F.collect_list(F.struct("question", "part", "totals")).alias("answers"))
-        return blocks.join(given, "block", "left")
-
-    answers: list[DataFrame] = []
+    known = blocks
     for number in range(len(tree.smoothing) + 2):
-        questions = answered(answers).mapInArrow(asked(number, n_words), "block long, part int, keys binary, values binary")
-        answers.append(add_up(questions, number))
+        answers = add_up(known.mapInArrow(asked(n_words), "block long, part int, keys binary, values binary"), number)
         if not number:
-            n_words = int(answers[0].agg(F.sum("known")).first()[0] or 0)
-        answers[-1] = answers[-1].select("block", "question", "part", "totals")
+            n_words = int(answers.agg(F.sum(F.aggregate("answer_0", F.lit(0).cast("long"), lambda n, part: n + part["known"])))
+                          .first()[0] or 0)
+        known = known.join(answers.hint("merge"), "block", "left")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,14 +289,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 row = batch.slice(i, 1).to_pylist()[0]
                 counts, base, chance = reading(row, n_words)[1]
                 starts = np.r_[0, np.cumsum(row["sizes"])[:-1]]
-                known = np.add.reduceat((counts > 0).astype(np.int64), starts)
+                n_known = np.add.reduceat((counts > 0).astype(np.int64), starts)
                 ids = batch.column(batch.schema.get_field_index("ids")).slice(i, 1).flatten()
                 yield pa.RecordBatch.from_arrays([
-                    ids, pa.array(row["sizes"], pa.int64()), pa.array(known), pa.array([n_train] * len(ids), pa.int64()),
+                    ids, pa.array(row["sizes"], pa.int64()), pa.array(n_known), pa.array([n_train] * len(ids), pa.int64()),
                     pa.array(np.add.reduceat(np.log10(base), starts)), pa.array(np.add.reduceat(np.log10(chance), starts))],
                     [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return answered(answers).mapInArrow(scored, f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, "
+    return known.mapInArrow(scored, f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, "
                                                 "base_score double, score double")
 
 
