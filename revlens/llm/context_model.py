@@ -75,16 +75,12 @@ def group_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (key ^ (key >> np.uint64(32))) & np.uint64(0xFFFFFFFFFFFFF000)
 
 
-def ask(*wanted: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Generator:
-    """Corpus totals of the values under each key, for several (distinct keys, values, shared).
-
-    Keys that are not ``shared`` occur in this block only, so their totals are known.
-    """
-    keys, totals, shared = map(np.concatenate, zip(*wanted))
-    asked = np.flatnonzero(shared)
-    asked = asked[np.argsort(keys[asked])]
-    totals[asked] = yield keys[asked], totals[asked]
-    return np.split(totals, np.cumsum([len(keys) for keys, _, _ in wanted])[:-1])
+def ask(*wanted: tuple[np.ndarray, np.ndarray]) -> Generator:
+    """Corpus totals of the values under each key, for several (distinct keys, values)."""
+    keys, totals = map(np.concatenate, zip(*wanted))
+    order = np.argsort(keys)
+    totals[order] = yield keys[order], totals[order]
+    return np.split(totals, np.cumsum([len(keys) for keys, _ in wanted])[:-1])
 
 
 @dataclass
@@ -96,7 +92,6 @@ class Groups:
     context: np.ndarray  # for each of these, the number of the group one word shorter that precedes the token
     keys: np.ndarray
     local: np.ndarray  # occurrences in the block's training texts
-    shared: np.ndarray  # whether other blocks may hold it
     totals: np.ndarray | None = None  # occurrences in all training texts
 
 
@@ -108,9 +103,8 @@ def token_probabilities(codes: np.ndarray, hashes: np.ndarray, first: np.ndarray
     the first token of each text and ``learn`` the tokens of training texts.
     """
     everywhere = np.arange(len(codes))
-    words = Groups(everywhere, codes, everywhere, hashes, np.bincount(codes, learn, len(hashes)), np.ones(len(hashes), bool))
-    words.totals, = yield from ask((words.keys, words.local, words.shared))
-    words.shared = words.totals > words.local
+    words = Groups(everywhere, codes, everywhere, hashes, np.bincount(codes, learn, len(hashes)))
+    words.totals, = yield from ask((words.keys, words.local))
     counts = words.totals[codes]
     base = (counts + UNSEEN) / (n_train + UNSEEN * (n_words + 1))
 
@@ -123,22 +117,20 @@ def token_probabilities(codes: np.ndarray, hashes: np.ndarray, first: np.ndarray
         pairs = pa.array(context.astype(np.int64) << 32 | codes[at]).dictionary_encode()
         distinct, of = pairs.dictionary.to_numpy(), pairs.indices.to_numpy()
         before, word = distinct >> 32, distinct & 0xFFFFFFFF
-        return Groups(at, of, context, group_keys(groups.keys[before], hashes[word]), np.bincount(of, learn[at], len(distinct)),
-                      groups.shared[before] & words.shared[word])
+        return Groups(at, of, context, group_keys(groups.keys[before], hashes[word]), np.bincount(of, learn[at], len(distinct)))
 
     chance, shorter, groups = base.copy(), words, longer(words)
-    groups.totals, = yield from ask((groups.keys, groups.local, groups.shared))
+    groups.totals, = yield from ask((groups.keys, groups.local))
     for depth, smoothing in enumerate(tree.smoothing):
-        groups.shared &= groups.totals > groups.local
         at, own, prior = groups.at, learn[groups.at], smoothing * chance[groups.at]
         found, seen = groups.totals[groups.of], shorter.totals[groups.context]
         left_out = (np.maximum(found - own, 0) + prior) / (np.maximum(seen - own, 0) + smoothing)
         gains = np.bincount(groups.context, np.where(own, np.log(left_out / chance[at]), 0), len(shorter.keys))
         used = np.flatnonzero(np.bincount(groups.context, minlength=len(shorter.keys)))
-        questions = [(group_keys(shorter.keys[used], np.uint64(depth)), np.round(gains[used] * 64), shorter.shared[used])]
+        questions = [(group_keys(shorter.keys[used], np.uint64(depth)), np.round(gains[used] * 64))]
         if depth + 1 < len(tree.smoothing):  # the counts of longer groups are asked for along with the gains
             following = longer(groups)
-            questions.append((following.keys, following.local, following.shared))
+            questions.append((following.keys, following.local))
         gains[used], *more = yield from ask(*questions)
         chance[at] = np.where(gains[groups.context] > 0, (found + prior) / (seen + smoothing), chance[at])
         if more:
