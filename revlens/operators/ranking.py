@@ -105,31 +105,39 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
             .drop("_pid", "_idx", "_first", "_before"))
 
 
-HASH_BUCKET_BITS = 16
+HASH_BITS_PER_PASS = 16
 
 
-def smallest_by_hash(df: DataFrame, hash_col: Column, n_take: int, tie_cols: Sequence[Column | str],
-                     out_col: str = "taken") -> DataFrame:
-    """Flag exactly ``n_take`` rows with the smallest ``hash_col`` (a 64-bit hash).
+def smallest_by_hash(df: DataFrame, hash_col: Column, n_take: int, out_col: str = "taken") -> DataFrame:
+    """Flag exactly ``n_take`` rows with the smallest ``hash_col`` (a 64-bit hash of the row).
 
-    Rows are counted per top-16-bit hash bucket (65,536 buckets at most, a fixed
-    bound); whole buckets below the boundary bucket are taken, and only the rows
-    of the boundary bucket, about 1/65,536 of the table, are ranked by
-    ``(hash, *tie_cols)``.  Pass a materialised ``df``: it is read three times.
+    The boundary is found by counting: rows per value of the top 16 bits, then,
+    within the value that holds the boundary, per value of the next 16, and so
+    on, so no task ranks rows and a pass returns 65,536 counts at most.  Only
+    rows with the same 64 bits, which are copies, are told apart by where they
+    lie.  Pass a materialised ``df``: it is read up to five times.
     """
-    hashed = df.withColumn("_h", hash_col).withColumn("_b", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS))
+    hashed = df.withColumn("_h", hash_col)
     if n_take <= 0:
-        return hashed.withColumn(out_col, F.lit(False)).drop("_h", "_b")
-    counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    boundary = (counts.withColumn("_cum", F.sum("_n").over(upto))
-                .filter(F.col("_cum") >= n_take).orderBy("_b").select("_b", "_cum", "_n").first())
-    if boundary is None:
-        return hashed.withColumn(out_col, F.lit(True)).drop("_h", "_b")
-    b_star = boundary["_b"]
-    need = n_take - (boundary["_cum"] - boundary["_n"])
-    whole = hashed.filter(F.col("_b") != b_star).withColumn(out_col, F.col("_b") < b_star)
-    edge = (hashed.filter(F.col("_b") == b_star)
-            .withColumn("_r", F.row_number().over(Window.orderBy("_h", *tie_cols)))
-            .withColumn(out_col, F.col("_r") <= need).drop("_r"))
-    return whole.unionByName(edge).drop("_h", "_b")
+        return hashed.withColumn(out_col, F.lit(False)).drop("_h")
+    inside, need = F.lit(True), n_take
+    for shift in range(64 - HASH_BITS_PER_PASS, -1, -HASH_BITS_PER_PASS):
+        prefix = F.shiftright("_h", shift)
+        counts = hashed.filter(inside).groupBy(prefix.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+        upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        edge = (counts.withColumn("_cum", F.sum("_n").over(upto))
+                .filter(F.col("_cum") >= need).orderBy("_b").select("_b", "_cum", "_n").first())
+        if edge is None:  # fewer rows than asked for
+            return hashed.withColumn(out_col, F.lit(True)).drop("_h")
+        need -= edge["_cum"] - edge["_n"]
+        inside = prefix == edge["_b"]
+        if need == edge["_n"]:
+            return hashed.withColumn(out_col, prefix <= edge["_b"]).drop("_h")
+    copies = hashed.filter(inside).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_i", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = copies.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))  # one row per partition
+    flagged = copies.join(F.broadcast(offsets), "_pid").withColumn(out_col, F.col("_offset") + F.col("_i") < need)
+    rest = hashed.filter(~inside).withColumn(out_col, F.col("_h") < edge["_b"])
+    return rest.unionByName(flagged.select(*rest.columns)).drop("_h")

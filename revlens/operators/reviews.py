@@ -136,10 +136,6 @@ def row_occurrences(raw: DataFrame, place_info: DataFrame) -> DataFrame:
     return occurrences.join(places, list(EXPORT_PLACE), "left")
 
 
-def _star_ok() -> F.Column:
-    return F.col("star").isNotNull() & F.col("star").rlike("^[1-5]$")
-
-
 def validate_raw_reviews(occurrences: DataFrame) -> DataFrame:
     """Every reason a raw row cannot enter the corpus as it stands, with occurrence counts.
 
@@ -150,7 +146,7 @@ def validate_raw_reviews(occurrences: DataFrame) -> DataFrame:
     c = F.col("comment")
     reasons = [
         ("repeat", F.col("_n") > 1, F.col("_n") - 1),
-        ("bad_star", ~_star_ok(), F.col("_n")),
+        ("bad_star", parse_star_text("star").isNull(), F.col("_n")),
         ("null_comment", c.isNull(), F.col("_n")),
         ("empty_comment", c.isNotNull() & (c == ""), F.col("_n")),
         ("placeholder", c.isNotNull() & is_placeholder(c), F.col("_n")),
@@ -167,7 +163,7 @@ def split_valid_rows(occurrences: DataFrame, columns: Sequence[str]) -> tuple[Da
     """(clean, quarantined) from :func:`row_occurrences`: first copies of rows with no reason
     against them, and every flagged or repeated row with its occurrence count."""
     c = F.col("comment")
-    good = _star_ok() & c.isNotNull() & (c != "") & ~is_placeholder(c) & F.col("_known").isNotNull()
+    good = parse_star_text("star").isNotNull() & c.isNotNull() & (c != "") & ~is_placeholder(c) & F.col("_known").isNotNull()
     tagged = occurrences.withColumn("_good", good)
     clean = tagged.filter("_good").select(*columns)
     quarantined = (tagged.filter(~F.col("_good") | (F.col("_n") > 1))

@@ -101,11 +101,6 @@ def decode_labels(df: DataFrame, label_dict: DataFrame, id_col: str = "label_id"
 
 # ---------------------------------------------------------------- encoding
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once with its multiplicity ``_copies``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
 def _array_id(array_col: str) -> Column:
     """A 128-bit identity of an array value: two independently seeded 64-bit hashes.
     Only this id travels with exploded elements, so a long array is never copied
@@ -156,15 +151,14 @@ def decode_ids(df: DataFrame, vocab: DataFrame, ids_col: str = "token_ids", out_
 def token_counts(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """(token, n, n_rows): occurrences of each token, and rows holding it (row copies counted).
 
-    Two partial aggregates keyed by token; both leave hash-partitioned by
-    token, so joining them adds no shuffle.
+    Each row's tokens are sorted, so the first of equal ones is known by its
+    neighbour, and a single aggregation by token yields both numbers.
     """
-    weighted = _distinct_rows(df.select(tokens_col))
-    n = (weighted.select(F.explode(tokens_col).alias("token"), "_copies")
-         .groupBy("token").agg(F.sum("_copies").cast("long").alias("n")))
-    n_rows = (weighted.select(F.explode(F.array_distinct(tokens_col)).alias("token"), "_copies")
-              .groupBy("token").agg(F.sum("_copies").cast("long").alias("n_rows")))
-    return n.join(n_rows, "token")
+    tokens = df.select(F.array_sort(tokens_col).alias("_t"))
+    marked = F.transform("_t", lambda token, i: F.struct(
+        token.alias("token"), ((i == 0) | (F.get("_t", i - 1) != token)).alias("first")))
+    return (tokens.select(F.explode(marked).alias("_m")).groupBy("_m.token")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("_m.first").alias("n_rows")))
 
 
 def out_of_vocabulary(tokens: DataFrame, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:

@@ -7,6 +7,8 @@ compute the same rows, used by the tests.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,20 +247,17 @@ def decode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.decode_ids(padded, vocab).select(*CORPUS_KEY, "text_out")
 
 
-def split_rows(df: DataFrame, key_cols: list[str], share: float = HOLDOUT_SHARE,
-               seed: int = SPLIT_SEED) -> DataFrame:
+def split_rows(df: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split``: exactly ceil(share * N) rows 'test', the rest 'train'.
 
     Membership is the rows with the smallest seeded 64-bit hash of the row's
     content and key, so it depends only on the seed and the rows, never on
-    partitioning or run.  ``df`` should be materialised: it is read three times.
+    partitioning or run.  ``df`` should be materialised: it is read up to six times.
     """
-    import math
-
     n = df.count()
     n_test = math.ceil(share * n)
     hashed = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    flagged = smallest_by_hash(df, hashed, n_test, key_cols, "_test")
+    flagged = smallest_by_hash(df, hashed, n_test, "_test")
     return flagged.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
 
 
@@ -266,7 +265,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 10 percent hold-out of the corpus, not stratified."""
     work_root(spark)
     corpus = export_corpus(spark, data_dir).checkpoint()
-    return split_rows(corpus, [*CORPUS_KEY, "text"]).select(*CORPUS_KEY, "label", "split")
+    return split_rows(corpus).select(*CORPUS_KEY, "label", "split")
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:

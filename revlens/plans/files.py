@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from revlens.plans.exports import cleaned_export_reviews, export_corpus
 from revlens.plans.sql_fragments import CLEANED_REVIEWS_CTE, CORPUS_CTE
+from revlens.schemas import REVIEW_PAGES
 from revlens.session import fresh_dir
 from revlens.sources.csv_io import read_corpus_csv, read_reviews_csv, write_corpus_csv, write_reviews_csv
 from revlens.sources.pages_io import read_pages, write_pages
+from revlens.sources.row_positions import chosen_rows, position
 from revlens.sources.tables import read_table
 from revlens.sources.versions import VersionedFolder
 
@@ -50,11 +52,15 @@ def corpus_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 def archive_review_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the latest review page of each place as a file in its batch's folder; return the archive as a table.
 
-    Places without a panel are archived apart, with no batch.
+    Places without a panel are archived apart, with no batch.  The latest pages
+    are found by key and position and then read where they lie.
     """
     folder = out_dir or fresh_dir(spark, "page-archive")
-    latest = read_table(spark, data_dir, "review_pages").groupBy("place_id").agg(
-        F.max_by("html", "fetched_at").alias("html"))
+    latest = read_table(spark, data_dir, "review_pages").select("place_id", "fetched_at", position().alias("at")).groupBy(
+        "place_id").agg(F.max_by("at", F.struct("fetched_at", "at")).alias("at"))
     batches = read_table(spark, data_dir, "place_panels").select("place_id", "batch_id")
-    write_pages(latest.join(batches, "place_id", "left"), folder)
+    path = fresh_dir(spark, "latest-pages")
+    latest.join(batches, "place_id", "left").select("batch_id", "at.*").write.parquet(path)
+    for pages in chosen_rows(spark, REVIEW_PAGES, spark.read.parquet(path)):
+        write_pages(pages, folder)
     return read_pages(spark, folder).select("batch_id", "place_id", "html")

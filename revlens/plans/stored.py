@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from revlens.schemas import REVIEW_PAGES
 from revlens.session import fresh_dir
 from revlens.sources.review_store import SnapshotTable
+from revlens.sources.row_positions import CHUNK_BYTES, chosen_rows, position
 from revlens.sources.tables import read_table
 from revlens.streaming.jobs import merge_page_batch
 
-# Stored page files taken up together by resumable extraction; a stop repeats at most this much work.
-CHUNK_BYTES = 256 * 1024 ** 3
 CLEANED_COLUMNS = ("place_id", "review_seq", "stars", "label", "time_text", "text")
 
 
@@ -29,24 +28,12 @@ def upsert_place_reviews(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
-def file_chunks(files: list[tuple[str, int]], chunk_bytes: int) -> list[list[str]]:
-    """Group (path, size) files, in order of path, into chunks of up to ``chunk_bytes``, one file at least."""
-    chunks, room = [], 0
-    for path, size in sorted(files):
-        if not chunks or size > room:
-            chunks.append([])
-            room = chunk_bytes
-        chunks[-1].append(path)
-        room -= size
-    return chunks
-
-
 def extract_resumable(spark: SparkSession, pages: DataFrame, out_dir: str, chunk_bytes: int = CHUNK_BYTES,
                       stop_after: int | None = None) -> bool:
     """Extract, clean and merge the snapshots that are newer than those done, a chunk of page files at a time.
 
     The stored reviews table is the record of what is done: it lists a snapshot
-    once its rows are written.  Of every place only the newest snapshot is
+    once its rows are written; a stop repeats one chunk's work at most.  Of every place only the newest snapshot is
     parsed, so each page file is read for its pages once over any number of
     stops, and files without news are not read.  ``pages`` is read from
     Parquet files; their paths are what reaches the Spark driver.  With
@@ -54,22 +41,17 @@ def extract_resumable(spark: SparkSession, pages: DataFrame, out_dir: str, chunk
     would.  Returns whether every snapshot is done.
     """
     table = SnapshotTable(spark, f"{out_dir}/reviews")
-    stored = pages.select("place_id", "fetched_at", F.col("_metadata.file_path").alias("file"),
-                          F.col("_metadata.file_size").alias("size"))
+    stored = pages.select("place_id", "fetched_at", position().alias("at"))
     # Copies of a snapshot may lie in several files; one of them is enough.
     pending = (stored.join(table.newer(stored), ["place_id", "fetched_at"], "left_semi")
-               .groupBy("place_id", "fetched_at").agg(F.min(F.struct("file", "size")).alias("at"))
-               .select("place_id", "fetched_at", "at.*"))
+               .groupBy("place_id", "fetched_at").agg(F.min("at").alias("at")).select("at.*"))
     path = f"{out_dir}/pending/{uuid.uuid4().hex}"
     pending.write.parquet(path)
     pending = spark.read.schema(pending.schema).parquet(path)
-    chunks = file_chunks([tuple(r) for r in pending.select("file", "size").distinct().collect()], chunk_bytes)
-    for n, files in enumerate(chunks):
+    for n, chunk in enumerate(chosen_rows(spark, REVIEW_PAGES, pending, chunk_bytes)):
         if stop_after is not None and n >= stop_after:
             return False
-        todo = pending.filter(F.col("file").isin(files)).select("place_id", "fetched_at")
-        merge_page_batch(table, spark.read.schema(REVIEW_PAGES).parquet(*files)
-                         .join(todo, ["place_id", "fetched_at"], "left_semi"))
+        merge_page_batch(table, chunk)
     return True
 
 

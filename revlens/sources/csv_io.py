@@ -36,13 +36,16 @@ READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tru
 
 
 def write_places_csv(places: DataFrame, path: str, folder_col: str = "batch_name") -> None:
-    """Place tables in the legacy layout, one folder per batch, missing fields as sentinels."""
+    """Place tables in the legacy layout, missing fields as sentinels, one folder per batch.
+
+    The folder has the batch's name and in it one for its id, as two batches may have the same name.
+    """
     filled = with_sentinels(places)
-    out = filled.select(F.col(folder_col), F.lit("").alias(PLACE_HEADERS[0]),
+    out = filled.select(F.col(folder_col), "batch_id", F.lit("").alias(PLACE_HEADERS[0]),
                         *[F.col(src).cast("string").alias(dst)
                           for src, dst in zip(PLACE_SOURCE_COLUMNS, PLACE_HEADERS[1:])])
-    (out.repartition(folder_col).sortWithinPartitions(folder_col, PLACE_HEADERS[1])
-     .write.options(**WRITE_OPTIONS).partitionBy(folder_col).csv(path))
+    (out.repartition(folder_col, "batch_id").sortWithinPartitions(folder_col, "batch_id", PLACE_HEADERS[1])
+     .write.options(**WRITE_OPTIONS).partitionBy(folder_col, "batch_id").csv(path))
 
 
 def write_reviews_csv(reviews: DataFrame, path: str) -> None:

@@ -37,7 +37,7 @@ def test_split_is_exact_and_independent_of_partitioning(spark, data_root):
     test_sets = []
     for partitions in (1, 7):
         corpus = C.export_corpus(spark, data_dir).repartition(partitions).checkpoint()
-        rows = C.split_rows(corpus, list(C.CORPUS_KEY) + ["text"]).collect()
+        rows = C.split_rows(corpus).collect()
         test = sorted((r["batch_id"], r["place_no"], r["review_seq"], r["text"])
                       for r in rows if r["split"] == "test")
         assert len(test) == math.ceil(0.1 * len(rows))

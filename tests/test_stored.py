@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens.plans import stored as ST
 from revlens.plans.exports import CLEANED_REVIEWS_SQL, LABEL_COUNTS_SQL
 from revlens.sources.review_store import ROW_SCHEMA, VERSION_SCHEMA, SnapshotTable
+from revlens.sources.row_positions import file_chunks
 from revlens.streaming import jobs as S
 from tests import brute
 from tests.compare import duck, rows_of_spark, rows_of_sql
@@ -87,7 +88,7 @@ def test_resume_after_stops_matches_one_run(spark, data_dir, tmp_path_factory):
 
 def test_files_are_grouped_up_to_the_chunk_size():
     files = [("b", 4), ("a", 5), ("c", 2), ("d", 20), ("e", 1)]
-    assert ST.file_chunks(files, 10) == [["a", "b"], ["c"], ["d"], ["e"]]
+    assert file_chunks(files, 10) == [["a", "b"], ["c"], ["d"], ["e"]]
 
 
 def test_stream_of_snapshots_ignores_late_older_ones(spark, data_dir, tmp_path_factory):

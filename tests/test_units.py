@@ -12,6 +12,8 @@ from revlens.operators.places import split_price_category
 from revlens.plans.corpus import split_rows
 from revlens.plans.places import batch_name
 from revlens.schemas import RAW_REVIEWS
+from revlens.sources.csv_io import write_places_csv
+from revlens.sources.row_positions import chosen_rows, position
 
 CLEAN_CASES = [  # place, seq, star, comment, expected text or None when dropped, in corpus
     (1, 1, "5", "", None, False),
@@ -86,10 +88,48 @@ def test_padding_length_uses_rounded_share(spark):
 
 def test_holdout_size_is_ceiling_of_a_tenth(spark):
     rows = spark.createDataFrame([(i, f"t{i}") for i in range(25)], "k int, text string")
-    split = split_rows(rows.checkpoint(), ["k"])
+    split = split_rows(rows.checkpoint())
     assert {r["split"]: r["count"] for r in split.groupBy("split").count().collect()} == {"test": 3, "train": 22}
 
 
+def test_holdout_is_exact_among_copies(spark):
+    # Made-up rows, most of them copies of one: no hash tells the copies apart.
+    rows = spark.createDataFrame([(0, "same")] * 70 + [(i, f"t{i}") for i in range(30)], "k int, text string").repartition(7)
+    split = split_rows(rows.checkpoint(), 0.5)
+    counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    assert counts == {"test": 50, "train": 50}
+    others = split_rows(rows.repartition(3).checkpoint(), 0.5)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, others.collect()))
+
+
+def test_token_counts_by_row_and_occurrence(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), (["b"],), (["b"],), ([],), (None,)], "tokens array<string>")
+    assert sorted(map(tuple, TK.token_counts(rows).collect())) == [("a", 1, 1), ("b", 4, 3)]
+
+
+def test_chosen_rows_are_read_from_their_places(spark, tmp_path):
+    stored = spark.range(100).select(F.col("id").alias("n"), F.concat(F.lit("page "), "id").alias("html")).repartition(4)
+    stored.write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.parquet(str(tmp_path / "pages"))
+    pages.filter("n % 7 = 0").select(F.col("n").alias("wanted"), position().alias("at")).select("wanted", "at.*").write.parquet(
+        str(tmp_path / "chosen"))
+    chunks = [chunk.collect() for chunk in chosen_rows(spark, pages.schema, spark.read.parquet(str(tmp_path / "chosen")), 1)]
+    assert len(chunks) > 1  # one per file that holds a chosen row
+    assert sorted(tuple(r) for chunk in chunks for r in chunk) == [(n, f"page {n}", n) for n in range(0, 100, 7)]
+
+
+def test_batches_of_one_name_keep_their_places_apart(spark, tmp_path):
+    # Made-up places of two batches that got the same folder name.
+    places = spark.createDataFrame([("noodles", 1, 1, "甲"), ("noodles", 2, 1, "乙")],
+                                   "batch_name string, batch_id long, place_no long, name string")
+    for column in ("rating", "review_count", "price_level", "category", "feature", "address"):
+        places = places.withColumn(column, F.lit(None).cast("string"))
+    write_places_csv(places, str(tmp_path / "places"))
+    for batch, name in ((1, "甲"), (2, "乙")):
+        text = "".join(f.read_text() for f in (tmp_path / "places").glob(f"batch_name=noodles/batch_id={batch}/*.csv"))
+        assert text.count("\n") == 2 and name in text
+
+
 def test_price_slot_or_category(spark):
     df = spark.createDataFrame([(["$$", "麵店"],), (["麵店", "$$"],), (["麵店"],), ([],)], "slots array<string>")
     price, category = split_price_category()
@@ -103,6 +143,12 @@ def test_exact_matches_only(spark):
     got = df.select(parse_star_text("star"), is_placeholder("comment"), null_sentinel("name"),
                     parse_rating("rating").cast("string")).collect()
     assert [tuple(r) for r in got] == [(None, False, "沒有標示的小店", None), (5, True, None, "5.0")]
+    counts = spark.createDataFrame([("12\n",), ("12",), ("1,234 則 Google 評論",), ("12 則評論\n",)], "c string")
+    assert [r[0] for r in counts.select(parse_review_count("c")).collect()] == [None, 12, 1234, None]
+    rows = spark.createDataFrame([(1, 1, i, star, "1 天前", "好") for i, star in enumerate(("5\n", "5", " 5", "0"), 1)], RAW_REVIEWS)
+    places = spark.createDataFrame([(1, 1)], "batch_id long, place_no long")
+    found = R.validate_raw_reviews(R.row_occurrences(rows, places)).collect()
+    assert sorted((r["review_seq"], r["reason"]) for r in found) == [(1, "bad_star"), (3, "bad_star"), (4, "bad_star")]
 
 
 def test_an_empty_last_page_is_a_page(spark):
