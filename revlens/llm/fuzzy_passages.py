@@ -5,11 +5,13 @@
    where it occurs.  The pairs lead to the first copy of a passage when its
    single phrases also stand elsewhere.
 2. For each document the matches that lead to one earlier document are chained:
-   a tree of maxima finds, for each match, the best chain that ends shortly
-   before it in both texts, less a cost for the gap.
-3. Each chain is aligned word by word with the earlier text, between its seeds
-   and outward from its ends.  The alignment is split at dissimilar gaps, and
-   each stretch is judged by itself.  Stretches that are similar enough are
+   Fenwick trees, one for each block of positions, find for each match the best
+   chain that ends shortly before it in both texts, less a cost for the gap.  A
+   match that stays alone is followed up too, unless it lies within a longer chain.
+3. Where a chain's excerpt of the later text meets the earlier text, both are
+   aligned word by word, between the seeds and outward from the chain's ends.  The
+   alignment is split at dissimilar gaps, and each stretch is judged by itself.
+   Only the places of similar stretches go back to the later document; they are
    united, and those of ``min_words`` words or more are removed.
 
 The first occurrence of a passage always stays.
@@ -18,9 +20,9 @@ The first occurrence of a passage always stays.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -50,31 +52,27 @@ class Passages:
     reach: int = 60
 
 
-class RangeMaximum:
-    """Best (score, item) of any range of places; the value at a place can be replaced or taken out."""
+class PrefixMaximum:
+    """A Fenwick tree for the best (score, item) among the first places of a block."""
 
     NOTHING = (float("-inf"), -1)
 
     def __init__(self, size: int):
-        self.size, self.best = size, [self.NOTHING] * (2 * size)
-
-    def put(self, place: int, value: tuple[float, int] = NOTHING) -> None:
-        place += self.size
-        self.best[place] = value
-        while place > 1:
-            place //= 2
-            self.best[place] = max(self.best[2 * place], self.best[2 * place + 1])
-
-    def between(self, start: int, end: int) -> tuple[float, int]:
-        found, start, end = self.NOTHING, start + self.size, end + self.size
-        while start < end:
-            if start & 1:
-                found = max(found, self.best[start])
-                start += 1
-            if end & 1:
-                end -= 1
-                found = max(found, self.best[end])
-            start, end = start // 2, end // 2
+        self.best = [self.NOTHING] * (size + 1)
+
+    def put(self, place: int, value: tuple[float, int]) -> None:
+        place += 1
+        while place < len(self.best):
+            if value > self.best[place]:
+                self.best[place] = value
+            place += place & -place
+
+    def before(self, place: int) -> tuple[float, int]:
+        found = self.NOTHING
+        while place > 0:
+            if self.best[place] > found:
+                found = self.best[place]
+            place &= place - 1
         return found
 
 
@@ -82,26 +80,27 @@ def chain_matches(matches: Collection[tuple[int, int]], settings: Passages,
                   least: int = 2) -> list[list[tuple[int, int]]]:
     """Disjoint chains, best first, of (position, earlier position) matches that ascend in both.
 
-    Chains of fewer than ``least`` matches drop out.
-    Neighbours in a chain are at most ``max_gap`` words apart in either text.
+    Chains of fewer than ``least`` matches drop out.  Positions are divided into
+    blocks of ``max_gap`` by ``max_gap`` words, and a match follows one in its own
+    block or in the three before it, so gaps stay below twice that length.
     """
     if len(matches) < least:
         return []
-    matches = sorted(matches)
-    by_earlier = sorted(range(len(matches)), key=lambda i: matches[i][1])
-    places = {i: place for place, i in enumerate(by_earlier)}
-    ascending = [matches[i][1] for i in by_earlier]
-    tree, scores, before = RangeMaximum(len(matches)), [], []
-    added = expired = 0
+    matches, size = sorted(matches), settings.max_gap
+    trees: dict[tuple[int, int], PrefixMaximum] = {}
+    scores, before, added = [], [], 0
     for at, earlier in matches:
         while matches[added][0] < at:  # only matches at smaller positions may precede
-            tree.put(places[added], (scores[added] + settings.gap_cost * sum(matches[added]), added))
+            own, other = matches[added]
+            tree = trees.setdefault((own // size, other // size), PrefixMaximum(size))
+            tree.put(other % size, (scores[added] + settings.gap_cost * (own + other), added))
             added += 1
-        while matches[expired][0] < at - settings.max_gap:
-            tree.put(places[expired])
-            expired += 1
-        score, previous = tree.between(bisect_left(ascending, earlier - settings.max_gap), bisect_left(ascending, earlier))
-        score += settings.seed_words - settings.gap_cost * (at + earlier)
+        row, column, best = at // size, earlier // size, PrefixMaximum.NOTHING
+        for block, end in (((row, column), earlier % size), ((row - 1, column), earlier % size),
+                           ((row, column - 1), size), ((row - 1, column - 1), size)):
+            if block in trees:
+                best = max(best, trees[block].before(end))
+        score, previous = best[0] + settings.seed_words - settings.gap_cost * (at + earlier), best[1]
         if previous < 0 or score <= settings.seed_words:
             score, previous = settings.seed_words, -1
         scores.append(score)
@@ -118,6 +117,18 @@ def chain_matches(matches: Collection[tuple[int, int]], settings: Passages,
     return chains
 
 
+def within_chains(places: np.ndarray, chains: list[list[tuple[int, int]]], near: int) -> np.ndarray:
+    """Which places lie between two neighbours of a chain that are at most ``near`` words apart."""
+    gaps = [(a, b) for chain in chains for (a, _), (b, _) in zip(chain, chain[1:]) if b - a <= near]
+    if not gaps:
+        return np.zeros(len(places), bool)
+    starts, ends = np.array(gaps).T
+    depth = np.zeros(max(int(ends.max()), int(places.max())) + 2, np.int64)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, ends + 1, -1)
+    return np.cumsum(depth)[places] > 0
+
+
 def pair_keys(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """A key for each seed with the next one and their distance: two common phrases seldom stand like this by chance."""
     keys = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] + np.diff(positions).astype(np.uint64)
@@ -126,7 +137,7 @@ def pair_keys(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(32)
 
 
-def extend(a: list[bytes], b: list[bytes]) -> list[bool]:
+def extend(a: list[int], b: list[int]) -> list[bool]:
     """Which words of ``a`` equal those of ``b``, from their common start on; ends where too many differ.
 
     Words may be replaced, and single words added or left out.
@@ -167,7 +178,7 @@ def dense(equal: np.ndarray, size: int, share: float) -> list[tuple[int, int]]:
     return runs
 
 
-def align(words: list[bytes], earlier: list[bytes], chain: list[tuple[int, int]],
+def align(words: list[int], earlier: list[int], chain: list[tuple[int, int]],
           settings: Passages) -> list[tuple[int, int]]:
     """(start, end) of each stretch of words that a chain aligns with similar words of the earlier text."""
     k, (at, to), (last_at, last_to) = settings.seed_words, chain[0], chain[-1]
@@ -196,14 +207,10 @@ def align(words: list[bytes], earlier: list[bytes], chain: list[tuple[int, int]]
             for a, b in dense(flags[start:end], settings.min_words, settings.min_similarity) if b - a >= settings.min_stretch]
 
 
-def cut_passages(text: bytes, found: list[dict], settings: Passages) -> tuple[bytes, int]:
-    """The text without its repeated passages, and the number of words removed."""
-    words, spans = text.split(), []
-    for match in found:
-        earlier, shift = match["earlier"].split(b" "), match["shift"]
-        spans += align(words, earlier, list(zip(match["at"], [to - shift for to in match["to"]])), settings)
+def cut_passages(text: bytes, spans: list[dict], settings: Passages) -> tuple[bytes, int]:
+    """The text without its repeated passages, given as overlapping (start, end) stretches, and the number of words removed."""
     runs: list[list[int]] = []
-    for start, end in sorted(spans):
+    for start, end in sorted((span["start"], span["end"]) for span in spans):
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
@@ -219,6 +226,12 @@ def cut_passages(text: bytes, found: list[dict], settings: Passages) -> tuple[by
     return b"".join([*kept, text[at:]]), sum(end - start for start, end in runs)
 
 
+def word_codes(text: bytes) -> np.ndarray:
+    """A 16-bit checksum of each word: enough to judge similarity, where one false match in 65,536 does no harm."""
+    words = text.split()
+    return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              settings: Passages = Passages()) -> DataFrame:
     """The rows of ``docs`` with repeated passages cut out of the text, and a column ``words_removed``.
@@ -281,39 +294,81 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     by_doc = matches.groupBy("doc").agg(F.collect_list(F.struct("earlier_doc", "at", "to")).alias("matches"))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            flat, of = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+            coded = flat.field(0).dictionary_encode()
+            codes, at, to = coded.indices.to_numpy(), flat.field(1).to_numpy(), flat.field(2).to_numpy()
+            order = np.lexsort((to, at, codes, of))
+            of, codes, at, to = of[order], codes[order], at[order], to[order]
+            new = np.r_[True, (of[1:] != of[:-1]) | (codes[1:] != codes[:-1])][:len(of)]
+            fresh = new | np.r_[True, (at[1:] != at[:-1]) | (to[1:] != to[:-1])][:len(of)]
+            of, codes, at, to, new = of[fresh], codes[fresh], at[fresh], to[fresh], new[fresh]
+            starts = np.flatnonzero(new)
+            sizes = np.diff(np.r_[starts, len(of)])
+            found: dict[int, list] = {}  # by document: (earlier document, chain)
+            alone = {}
+            for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+                pairs = list(zip(at[start:start + size].tolist(), to[start:start + size].tolist()))
+                found.setdefault(int(of[start]), []).extend(
+                    (int(codes[start]), chain) for chain in chain_matches(pairs, settings, least=1))
+            for i in starts[sizes == 1].tolist():
+                alone.setdefault(int(of[i]), []).append((int(codes[i]), [(int(at[i]), int(to[i]))]))
             rows = []
-            for doc, matches in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_earlier: dict = {}
-                for match in matches:
-                    by_earlier.setdefault(match["earlier_doc"], set()).add((match["at"], match["to"]))
-                for earlier, pairs in by_earlier.items():
-                    rows += [(doc, earlier, *map(list, zip(*chain))) for chain in chain_matches(pairs, settings, least=1)]
+            for doc in found.keys() | alone.keys():
+                chains = found.get(doc, [])
+                single = [c for c in chains if len(c[1]) == 1] + alone.get(doc, [])
+                longer = [c for c in chains if len(c[1]) > 1]
+                if single and longer:
+                    inside = within_chains(np.array([chain[0][0] for _, chain in single]), [chain for _, chain in longer],
+                                           settings.min_stretch)
+                    single = [c for c, covered in zip(single, inside.tolist()) if not covered]
+                rows += [(doc, earlier, chain) for earlier, chain in longer + single]
             if rows:
-                doc, earlier, at, to = zip(*rows)
+                doc, earlier, chain = zip(*rows)
                 ints = pa.list_(pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(doc, batch.column(0).type), pa.array(earlier, batch.column(0).type), pa.array(at, ints),
-                    pa.array(to, ints)], ["doc", "earlier_doc", "at", "to"])
+                    batch.column(0).take(pa.array(doc)), coded.dictionary.take(pa.array(earlier)),
+                    pa.array([[at for at, _ in c] for c in chain], ints), pa.array([[to for _, to in c] for c in chain], ints)],
+                    ["doc", "earlier_doc", "at", "to"])
 
     chains = materialise(by_doc.mapInArrow(
         chained, f"doc {kind}, earlier_doc {kind}, at array<int>, to array<int>"), "chains")
 
-    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, words = None, []
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
+                [word_codes(text).tobytes() for text in text_bytes(batch.column(1))], pa.binary())], ["doc", "codes"])
+
+    words = texts.mapInArrow(coded, f"doc {kind}, codes binary").dropDuplicates(["doc"])
+
+    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            shifts = [max(at[0] - settings.reach, 0) for at in batch.column(2).to_pylist()]
+            ends = [at[-1] + k + settings.reach for at in batch.column(2).to_pylist()]
+            own = [codes[2 * start:2 * end] for codes, start, end in zip(batch.column(4).to_pylist(), shifts, ends)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(shifts, pa.int32()), pa.array(own, pa.binary())],
+                                             ["doc", "earlier_doc", "at", "to", "shift", "own"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            earlier, shifts = [], []
-            for text, to in zip(text_bytes(batch.column(3)), batch.column(2).to_pylist()):
-                if text != last:
-                    last, words = text, text.split()
-                shifts.append(max(to[0] - settings.reach, 0))
-                earlier.append(b" ".join(words[shifts[-1]:to[-1] + k + settings.reach]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(shifts, pa.int32()), pa.array(
-                earlier, pa.binary())], ["doc", "at", "to", "shift", "earlier"])
-
-    passages = chains.join(texts.dropDuplicates(["doc"]).withColumnRenamed("doc", "earlier_doc"), "earlier_doc").select(
-        "doc", "at", "to", "text").mapInArrow(fetched, f"doc {kind}, at array<int>, to array<int>, shift int, earlier binary")
-    found = passages.groupBy("doc").agg(F.collect_list(F.struct("at", "to", "shift", "earlier")).alias("found"))
+            of, spans = [], []
+            for i, (at, to, shift, own, earlier) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(1, 6)))):
+                begin = max(to[0] - settings.reach, 0)
+                other = np.frombuffer(earlier, np.uint16)[begin:to[-1] + k + settings.reach].tolist()
+                chain = [(a - shift, b - begin) for a, b in zip(at, to)]
+                for start, end in align(np.frombuffer(own, np.uint16).tolist(), other, chain, settings):
+                    of.append(i)
+                    spans.append((start + shift, end + shift))
+            starts, ends = zip(*spans) if spans else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of, pa.int32())), pa.array(starts, pa.int32()),
+                                              pa.array(ends, pa.int32())], ["doc", "start", "end"])
+
+    own = chains.join(words, "doc").select("doc", "earlier_doc", "at", "to", "codes").mapInArrow(
+        excerpts, f"doc {kind}, earlier_doc {kind}, at array<int>, to array<int>, shift int, own binary")
+    spans = own.join(words.withColumnRenamed("doc", "earlier_doc"), "earlier_doc").select(
+        "doc", "at", "to", "shift", "own", "codes").mapInArrow(compared, f"doc {kind}, start int, end int")
+    found = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     position, names = docs.columns.index(text_col), [*docs.columns, "words_removed"]
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
