@@ -50,6 +50,8 @@ class Passages:
     gap_cost: float = 0.1
     max_gap: int = 60
     reach: int = 60
+    near: int = 10
+    least_near: int = 4
 
 
 class PrefixMaximum:
@@ -232,6 +234,28 @@ def word_codes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
 
 
+def windows(codes: pa.Array, centres: np.ndarray, before: int, after: int, missing: int) -> np.ndarray:
+    """The word codes around a place of each text, ``missing`` beyond its ends, as one row per text."""
+    codes = codes.cast(pa.binary())
+    offsets = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:codes.offset + len(codes) + 1].astype(np.int64) // 2
+    data = np.frombuffer(codes.buffers()[2] or b"", np.uint16, offsets[-1])
+    places = (offsets[:-1] + centres)[:, None] + np.arange(-before, after)
+    inside = (places >= offsets[:-1, None]) & (places < offsets[1:, None])
+    return np.where(inside, data[np.where(inside, places, 0)] if len(data) else missing, missing)
+
+
+def continues(own: pa.Array, at: np.ndarray, earlier: pa.Array, to: np.ndarray, settings: Passages) -> np.ndarray:
+    """Which matches have ``least_near`` equal words among the ``near`` on either side, a shift of one word allowed.
+
+    In a similar passage most of these words are equal, around a common phrase hardly any.
+    """
+    k, near = settings.seed_words, settings.near
+    ours = windows(own, at, near, k + near, -1)
+    theirs = windows(earlier, to, near + 1, k + near + 1, -2)
+    equal = sum((ours == theirs[:, shift:shift + ours.shape[1]]).astype(np.int8) for shift in range(3)) > 0
+    return equal.sum(1) - k >= settings.least_near
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              settings: Passages = Passages()) -> DataFrame:
     """The rows of ``docs`` with repeated passages cut out of the text, and a column ``words_removed``.
@@ -351,7 +375,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                              ["doc", "earlier_doc", "at", "to", "shift", "own"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 5_000):
+            ats, tos = batch.column(1), batch.column(2)
+            first_at, first_to = (pc.list_element(column, 0).to_numpy() for column in (ats, tos))
+            likely = continues(batch.column(4), first_at - batch.column(3).to_numpy(), batch.column(5), first_to, settings)
+            batch = batch.filter(pa.array(likely | (pc.list_value_length(ats).to_numpy() > 1)))
             of, spans = [], []
             for i, (at, to, shift, own, earlier) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(1, 6)))):
                 begin = max(to[0] - settings.reach, 0)
