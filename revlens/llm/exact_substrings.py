@@ -137,29 +137,36 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     shared = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seed")
     wanted = seeds.join(shared, "seed").groupBy("doc").agg(F.collect_list(F.struct("seed", "start", "end")).alias("cuts"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, (text, cuts) in enumerate(zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())):
-                data = [text[c["start"]:c["end"]] for c in cuts]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([c["seed"] for c in cuts], pa.int64()), batch.column(0).take(pa.array([i] * len(cuts))),
-                    pa.array([c["start"] for c in cuts], pa.int32()), pa.array(data, pa.binary()),
-                    pa.array([hashlib.blake2b(x, digest_size=16).digest() for x in data], pa.binary())],
-                    ["seed", "doc", "start", "data", "key"])
-
-    segments = materialise(texts.join(wanted, "doc").select("doc", "text", "cuts").mapInArrow(
-        cut, f"seed long, doc {kind}, start int, data binary, key binary"), "segments")
-    firsts = segments.groupBy("seed", "key").agg(F.min(F.struct("doc", "start", "data")).alias("first"),
-                                                 F.count(F.lit(1)).alias("n"))
-    firsts = materialise(firsts.select("seed", "key", "first.*", "n"), "first-segments")
-    copies = segments.select("key", F.col("doc").alias("own_doc"), F.col("start").alias("own_start"),
-                             F.octet_length("data").alias("size")).join(
+    def cut(texts_with_cuts: DataFrame, with_data: bool) -> DataFrame:
+        """(seed, doc, start, size, key or data) of the segments in ``cuts`` of each (doc, text, cuts)."""
+        def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i, (text, cuts) in enumerate(zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())):
+                    data = [text[c["start"]:c["end"]] for c in cuts]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([c["seed"] for c in cuts], pa.int64()), batch.column(0).take(pa.array([i] * len(cuts))),
+                        pa.array([c["start"] for c in cuts], pa.int32()), pa.array(map(len, data), pa.int32()),
+                        pa.array(data if with_data else [hashlib.blake2b(x, digest_size=16).digest() for x in data], pa.binary())],
+                        ["seed", "doc", "start", "size", name])
+
+        name = "data" if with_data else "key"
+        return texts_with_cuts.select("doc", "text", "cuts").mapInArrow(
+            segments, f"seed long, doc {kind}, start int, size int, {name} binary")
+
+    # Segments overlap, so together they are longer than the texts: only their digests are kept at first.
+    segments = materialise(cut(texts.join(wanted, "doc"), with_data=False), "segments")
+    firsts = materialise(segments.groupBy("seed", "key").agg(
+        F.min(F.struct("doc", "start", "size")).alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "seed", "key", "first.*", "n"), "first-segments")
+    copies = segments.select("key", F.col("doc").alias("own_doc"), F.col("start").alias("own_start"), "size").join(
         firsts.filter("n > 1").select("key", "doc", "start"), "key").filter(
         "own_doc <> doc or own_start <> start").select(
         F.col("own_doc").alias("doc"), F.col("own_start").alias("start"), (F.col("own_start") + F.col("size")).alias("end"))
 
     sizes = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n_segments")).filter("n_segments > 1")
-    compared = firsts.select("seed", "doc", "start", "data").join(sizes, "seed")
+    unlike = firsts.join(sizes, "seed").groupBy("doc").agg(F.collect_list(F.struct(
+        "seed", "start", (F.col("start") + F.col("size")).alias("end"))).alias("cuts"))
+    compared = cut(texts.join(unlike, "doc"), with_data=True).select("seed", "doc", "start", "data").join(sizes, "seed")
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
