@@ -58,10 +58,13 @@ def ngram_buckets(text: bytes) -> np.ndarray:
 def fit_weights(examples: list[tuple[np.ndarray, int]], settings: Training = Training()) -> np.ndarray:
     """The weight table from (buckets, label) examples, read in the given order ``epochs`` times."""
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    features = []
-    for buckets, label in examples:
+    # Two flat arrays hold all features: the memory of many small ones would stay with the process.
+    ends, size = [0], sum(len(buckets) for buckets, _ in examples)
+    places, repeats = np.empty(size, np.int32), np.empty(size, np.int32)
+    for buckets, _ in examples:
         own, counts = np.unique(buckets, return_counts=True)
-        features.append((np.r_[0, own], np.r_[1.0, counts * (settings.scale / max(len(buckets), 1))], label))
+        ends.append(ends[-1] + len(own))
+        places[ends[-2]:ends[-1]], repeats[ends[-2]:ends[-1]] = own, counts
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * settings.l1 - z
@@ -69,7 +72,9 @@ def fit_weights(examples: list[tuple[np.ndarray, int]], settings: Training = Tra
                                                            + settings.l2), 0.0)
 
     for _ in range(settings.epochs):
-        for own, values, label in features:
+        for (buckets, label), start, end in zip(examples, ends, ends[1:]):
+            own = np.r_[0, places[start:end]]
+            values = np.r_[1.0, repeats[start:end] * (settings.scale / max(len(buckets), 1))]
             w = weights(z[own], n[own])
             gradient = (1 / (1 + np.exp(-np.clip(w @ values, -35, 35))) - label) * values
             grown = n[own] + gradient ** 2
@@ -108,8 +113,11 @@ def train_quality_weights(docs: DataFrame, labels: DataFrame, id_col: str = "doc
                                              ["order", "buckets", "label"])
 
     rows = sample.mapInArrow(hashed, "order long, buckets binary, label int").toArrow().sort_by("order")
-    return fit_weights([(np.frombuffer(buckets, np.int32), label) for buckets, label in
-                        zip(rows["buckets"].to_pylist(), rows["label"].to_pylist())], settings)
+    weights = fit_weights([(np.frombuffer(buckets.as_buffer(), np.int32), label) for buckets, label in
+                           zip(rows["buckets"], rows["label"].to_pylist())], settings)
+    del rows
+    pa.default_memory_pool().release_unused()
+    return weights
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
