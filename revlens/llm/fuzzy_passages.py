@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -52,6 +53,7 @@ class Passages:
     reach: int = 60
     near: int = 10
     least_near: int = 4
+    rows_per_text: int = 20_000
 
 
 class PrefixMaximum:
@@ -209,6 +211,13 @@ def align(words: list[int], earlier: list[int], chain: list[tuple[int, int]],
             for a, b in dense(flags[start:end], settings.min_words, settings.min_similarity) if b - a >= settings.min_stretch]
 
 
+@lru_cache(maxsize=20_000)
+def align_codes(own: bytes, earlier: bytes, at: tuple[int, ...], to: tuple[int, ...], settings: Passages) -> list[tuple[int, int]]:
+    """:func:`align` on binary word codes; stuttering texts ask for the same alignment again and again."""
+    words, other = (np.frombuffer(codes, np.uint16).tolist() for codes in (own, earlier))
+    return align(words, other, list(zip(at, to)), settings)
+
+
 def cut_passages(text: bytes, spans: list[dict], settings: Passages) -> tuple[bytes, int]:
     """The text without its repeated passages, given as overlapping (start, end) stretches, and the number of words removed."""
     runs: list[list[int]] = []
@@ -234,26 +243,46 @@ def word_codes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint16)
 
 
-def windows(codes: pa.Array, centres: np.ndarray, before: int, after: int, missing: int) -> np.ndarray:
-    """The word codes around a place of each text, ``missing`` beyond its ends, as one row per text."""
-    codes = codes.cast(pa.binary())
-    offsets = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:codes.offset + len(codes) + 1].astype(np.int64) // 2
-    data = np.frombuffer(codes.buffers()[2] or b"", np.uint16, offsets[-1])
-    places = (offsets[:-1] + centres)[:, None] + np.arange(-before, after)
-    inside = (places >= offsets[:-1, None]) & (places < offsets[1:, None])
-    return np.where(inside, data[np.where(inside, places, 0)] if len(data) else missing, missing)
+def windows(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, centres: np.ndarray, before: int, after: int,
+            missing: int) -> np.ndarray:
+    """The word codes around a place of each text, ``missing`` beyond its ends, as one row per text.
 
+    ``starts`` and ``ends`` are the texts' bounds in ``codes``.
+    """
+    places = (starts + centres)[:, None] + np.arange(-before, after)
+    inside = (places >= starts[:, None]) & (places < ends[:, None])
+    return np.where(inside, codes[np.where(inside, places, 0)] if len(codes) else missing, missing)
 
-def continues(own: pa.Array, at: np.ndarray, earlier: pa.Array, to: np.ndarray, settings: Passages) -> np.ndarray:
+
+def continues(ours: np.ndarray, theirs: np.ndarray, settings: Passages) -> np.ndarray:
     """Which matches have ``least_near`` equal words among the ``near`` on either side, a shift of one word allowed.
 
     In a similar passage most of these words are equal, around a common phrase hardly any.
     """
-    k, near = settings.seed_words, settings.near
-    ours = windows(own, at, near, k + near, -1)
-    theirs = windows(earlier, to, near + 1, k + near + 1, -2)
     equal = sum((ours == theirs[:, shift:shift + ours.shape[1]]).astype(np.int8) for shift in range(3)) > 0
-    return equal.sum(1) - k >= settings.least_near
+    return equal.sum(1) - settings.seed_words >= settings.least_near
+
+
+def binary_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, starts, ends): the 16-bit codes of a binary column and each row's bounds in them."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 2
+    return np.frombuffer(column.buffers()[2] or b"", np.uint16, offsets[-1]), offsets[:-1], offsets[1:]
+
+
+def after_their_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows that follow the row of their text, whose last column holds its codes: (rows, codes, starts, ends)."""
+    last = None
+    for batch in batches:
+        if last is not None:
+            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        is_text = batch.column(batch.num_columns - 1).is_valid().to_numpy(zero_copy_only=False)
+        places = np.flatnonzero(is_text)
+        codes, starts, ends = binary_bounds(batch.column(batch.num_columns - 1))
+        of = places[np.cumsum(is_text) - 1]
+        rows = np.flatnonzero(~is_text)
+        if len(rows):
+            yield batch.filter(pa.array(~is_text)), codes, starts[of[rows]], ends[of[rows]]
+        last = batch.take(pa.array(places[-1:]))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -367,35 +396,50 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     words = texts.mapInArrow(coded, f"doc {kind}, codes binary").dropDuplicates(["doc"])
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            shifts = [max(at[0] - settings.reach, 0) for at in batch.column(2).to_pylist()]
-            ends = [at[-1] + k + settings.reach for at in batch.column(2).to_pylist()]
-            own = [codes[2 * start:2 * end] for codes, start, end in zip(batch.column(4).to_pylist(), shifts, ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(shifts, pa.int32()), pa.array(own, pa.binary())],
+        for rows, codes, starts, ends in after_their_text(batches):
+            ats = rows.column(2).to_pylist()
+            shifts = [max(at[0] - settings.reach, 0) for at in ats]
+            own = [codes[start + shift:min(start + at[-1] + k + settings.reach, end)].tobytes()
+                   for start, end, shift, at in zip(starts.tolist(), ends.tolist(), shifts, ats)]
+            yield pa.RecordBatch.from_arrays([*rows.columns[:4], pa.array(shifts, pa.int32()), pa.array(own, pa.binary())],
                                              ["doc", "earlier_doc", "at", "to", "shift", "own"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 5_000):
-            ats, tos = batch.column(1), batch.column(2)
-            first_at, first_to = (pc.list_element(column, 0).to_numpy() for column in (ats, tos))
-            likely = continues(batch.column(4), first_at - batch.column(3).to_numpy(), batch.column(5), first_to, settings)
-            batch = batch.filter(pa.array(likely | (pc.list_value_length(ats).to_numpy() > 1)))
-            of, spans = [], []
-            for i, (at, to, shift, own, earlier) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(1, 6)))):
+        for rows, codes, starts, ends in after_their_text(batches):
+            ats, tos, shift = rows.column(2), rows.column(3), rows.column(4).to_numpy()
+            at, to = (pc.list_element(column, 0).to_numpy() for column in (ats, tos))
+            likely = continues(windows(*binary_bounds(rows.column(5)), at - shift, settings.near, k + settings.near, -1),
+                               windows(codes, starts, ends, to, settings.near + 1, k + settings.near + 1, -2), settings)
+            likely = np.flatnonzero(likely | (pc.list_value_length(ats).to_numpy() > 1))
+            of, spans, chosen = [], [], rows.take(pa.array(likely))
+            for i, start, end, at, to, shift, own in zip(likely.tolist(), starts[likely].tolist(), ends[likely].tolist(), *(
+                    chosen.column(c).to_pylist() for c in range(2, 6))):
                 begin = max(to[0] - settings.reach, 0)
-                other = np.frombuffer(earlier, np.uint16)[begin:to[-1] + k + settings.reach].tolist()
-                chain = [(a - shift, b - begin) for a, b in zip(at, to)]
-                for start, end in align(np.frombuffer(own, np.uint16).tolist(), other, chain, settings):
+                other = codes[start + begin:min(start + to[-1] + k + settings.reach, end)].tobytes()
+                for first, last in align_codes(own, other, tuple(a - shift for a in at), tuple(b - begin for b in to), settings):
                     of.append(i)
-                    spans.append((start + shift, end + shift))
-            starts, ends = zip(*spans) if spans else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of, pa.int32())), pa.array(starts, pa.int32()),
-                                              pa.array(ends, pa.int32())], ["doc", "start", "end"])
-
-    own = chains.join(words, "doc").select("doc", "earlier_doc", "at", "to", "codes").mapInArrow(
-        excerpts, f"doc {kind}, earlier_doc {kind}, at array<int>, to array<int>, shift int, own binary")
-    spans = own.join(words.withColumnRenamed("doc", "earlier_doc"), "earlier_doc").select(
-        "doc", "at", "to", "shift", "own", "codes").mapInArrow(compared, f"doc {kind}, start int, end int")
+                    spans.append((first + shift, last + shift))
+            firsts, lasts = zip(*spans) if spans else ((), ())
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(of, pa.int32())), pa.array(firsts, pa.int32()),
+                                              pa.array(lasts, pa.int32())], ["doc", "start", "end"])
+
+    def beside_text(rows: DataFrame, key: str) -> DataFrame:
+        """The rows in groups by ``key``, each after one row with the codes of the key's text.
+
+        A text goes out once for every ``rows_per_text`` rows that need it, so no task gets all rows of a hot one.
+        """
+        shares = rows.groupBy(F.col(key).alias("text_doc")).agg(
+            F.ceil(F.count(F.lit(1)) / settings.rows_per_text).cast("int").alias("shares"))
+        own = rows.join(shares, F.col(key) == F.col("text_doc")).withColumn("share", F.pmod(F.xxhash64("doc", "at"), "shares"))
+        copies = words.join(shares, F.col("doc") == F.col("text_doc")).select(
+            "text_doc", F.explode(F.sequence(F.lit(0), F.col("shares") - 1).cast("array<long>")).alias("share"), "codes")
+        both = own.drop("shares").unionByName(copies, allowMissingColumns=True)
+        return both.repartition("text_doc", "share").sortWithinPartitions("text_doc", "share", F.col("codes").isNull()).select(
+            *rows.columns, "codes")
+
+    own = materialise(beside_text(chains, "doc").mapInArrow(
+        excerpts, f"doc {kind}, earlier_doc {kind}, at array<int>, to array<int>, shift int, own binary"), "excerpts")
+    spans = beside_text(own, "earlier_doc").mapInArrow(compared, f"doc {kind}, start int, end int")
     found = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     position, names = docs.columns.index(text_col), [*docs.columns, "words_removed"]
 
