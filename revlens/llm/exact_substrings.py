@@ -206,16 +206,20 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Texts are taken as UTF-8 bytes, ``kept`` is binary, as a cut may fall inside a
     character.  Documents are ordered by id; NULL texts count as empty; texts
     shorter than ``min_bytes`` stay whole.  Rows without an id stay whole and
-    are not compared.  Of rows that share an id, equal texts count as one text.
+    are not compared, and so do rows that share an id but not a text, as nothing
+    orders them.  Rows that share an id and a text are all treated alike.
     """
     selected = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = selected.schema["doc"].dataType.simpleString()
+    hashes = materialise(selected.filter("doc IS NOT NULL").select(
+        "doc", F.xxhash64("text").alias("x"), F.md5("text").alias("y"), F.octet_length("text").alias("size")), "text-hashes")
+    unclear = materialise(hashes.groupBy("doc").agg(F.min("x").alias("low"), F.max("x").alias("high")).filter(
+        "low <> high").select("doc"), "unclear-ids")
+    hashes = hashes.filter(F.col("size") >= min_bytes).join(unclear, "doc", "left_anti")
+    repeats = hashes.groupBy("x", "y").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    copies = materialise(hashes.join(repeats, ["x", "y"]).filter("doc <> first").select("doc").distinct(), "text-copies")
     long_enough = F.col("doc").isNotNull() & (F.octet_length("text") >= min_bytes)
-    repeats = selected.filter(long_enough).select("doc", F.xxhash64("text").alias("x"), F.md5("text").alias("y")).groupBy(
-        "x", "y").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    copies = materialise(selected.filter(long_enough).select("doc", F.xxhash64("text").alias("x"), F.md5("text").alias("y")).join(
-        repeats, ["x", "y"]).filter("doc <> first").select("doc").distinct(), "text-copies")
-    distinct = selected.filter(long_enough).join(copies, "doc", "left_anti")
+    distinct = selected.filter(long_enough).join(copies.union(unclear), "doc", "left_anti")
     spans = repeated_spans(distinct, min_bytes).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.unionByName(copies.select("doc", F.array(F.struct(
         F.lit(0).alias("start"), F.lit(2 ** 31 - 1).alias("end"))).alias("spans")))

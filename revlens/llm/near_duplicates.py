@@ -146,7 +146,7 @@ def bucket_pairs(ids: np.ndarray, signature: np.ndarray, group: np.ndarray, side
 
 
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str, settings: Matching) -> DataFrame:
-    """(id, n_shingles, set_key, signature) of every document; the last two are NULL where there is no shingle."""
+    """(doc, text_hash, n_shingles, set_key, signature) of every document; the last two are NULL where there is no shingle."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column(1))
@@ -155,14 +155,15 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, settings: Matc
                 full = [s for s in sets if len(s)]
                 rows = iter(signatures(full, settings.hashes) if full else [])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, end - start), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column(0).slice(start, end - start), batch.column(2).slice(start, end - start),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary())],
-                    ["doc", "n_shingles", "set_key", "signature"])
+                    ["doc", "text_hash", "n_shingles", "set_key", "signature"])
 
-    selected = docs.select(F.col(id_col).alias("doc"), text_col)
-    return selected.mapInArrow(sketched, (f"doc {selected.schema[0].dataType.simpleString()}, n_shingles long, "
-                                          "set_key binary, signature binary"))
+    selected = docs.select(F.col(id_col).alias("doc"), text_col, F.xxhash64(text_col).alias("text_hash"))
+    return selected.mapInArrow(sketched, (f"doc {selected.schema[0].dataType.simpleString()}, text_hash long, "
+                                          "n_shingles long, set_key binary, signature binary"))
 
 
 def candidate_pairs(members: DataFrame, settings: Matching, best_only: bool) -> DataFrame:
@@ -231,6 +232,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     are all kept or all not.  Rows without an id are left as they are: kept,
     with a NULL component.
     """
+    return _judged_texts(docs, id_col, text_col, settings).drop("text_hash")
+
+
+def _judged_texts(docs: DataFrame, id_col: str, text_col: str, settings: Matching) -> DataFrame:
+    """The columns of :func:`near_duplicate_components` and ``text_hash``, which tells texts of one id apart."""
     sketches = materialise(sketch_documents(docs, id_col, text_col, settings), "sketches")
     classes = materialise(sketches.filter(F.col("doc").isNotNull() & F.col("set_key").isNotNull()).groupBy("set_key").agg(
         F.min("doc").alias("doc"), F.min("signature").alias("signature")), "shingle-sets")
@@ -276,15 +282,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = sketches.join(of_class, "set_key", "left").withColumn(
         "component", F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")))
     return found.select(F.col("doc").alias(id_col), "n_shingles", F.col("component").alias("component_id"),
-                        F.coalesce(F.col("doc") == F.col("component"), F.lit(True)).alias("kept"))
+                        F.coalesce(F.col("doc") == F.col("component"), F.lit(True)).alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          settings: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, without those that :func:`near_duplicate_components` does not keep."""
-    found = near_duplicate_components(docs, id_col, text_col, settings)
-    dropped = found.filter(~F.col("kept")).select(F.col(id_col).alias("dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
+    """The rows of ``docs``, all columns unchanged, without those that :func:`near_duplicate_components` does not keep.
+
+    Of rows that share an id but not a text, each is judged by its own text.
+    """
+    found = _judged_texts(docs, id_col, text_col, settings)
+    dropped = found.filter(~F.col("kept")).select(F.col(id_col).alias("dropped"), "text_hash").distinct()
+    same = (docs[id_col] == dropped["dropped"]) & (F.xxhash64(docs[text_col]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Best-fit packing of documents into fixed-length training sequences, kept apart by source and copies.
 
-Documents are dealt into packing groups of about ``group_size`` by a hash, so
+Pieces of documents are dealt into groups of about ``group_size`` by a hash, so
 every source and every group of copies spreads over all groups, and each group
 is packed by itself.  Longest pieces come first.  Open bins are ordered by the
 room they have left; the search starts at the smallest room that fits and goes
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.common import read_corpus_table
+from revlens.llm.common import materialise, read_corpus_table
 
 CAPACITY = 2048
 GROUP_SIZE = 1000
@@ -79,15 +79,16 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source conflicts with none.  Repeated rows are copies and are all placed.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sized = docs.select(
+    sized = materialise(docs.select(
         F.col(id_col).alias("doc"), F.col(source_col).cast("string").alias("source"),
         F.regexp_count(text, F.lit(r"[^ \t-\r]+")).alias("words"),
-        F.xxhash64(F.regexp_replace(F.lower(F.trim(text)), r"[ \t-\r]+", " ")).alias("copy_group"))
+        F.xxhash64(F.regexp_replace(F.lower(F.trim(text)), r"[ \t-\r]+", " ")).alias("copy_group")), "document-sizes")
     pieces = sized.select(
         "doc", "source", "copy_group", "words", F.explode(F.sequence(
             F.lit(0), F.greatest(F.col("words") - 1, F.lit(0)), F.lit(capacity))).alias("start")).select(
         "doc", "source", "copy_group", "start", F.least(F.col("words") - F.col("start"), F.lit(capacity)).alias("n_words"))
-    n_groups = -(-max(docs.count(), 1) // group_size)
+    n_pieces = sized.agg(F.sum(F.ceil(F.col("words") / capacity))).first()[0] or 1
+    n_groups = -(-n_pieces // group_size)
     grouped = pieces.filter("n_words > 0").withColumn("packing_group", F.pmod(
         F.xxhash64("doc", "start", "copy_group", "source"), F.lit(n_groups)))
     schema = (f"doc {sized.schema['doc'].dataType.simpleString()}, source string, copy_group long, start int, "

@@ -37,6 +37,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def site_name(host: Column) -> Column:
+    """The host without user, port and final dot, by which pages share a reputation."""
+    return F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?\z", "")
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """(rule, verdict) of the longest rule that fits, else NULL."""
     rule = verdict = F.lit(None).cast("string")
@@ -52,14 +57,17 @@ def host_reputation(outcomes: DataFrame, two_label_suffixes: Sequence[str] = TWO
     """(host, n_labelled, good_share, upper_bound) from (host, good), good being 1, 0 or NULL where unknown.
 
     One row per host, labelled or not.  Without any label every share is 0.5.
+    A numeric address is a domain of its own; all of them share one suffix.
     """
+    address = F.col("host").rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])\z")
     labels = F.split("host", r"\.")
     last_two = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2))
     n_suffix = F.when(last_two.isin(*two_label_suffixes), 2).otherwise(1)
     tail = lambda n: F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n))
     hosts = materialise(outcomes.groupBy("host").agg(
         F.count("good").alias("n_host"), F.coalesce(F.sum("good"), F.lit(0)).alias("good_host"))
-        .withColumn("suffix", tail(n_suffix)).withColumn("domain", tail(n_suffix + 1)), "host-outcomes")
+        .withColumn("suffix", F.when(address, "address").otherwise(tail(n_suffix)))
+        .withColumn("domain", F.when(address, F.col("host")).otherwise(tail(n_suffix + 1))), "host-outcomes")
     counts = {"host": hosts}
     for level, below in (("domain", "host"), ("suffix", "domain")):
         keys = ["domain", "suffix"] if level == "domain" else ["suffix"]
@@ -104,13 +112,14 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, id_col: str = "page_id", u
     Repeated rows give repeated results.
     """
     host, path = split_url(F.col(url_col))
-    split = pages.select(F.col(id_col).alias("page"), host.alias("host"), path.alias("path"))
+    split = pages.select(F.col(id_col).alias("page"), host.alias("host"), path.alias("path"), site_name(host).alias("site"))
     known = outcomes.select(F.col(id_col).alias("page"), "good").filter(F.col("good").isin(0, 1)).groupBy("page").agg(
         F.max("good").alias("good"))
-    reputation = host_reputation(split.join(known, "page", "left").select("host", "good"))
+    reputation = host_reputation(split.join(known, "page", "left").select(F.col("site").alias("host"), "good")) \
+        .withColumnRenamed("host", "site")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("upper_bound") < min_good_share, "block").otherwise("allow")
-    return split.join(reputation, "host", "left").select(
+    return split.join(reputation, "site", "left").select(
         F.col("page").alias(id_col), "host", "path", rule.alias("rule"),
         F.coalesce(verdict, by_reputation).alias("verdict"), "good_share")
 

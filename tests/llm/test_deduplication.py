@@ -141,3 +141,13 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
     assert exact_substrings.remove_repeated_bytes(empty).count() == 0
     assert fuzzy_passages.remove_repeated_passages(empty).count() == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(4)
+    copied, alone = (" ".join(rng.choice(WORDS) for _ in range(80)) for _ in range(2))
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, alone), (3, copied)], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, copied), (2, alone)])
+    removed = sorted((r["doc_id"], r["n_removed"]) for r in exact_substrings.remove_repeated_bytes(docs).collect())
+    assert removed == [(1, 0), (2, 0), (2, 0), (3, len(copied.encode()))]

@@ -134,3 +134,23 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     verdict = {r["page_id"]: (r["verdict"], r["good_share"]) for r in rows}
     assert len(rows) == len(pages) and verdict[0][0] == "block" and verdict[100][0] == "allow"
     assert verdict[0][1] < verdict[200][1] < verdict[201][1] < verdict[100][1]
+
+
+def test_addresses_have_a_reputation_of_their_own_and_ports_share_it(spark):
+    pages = [(i, f"http://{'10.0.3.4' if i < 60 else 'good.org'}/{i}") for i in range(120)] + [
+        (200, "http://99.9.3.4/"), (201, "http://me@10.0.3.4:8080/"), (202, "http://good.org:81/"), (203, "http://[::1]:80/")]
+    outcomes = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)] + [(300, 1)], "page_id long, good int")
+    rows = {r["page_id"]: r for r in url_filter.judge_urls(
+        spark.createDataFrame(pages, "page_id long, url string"), outcomes, rules=()).collect()}
+    assert rows[201]["host"] == "me@10.0.3.4:8080" and rows[202]["host"] == "good.org:81"
+    assert rows[201]["verdict"] == rows[0]["verdict"] == "block" and rows[201]["good_share"] == rows[0]["good_share"]
+    assert rows[202]["good_share"] == rows[100]["good_share"]
+    assert rows[200]["good_share"] > rows[0]["good_share"] and rows[200]["good_share"] == rows[203]["good_share"]
+
+
+def test_long_documents_are_dealt_into_many_groups(spark):
+    docs = spark.createDataFrame([(i, "w " * 5000, None) for i in range(4)], "doc_id long, text string, source string")
+    placed = packing.pack_documents(docs, capacity=10, group_size=100).collect()
+    assert len(placed) == 2000 and sum(p["n_words"] for p in placed) == 20000
+    assert len({p["bin_id"] >> 32 for p in placed}) == 20
+    assert packing.pack_documents(docs.limit(0)).count() == 0
