@@ -141,3 +141,24 @@ def smallest_by_hash(df: DataFrame, hash_col: Column, n_take: int, out_col: str
     flagged = copies.join(F.broadcast(offsets), "_pid").withColumn(out_col, F.col("_offset") + F.col("_i") < need)
     rest = hashed.filter(~inside).withColumn(out_col, F.col("_h") < edge["_b"])
     return rest.unionByName(flagged.select(*rest.columns)).drop("_h")
+
+
+def hash_boundary(df: DataFrame, hash_col: Column, n_rows: int) -> int | None:
+    """The smallest 64-bit hash up to which ``df`` has at least ``n_rows`` rows, or None if it has fewer.
+
+    Rows with equal hashes stay on one side, however many they are.  They are
+    counted by 16 more bits of the hash in each of four passes.
+    """
+    hashed = df.select(hash_col.alias("_h"))
+    inside, need, edge = F.lit(True), n_rows, None
+    for shift in range(64 - HASH_BITS_PER_PASS, -1, -HASH_BITS_PER_PASS):
+        prefix = F.shiftright("_h", shift)
+        counts = hashed.filter(inside).groupBy(prefix.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+        upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)  # 65,536 rows at most
+        edge = (counts.withColumn("_cum", F.sum("_n").over(upto)).filter(F.col("_cum") >= need)
+                .orderBy("_b").select("_b", "_cum", "_n").first())
+        if edge is None:
+            return None
+        need -= edge["_cum"] - edge["_n"]
+        inside = prefix == edge["_b"]
+    return edge["_b"]

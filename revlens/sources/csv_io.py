@@ -77,15 +77,19 @@ def write_corpus_csv(corpus: DataFrame, path: str) -> None:
     corpus.select(F.col("text").alias("evaluation"), "label").write.options(**WRITE_OPTIONS).csv(path)
 
 
+def read_corpus_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a corpus file as they are: (evaluation, label).  Empty text reads back as ''."""
+    rows = spark.read.schema("evaluation string, label string").options(**READ_OPTIONS).csv(path)
+    return rows.select(F.coalesce("evaluation", F.lit("")).alias("evaluation"), "label")
+
+
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a corpus file: (evaluation, label, copy_no), ``copy_no`` numbering equal rows from 1.
 
     Empty text reads back as ''.  Equal rows are counted and laid out again in
     blocks, so that no task holds all copies of a text.
     """
-    rows = spark.read.schema("evaluation string, label string").options(**READ_OPTIONS).csv(path)
-    counts = rows.groupBy(F.coalesce("evaluation", F.lit("")).alias("evaluation"), "label").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = read_corpus_rows(spark, path).groupBy("evaluation", "label").agg(F.count(F.lit(1)).alias("n"))
     start = F.explode(F.sequence(F.lit(1), "n", F.lit(ROWS_PER_FILE))).alias("start")
     last = F.least("n", F.col("start") + (ROWS_PER_FILE - 1))
     return counts.select("evaluation", "label", "n", start).select(

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators.ranking import hash_boundary
 from revlens.operators.similarity import near_duplicate_groups
 from revlens.plans import files as FI
 from revlens.plans import reports as RP
@@ -140,3 +141,21 @@ def test_review_ages_of_any_length(spark):
     df = spark.createDataFrame([(start, age) for age in ages], "start timestamp, age string")
     got = {r["age"]: r["date"] for r in df.select("age", RP.date_before(F.col("start"), F.col("age")).alias("date")).collect()}
     assert got == ages
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_training_and_test_files_share_no_text(spark, data_root, tmp_path, scale):
+    data_dir = str(data_root / scale)
+    rows = [tuple(r) for r in FI.training_and_test_files(spark, data_dir, str(tmp_path)).collect()]
+    want = Counter((r["text"], r["label"]) for r in RP.combined_corpus(spark, data_dir).collect())
+    assert Counter(r[1:] for r in rows) == want
+    test = Counter(text for split, text, _ in rows if split == "test")
+    assert not set(test) & {text for split, text, _ in rows if split == "train"}
+    assert any(test.total() - n < len(rows) / 10 <= test.total() for n in test.values())
+    again = FI.training_and_test_files(spark, data_dir, str(tmp_path)).collect()
+    assert Counter(map(tuple, again)) == Counter(rows)
+
+
+def test_hash_boundary_keeps_equal_hashes_together(spark):
+    df = spark.createDataFrame([(h,) for h in [-2 ** 63, -5, -5, -5, 0, 7, 2 ** 63 - 1]], "h long")
+    assert [hash_boundary(df, F.col("h"), n) for n in (1, 2, 4, 5, 7, 8)] == [-2 ** 63, -5, -5, 0, 2 ** 63 - 1, None]
