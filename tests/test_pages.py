@@ -1,8 +1,11 @@
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
-from revlens.operators.html import Field, Selector, scan_blocks
+from revlens.operators.html import Field, Selector, extract_blocks, scan_blocks
 from revlens.operators.reviews import REVIEW_BLOCK, REVIEW_FIELDS
 from revlens.plans import pages as PG
 from tests import brute
@@ -192,3 +195,26 @@ def test_block_missing_its_end_tag_stops_at_the_next_block_variant():
             '<div class="WMbnJf gws-localreviews__google-review"><span class="review-full-text">全文</span></div>')
     blocks = scan_blocks(page, REVIEW_BLOCK, REVIEW_FIELDS)
     assert [(b["full_text"], b["short_text"]) for b in blocks] == [(None, "短"), ("全文", None)]
+
+
+def test_pages_are_decoded_one_at_a_time():
+    class Table:
+        """Hands back the function that a worker would run."""
+        schema = T.StructType([T.StructField("place_id", T.LongType()), T.StructField("html", T.StringType())])
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    page = '<div class="a">good' + " " * 2_000_000 + "</div>"
+    batch = pa.RecordBatch.from_pydict({"place_id": list(range(40)), "html": [page] * 40})
+    run = extract_blocks(Table(), ["place_id"], Selector("class", "a"), [Field("id", (Selector("id", None),), "exists")], "seq")
+    tracemalloc.start()
+    try:
+        rows = [row for out in run(iter([batch])) for row in out.to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
+    assert rows == [{"place_id": i, "seq": 1, "id": False} for i in range(40)]
