@@ -11,6 +11,9 @@ is verified with its most similar partner in every bucket; then, between sets
 that are still in different components, with all surviving partners.  A large
 group of copies is thus mostly joined before its pairs are looked at, and no
 link between components is left out.  Large buckets are compared in blocks.
+
+Joins ask for a merge where the smaller side grows with the corpus: Spark's
+driver would else collect and broadcast it.
 """
 
 from __future__ import annotations
@@ -216,8 +219,8 @@ def verified_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataF
                 kept.append(100 * both >= min_percent * (len(merged) - both))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    with_sets = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a")), "a").join(
-        sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b")), "b").select("a", "b", "set_a", "set_b")
+    with_sets = pairs.hint("merge").join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a")), "a").join(
+        sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b")).hint("merge"), "b").select("a", "b", "set_a", "set_b")
     return with_sets.mapInArrow(verified, pairs.schema)
 
 
@@ -246,7 +249,7 @@ def _judged_texts(docs: DataFrame, id_col: str, text_col: str, settings: Matchin
         "doc", "band", F.xxhash64("band", "part").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
         "bucket", F.ceil(F.col("n") / settings.bucket_block).cast("int").alias("n_blocks"))
-    members = materialise(banded.join(shared, "bucket").withColumn(
+    members = materialise(banded.join(shared.hint("merge"), "bucket").withColumn(
         "block", F.pmod(F.xxhash64("doc"), "n_blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "bucket", "band", "doc", "block", F.least("block", "other").alias("block_a"),
@@ -265,21 +268,21 @@ def _judged_texts(docs: DataFrame, id_col: str, text_col: str, settings: Matchin
         members.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).mapInArrow(
         shingled, f"doc {kind}, shingles binary"), "shingles")
 
-    alone = members.join(classes.select("doc", "signature"), "doc").withColumn("component", F.col("doc"))
+    alone = members.join(classes.select("doc", "signature").hint("merge"), "doc").withColumn("component", F.col("doc"))
     links = verified_pairs(candidate_pairs(alone, settings, best_only=True), sets, settings.min_percent)
     first = materialise(connected_components(links), "components")
-    placed = members.join(first.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+    placed = members.join(first.withColumnRenamed("node", "doc").hint("merge"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
     order = ["bucket", "block_a", "block_b"]
     open_buckets = placed.groupBy(*order).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select(*order)
-    rest = placed.join(open_buckets, order, "left_semi").join(classes.select("doc", "signature"), "doc")
+    rest = placed.join(open_buckets.hint("merge"), order, "left_semi").join(classes.select("doc", "signature").hint("merge"), "doc")
     more = verified_pairs(candidate_pairs(rest, settings, best_only=False), sets, settings.min_percent)
     components = connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
-    of_class = classes.select("set_key", "doc").join(components.withColumnRenamed("node", "doc"), "doc", "left").select(
+    of_class = classes.select("set_key", "doc").join(components.withColumnRenamed("node", "doc").hint("merge"), "doc", "left").select(
         "set_key", F.coalesce("component", "doc").alias("component"))
-    found = sketches.join(of_class, "set_key", "left").withColumn(
+    found = sketches.join(of_class.hint("merge"), "set_key", "left").withColumn(
         "component", F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")))
     return found.select(F.col("doc").alias(id_col), "n_shingles", F.col("component").alias("component_id"),
                         F.coalesce(F.col("doc") == F.col("component"), F.lit(True)).alias("kept"), "text_hash")

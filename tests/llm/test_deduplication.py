@@ -151,3 +151,13 @@ def test_texts_that_share_an_id_are_told_apart(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, copied), (2, alone)])
     removed = sorted((r["doc_id"], r["n_removed"]) for r in exact_substrings.remove_repeated_bytes(docs).collect())
     assert removed == [(1, 0), (2, 0), (2, 0), (3, len(copied.encode()))]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidate_pairs_are_not_broadcast(spark):
+    sets = spark.range(100).selectExpr("id AS doc", "binary('') AS shingles")
+    plan = plan_of(near_duplicates.verified_pairs(spark.range(10).selectExpr("id AS a", "id + 1 AS b"), sets, 85))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
