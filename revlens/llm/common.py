@@ -7,8 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.session import fresh_dir
-from revlens.sources.tables import table_path
+from revlens.sources.tables import materialise, table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,11 +37,3 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
-
-
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared work folder and read it back, cutting its lineage."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

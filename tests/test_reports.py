@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators.ranking import hash_boundary
-from revlens.operators.similarity import near_duplicate_groups
+from revlens.operators.similarity import candidate_pairs, near_duplicate_groups, similar_pairs
 from revlens.plans import files as FI
 from revlens.plans import reports as RP
 from revlens.plans import sentiment as SE
@@ -159,3 +159,14 @@ def test_training_and_test_files_share_no_text(spark, data_root, tmp_path, scale
 def test_hash_boundary_keeps_equal_hashes_together(spark):
     df = spark.createDataFrame([(h,) for h in [-2 ** 63, -5, -5, -5, 0, 7, 2 ** 63 - 1]], "h long")
     assert [hash_boundary(df, F.col("h"), n) for n in (1, 2, 4, 5, 7, 8)] == [-2 ** 63, -5, -5, 0, 2 ** 63 - 1, None]
+
+
+def test_sets_that_only_share_a_band_are_not_paired(spark):
+    """200 sets with 12 of 20 tokens in common meet in many bands; only the one similar pair is kept for comparison."""
+    common = [f"c{i}" for i in range(12)]
+    sets = [(i, common + [f"{i}-{j}" for j in range(8)]) for i in range(200)]
+    sets.append((200, sets[0][1][:-1] + ["other"]))
+    df = spark.createDataFrame(sets, "set_id long, tokens array<string>")
+    found = {(r["a"], r["b"]) for r in candidate_pairs(df.withColumnRenamed("set_id", "id"), 0.8).collect()}
+    assert (0, 200) in found and len(found) < 200
+    assert [(r["a"], r["b"]) for r in similar_pairs(df).collect()] == [(0, 200)]
