@@ -3,7 +3,9 @@
 Alternating star contraction: every node tells its larger neighbours, then its
 smaller ones, the smallest node it knows, until each node points straight at
 the smallest node of its component.  Only minima per node are aggregated, so a
-node with very many links is no burden for one task.
+node with very many links is no burden for one task.  Joins ask for a merge, as
+each round's table of minima would else be collected and broadcast by Spark's
+driver, whose memory these tables fill in a few rounds.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while before[0]:
         both = links.union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.filter("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
+        small = large.join(least.hint("merge"), "u")
         links, after = _stored(small.filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                                .union(least.select("u", F.col("m").alias("v"))).distinct())
         if after == before:

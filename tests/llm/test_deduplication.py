@@ -6,6 +6,7 @@ import random
 import pytest
 
 from revlens.llm import exact_substrings, fuzzy_passages, near_duplicates
+from revlens.operators import components
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "so", "ta", "vé") for b in ("ra", "li", "mo", "nu", "pe", "st", "x", "zi")]
 
@@ -161,3 +162,11 @@ def test_candidate_pairs_are_not_broadcast(spark):
     sets = spark.range(100).selectExpr("id AS doc", "binary('') AS shingles")
     plan = plan_of(near_duplicates.verified_pairs(spark.range(10).selectExpr("id AS a", "id + 1 AS b"), sets, 85))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_rounds_of_components_broadcast_nothing(spark, monkeypatch):
+    plans, store = [], components._stored
+    monkeypatch.setattr(components, "_stored", lambda links: plans.append(plan_of(links)) or store(links))
+    found = components.connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert {r["component"] for r in found.collect()} == {0}
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
