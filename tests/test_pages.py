@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
+from revlens.operators import html
 from revlens.operators.html import Field, Selector, extract_blocks, scan_blocks
 from revlens.operators.reviews import REVIEW_BLOCK, REVIEW_FIELDS
 from revlens.plans import pages as PG
@@ -218,3 +219,21 @@ def test_pages_are_decoded_one_at_a_time():
     finally:
         tracemalloc.stop()
     assert rows == [{"place_id": i, "seq": 1, "id": False} for i in range(40)]
+
+
+def test_pages_are_parsed_in_pieces(monkeypatch):
+    block = '<div class="WMbnJf gws-localreviews__google-review"><span jscontroller="P7L8k">好吃😀' + " " * 1000 + "</span></div>"
+    page = pa.scalar(block * 20_000)
+    tracemalloc.start()
+    try:
+        found = sum(len(rows) for _, rows in html.scan_pieces(html.page_pieces(page), REVIEW_BLOCK, REVIEW_FIELDS))
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000 < len(block) * 20_000
+    finally:
+        tracemalloc.stop()
+    assert found == 20_000
+    monkeypatch.setattr(html, "PIECE_BYTES", 7)
+    pieces = list(html.page_pieces(pa.scalar(FIXTURE_PAGE)))
+    assert len(pieces) > 10 and "".join(pieces) == FIXTURE_PAGE
+    assert [row for _, rows in html.scan_pieces(pieces, REVIEW_BLOCK, REVIEW_FIELDS) for row in rows] == scan_blocks(
+        FIXTURE_PAGE, REVIEW_BLOCK, REVIEW_FIELDS)
+    assert "".join(html.page_pieces(pa.scalar(None, pa.string()))) == ""
