@@ -209,3 +209,19 @@ def test_place_takes_category_from_its_smallest_name_row(spark):
     smallest = min("甲店", "乙店")
     assert got[7] == (smallest, None if smallest == "甲店" else "麵店")
     assert got[8] == (None, "咖啡廳")
+
+
+def test_single_characters_are_looked_up_where_they_stand(spark):
+    vocab = spark.createDataFrame([("好", 1), ("😀", 2), ("pizza", 3), ("wifi", 4)], "token string, token_id int")
+    rows = spark.createDataFrame(
+        [(1, ["好", "pizza", "吃", "😀", "wifi", "好", "pizza"]), (2, ["好", "😀"]), (3, ["good", "吃"]), (4, []), (5, None)],
+        "k int, tokens array<string>")
+    known = rows.select("k", TK._lookup_characters("tokens", "token", "token_id", vocab).alias("ids"))
+    assert {r["k"]: r["ids"] for r in known.filter("k < 5").collect()} == {
+        1: [1, None, None, 2, None, 1, None], 2: [1, 2], 3: [None, None], 4: []}
+    encoded = TK.encode_tokens(rows.union(rows), vocab)
+    assert encoded.columns == ["k", "tokens", "token_ids"]
+    assert sorted((r["k"], r["token_ids"]) for r in encoded.collect()) == sorted(
+        [(1, [1, 3, 2, 4, 1, 3]), (2, [1, 2]), (3, []), (4, []), (5, [])] * 2)
+    assert {r["k"]: r["text_out"] for r in TK.decode_ids(encoded, vocab).collect()} == {
+        1: "好pizza😀wifi好pizza", 2: "好😀", 3: "", 4: "", 5: ""}
