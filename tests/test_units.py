@@ -219,7 +219,7 @@ def test_single_characters_are_looked_up_where_they_stand(spark):
     known = rows.select("k", TK._lookup_characters("tokens", "token", "token_id", vocab).alias("ids"))
     assert {r["k"]: r["ids"] for r in known.filter("k < 5").collect()} == {
         1: [1, None, None, 2, None, 1, None], 2: [1, 2], 3: [None, None], 4: []}
-    encoded = TK.encode_tokens(rows.union(rows), vocab)
+    encoded = TK.encode_tokens(rows.union(rows), vocab, in_place=True)
     assert encoded.columns == ["k", "tokens", "token_ids"]
     assert sorted((r["k"], r["token_ids"]) for r in encoded.collect()) == sorted(
         [(1, [1, 3, 2, 4, 1, 3]), (2, [1, 2]), (3, []), (4, []), (5, [])] * 2)
