@@ -8,10 +8,11 @@ partitioned (but for rounding in sums).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +21,46 @@ MAX_STEPS = 300
 SETTLED_SHARE = 0.001
 
 
+def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The distance of each centre (by rows) from each point."""
+    return np.stack([np.sqrt(((points - centre) ** 2).sum(axis=1)) for centre in centres])
+
+
 def nearest(profile: str, centres: np.ndarray) -> Column:
     """(centre, distance): the position of the nearest centre and how far it is."""
     @F.pandas_udf("centre int, distance double")
     def find(profiles: pd.Series) -> pd.DataFrame:
-        points = np.array(profiles.to_list(), float).reshape(len(profiles), centres.shape[1])
-        distances = np.stack([np.sqrt(((points - centre) ** 2).sum(axis=1)) for centre in centres])
-        return pd.DataFrame({"centre": distances.argmin(axis=0), "distance": distances.min(axis=0)})
+        found = distances(np.array(profiles.to_list(), float).reshape(len(profiles), centres.shape[1]), centres)
+        return pd.DataFrame({"centre": found.argmin(axis=0), "distance": found.min(axis=0)})
 
     return find(profile)
 
 
+def group_sums(rows: DataFrame, profile: str, centres: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+    """Per centre, over the rows nearest to it: the sum of their profiles, their number, and how many were nearest to another one ``before``.
+
+    Each task adds up its own rows, so a few numbers per task are shuffled.
+    """
+    shape = len(centres), centres.shape[1] + 2
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            points = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), centres.shape[1])
+            own = distances(points, centres).argmin(axis=0)
+            moved = np.ones(len(own)) if before is None else own != distances(points, before).argmin(axis=0)
+            for i in np.unique(own):
+                sums[i] += *points[own == i].sum(axis=0), np.count_nonzero(own == i), moved[own == i].sum()
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(sums.ravel()[used])], ["place", "value"])
+
+    total = rows.select(F.col(profile).cast("array<double>")).mapInArrow(summed, "place int, value double").groupBy("place").agg(
+        F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(shape)
+    sums.ravel()[total["place"].to_numpy()] = total["value"].to_numpy()
+    return sums
+
+
 def distance_to_own(profile: str, centre: Column, centres: np.ndarray) -> Column:
     """The distance from a profile to the centre at the given position."""
     @F.pandas_udf("double")
@@ -68,19 +98,14 @@ def group_by_profile(rows: DataFrame, keys: Sequence[str], profile: str, k: int,
     n, centres = rows.count(), None
     for _ in range(MAX_STEPS):
         # ``centres`` are the means of the groups around ``before``; a row moves if another one is nearer now.
-        own = nearest(profile, before if centres is None else centres)["centre"]
-        last = F.lit(-1) if centres is None else nearest(profile, before)["centre"]
-        mean = F.array(*[F.avg(F.get(profile, F.lit(i))) for i in range(before.shape[1])]).cast("array<double>")
-        found = rows.select(profile, own.alias("own"), last.alias("last")).groupBy("own").agg(
-            mean.alias("mean"), F.count_if(F.col("own") != F.col("last")).alias("moved")).collect()
+        found = group_sums(rows, profile, before if centres is None else centres, None if centres is None else before)
         if centres is not None:
-            if sum(row["moved"] for row in found) <= SETTLED_SHARE * n and not refilled:
+            if found[:, -1].sum() <= SETTLED_SHARE * n and not len(refilled):
                 break
             before = centres
-        centres = before.copy()
-        for row in found:
-            centres[row["own"]] = row["mean"]
-        refilled = sorted(set(range(len(before))) - {row["own"] for row in found})
+        filled = found[:, -2] > 0
+        centres = np.where(filled[:, None], found[:, :-2] / np.maximum(found[:, -2:-1], 1), before)
+        refilled = np.flatnonzero(~filled)
         for empty in refilled:  # a group that lost all its rows goes on from the row worst served
             farthest = rows.select(profile, nearest(profile, centres)["distance"].alias("d"))
             centres[empty] = farthest.agg(F.max_by(profile, F.struct("d", profile))).first()[0]
