@@ -225,3 +225,12 @@ def test_single_characters_are_looked_up_where_they_stand(spark):
         [(1, [1, 3, 2, 4, 1, 3]), (2, [1, 2]), (3, []), (4, []), (5, [])] * 2)
     assert {r["k"]: r["text_out"] for r in TK.decode_ids(encoded, vocab).collect()} == {
         1: "好pizza😀wifi好pizza", 2: "好😀", 3: "", 4: "", 5: ""}
+
+
+def test_a_split_by_the_hash_of_whole_rows_needs_no_other_columns(spark):
+    from revlens.plans.corpus import row_hash
+
+    rows = spark.range(200).selectExpr("id", "concat('text ', id) AS text").checkpoint()
+    slim = rows.select("id", row_hash(rows, 42).alias("h")).checkpoint()
+    whole, kept = split_rows(rows), split_rows(slim, hashed=F.col("h"))
+    assert sorted(map(tuple, whole.select("id", "split").collect())) == sorted(map(tuple, kept.select("id", "split").collect()))
